@@ -1,0 +1,65 @@
+"""Shared batch stages over the landed topic table.
+
+Copies of a record (same topic, partition, offset) in the landed table are
+removed *after* each plan has projected to the columns it needs, so the
+removing shuffle carries narrow rows instead of whole payloads.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardflow.operators import enrich, ingest
+from cardflow.schema import ARCHIVE_COLUMNS, RECORD_KEY, TXN_KEY
+from cardflow.session import use_utc
+from cardflow.sources.tables import read_table, read_topic
+
+ENRICHED_COLUMNS = TXN_KEY + ARCHIVE_COLUMNS
+
+
+def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_topic(spark, tables_dir)
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables_dir, name)
+
+
+def flat_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flat per-user rows of every record, copies not yet removed."""
+    return ingest.flat_transactions(records, keep)
+
+
+def enriched_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The 30-column transaction rows of every record, copies not yet removed."""
+    return enrich.enrich_transactions(ingest.flat_transactions(records, keep), keep)
+
+
+def detail_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Detail rows plus year of every record, copies not yet removed."""
+    return enrich.project_detail_rows(enriched_rows(records, keep), keep)
+
+
+def once(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per transaction (or per record, for record-level frames)."""
+    return ingest.one_row_per(df, TXN_KEY if keys is None else keys)
+
+
+def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The record key plus a few columns, one row per record."""
+    return ingest.one_row_per(records.select(*RECORD_KEY, *columns), RECORD_KEY)
+
+
+def detail(spark: SparkSession, tables_dir: str, columns: list[str],
+           keep: list[str] | None = None) -> DataFrame:
+    """Selected detail columns, one row per transaction."""
+    keep = list(RECORD_KEY) if keep is None else keep
+    rows = detail_rows(topic(spark, tables_dir), keep)
+    return once(rows.select(*keep, "pos", *columns), [*RECORD_KEY, "pos"])
+
+
+def with_columns_first(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*[F.col(c) for c in columns])
