@@ -73,3 +73,73 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = recs.where(F.col("key").isNotNull()).select(
         F.col("key").cast("string").alias("user_key"), "timestamp")
     return records.sessions(keyed, "user_key", "timestamp")
+
+
+# Reference SQL (DuckDB) over the landed topic registered as ``txn_messages``.
+
+LATE_RECORD_REPORT_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM txn_messages),
+hi AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM rec
+)
+SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       CAST(high AS TIMESTAMP) AS high,
+       (epoch_us(high) - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
+FROM hi WHERE (epoch_us(high) - epoch_us("timestamp")) / 1000000.0 > 600
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM txn_messages
+             WHERE value IS NOT NULL),
+g AS (
+  SELECT key, value, min(struct_pack(p := "partition", o := "offset")) AS first,
+         CAST(count(*) AS BIGINT) AS copies
+  FROM rec GROUP BY key, value HAVING count(*) >= 2
+)
+SELECT g.first.p AS "partition", g.first.o AS "offset", g.copies,
+       (SELECT max(r."offset") FROM rec r
+        WHERE r.key IS NOT DISTINCT FROM g.key AND r.value = g.value
+          AND r."partition" = g.first.p) AS last_offset
+FROM g
+"""
+
+PARTITION_HOURLY_THROUGHPUT_SQL = """
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", key, octet_length(value) AS bytes,
+         CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS hour
+  FROM txn_messages
+),
+per_key AS (
+  SELECT "partition", hour, key, count(*) AS n FROM rec WHERE key IS NOT NULL GROUP BY ALL
+),
+top AS (SELECT "partition", hour, max(n) AS top_n FROM per_key GROUP BY ALL)
+SELECT r."partition", r.hour, CAST(count(*) AS BIGINT) AS records,
+       CAST(coalesce(sum(r.bytes), 0) AS BIGINT) AS bytes,
+       CAST(count(DISTINCT r.key) AS BIGINT) AS distinct_keys,
+       CAST(coalesce(any_value(t.top_n), 0) AS BIGINT) AS top_key_records,
+       min(r."offset") AS min_offset, max(r."offset") AS max_offset
+FROM rec r LEFT JOIN top t ON t."partition" = r."partition" AND t.hour = r.hour
+GROUP BY r."partition", r.hour
+"""
+
+USER_SESSIONS_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM txn_messages
+             WHERE key IS NOT NULL),
+k AS (SELECT decode(key, 'replace') AS user_key, "timestamp" AS ts FROM rec),
+flagged AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                   OR epoch_us(ts) - epoch_us(lag(ts) OVER w) >= 1800000000 THEN 1 ELSE 0 END AS s
+  FROM k WINDOW w AS (PARTITION BY user_key ORDER BY ts)
+),
+numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY user_key ORDER BY ts
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+)
+SELECT user_key, CAST(min(ts) AS TIMESTAMP) AS session_start,
+       CAST(max(ts) + INTERVAL 30 MINUTE AS TIMESTAMP) AS session_end,
+       CAST(count(*) AS BIGINT) AS records
+FROM numbered GROUP BY user_key, sid
+"""

@@ -81,3 +81,81 @@ def dashboard_tables(year_docs: DataFrame, country_docs: DataFrame) -> DataFrame
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both dashboard tables from the stored changelogs in one job."""
     return dashboard_tables(_year_docs(spark, tables_dir), _country_docs(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the changelog tables registered under their names.
+
+YEAR_SERIES_LATEST_SQL = """
+SELECT tran_year, arg_max(tran_year_count, _id) AS tran_year_count
+FROM year_count_docs GROUP BY tran_year
+"""
+
+COUNTRY_TABLE_LATEST_SQL = """
+SELECT nationality, arg_max(tran_country_count, _id) AS tran_country_count
+FROM country_count_docs GROUP BY nationality
+"""
+
+YEAR_SERIES_SUM_RECENT_SQL = """
+WITH recent AS (SELECT * FROM year_count_docs ORDER BY _id DESC LIMIT 100)
+SELECT tran_year, CAST(sum(tran_year_count) AS BIGINT) AS tran_year_count
+FROM recent WHERE tran_year IS NOT NULL GROUP BY tran_year
+"""
+
+COUNTRY_TABLE_SUM_RECENT_SQL = """
+WITH recent AS (SELECT * FROM country_count_docs ORDER BY _id DESC LIMIT 100)
+SELECT nationality, CAST(sum(tran_country_count) AS BIGINT) AS tran_country_count
+FROM recent WHERE nationality IS NOT NULL GROUP BY nationality
+"""
+
+RECENT_CHANGELOG_DOCS_SQL = """
+SELECT _id, tran_year, tran_year_count FROM year_count_docs ORDER BY _id DESC LIMIT 100
+"""
+
+CHANGELOG_WRITER_RUNS_SQL = """
+WITH d AS (
+  SELECT substr(_id, 9, 10) AS writer,
+         CAST(make_timestamp(('0x' || substr(_id, 1, 8))::BIGINT * 1000000) AS TIMESTAMP) AS created,
+         tran_year, tran_year_count
+  FROM year_count_docs
+)
+SELECT writer, min(created) AS first_seen, max(created) AS last_seen,
+       CAST(count(*) AS BIGINT) AS docs,
+       CAST(count(DISTINCT tran_year) + max(CASE WHEN tran_year IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS years,
+       max(tran_year_count) AS max_count
+FROM d GROUP BY writer
+"""
+
+CHANGELOG_REPLAY_DUPLICATES_SQL = """
+SELECT substr(_id, 9, 10) AS writer, tran_year, tran_year_count,
+       CAST(count(*) AS BIGINT) AS copies, min(_id) AS first_id, max(_id) AS last_id
+FROM year_count_docs GROUP BY writer, tran_year, tran_year_count HAVING count(*) > 1
+"""
+
+CHANGELOG_TRUE_TOTALS_SQL = """
+WITH per_writer AS (
+  SELECT substr(_id, 9, 10) AS writer, tran_year, arg_max(tran_year_count, _id) AS final
+  FROM year_count_docs GROUP BY writer, tran_year
+)
+SELECT tran_year, CAST(sum(final) AS BIGINT) AS tran_year_count, CAST(count(*) AS BIGINT) AS writers
+FROM per_writer GROUP BY tran_year
+"""
+
+DASHBOARD_SNAPSHOT_SQL = """
+WITH as_of AS (
+  SELECT max(_id) AS as_of_id FROM (SELECT _id FROM year_count_docs
+                                    UNION ALL SELECT _id FROM country_count_docs)
+)
+SELECT 'year' AS panel, tran_year, CAST(NULL AS VARCHAR) AS nationality,
+       arg_max(tran_year_count, _id) AS value, (SELECT as_of_id FROM as_of) AS as_of_id
+FROM year_count_docs GROUP BY tran_year
+UNION ALL
+SELECT 'country', CAST(NULL AS INTEGER), nationality,
+       arg_max(tran_country_count, _id), (SELECT as_of_id FROM as_of)
+FROM country_count_docs GROUP BY nationality
+"""
+
+CHANGELOG_COMPACTION_SQL = """
+SELECT nationality, max(_id) AS _id, arg_max(tran_country_count, _id) AS tran_country_count
+FROM country_count_docs GROUP BY nationality
+"""

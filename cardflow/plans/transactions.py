@@ -169,3 +169,106 @@ def nationality_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("texts") >= 2)
             .select("norm", "nationality", "transactions",
                     (F.col("transactions") / F.col("norm_total")).cast("double").alias("share")))
+
+
+# Reference SQL (DuckDB) for the transaction aggregates, over the landed topic
+# registered as view ``txn_messages``.  It re-derives the transaction rows
+# without Spark: it reads each payload as JSON, keeps a field only when its
+# JSON type fits the fixed schema (a mistyped field is null, the rest of the
+# message stays), explodes ``results`` with positions and applies the keyed
+# draws.  Invalid UTF-8 bytes are replaced before reading.
+
+
+def _sql_str(x: str) -> str:
+    return (f"CASE json_type({x}) WHEN 'VARCHAR' THEN {x} ->> '$' WHEN 'NULL' THEN NULL "
+            f"ELSE CAST({x} AS VARCHAR) END")
+
+
+def _sql_int(x: str) -> str:
+    return f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({x} ->> '$' AS INTEGER) END"
+
+
+def _sql_dbl(x: str) -> str:
+    return (f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST({x} ->> '$' AS DOUBLE) END")
+
+
+def _sql_obj(x: str) -> str:
+    return f"CASE WHEN json_type({x}) = 'OBJECT' THEN {x} END"
+
+
+def _sql_draw(tag: str) -> str:
+    return ("(('0x' || substr(md5(concat_ws('|', '" + tag + "', topic || ':' || \"partition\" "
+            "|| ':' || \"offset\", pos)), 1, 8))::BIGINT / 4294967296.0)")
+
+
+TRANSACTIONS_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM txn_messages
+), txt AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN value IS NOT NULL THEN decode(value, 'replace') END AS s
+  FROM rec
+), msg AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(s) AND json_type(CAST(s AS JSON)) = 'OBJECT' THEN CAST(s AS JSON) END AS j
+  FROM txt
+), fields AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_type(j -> 'results') = 'ARRAY' THEN j -> 'results' END AS results,
+         {_sql_str("j -> 'nationality'")} AS nationality,
+         {_sql_obj("j -> 'tran_detail'")} AS td
+  FROM msg
+), exploded AS (
+  SELECT topic, "partition", "offset", "timestamp", nationality, td,
+         CAST(pos AS INTEGER) AS pos,
+         json_extract(results, '$[' || pos || ']') AS elem
+  FROM fields, LATERAL (SELECT unnest(range(CAST(json_array_length(results) AS BIGINT))) AS pos)
+  WHERE results IS NOT NULL
+), flat AS (
+  SELECT topic, "partition", "offset", "timestamp", pos, nationality,
+         {_sql_str("(" + _sql_obj("elem -> 'user'") + ") -> 'username'")} AS username,
+         {_sql_int("(" + _sql_obj("elem -> 'user'") + ") -> 'registered'")} AS registered,
+         CASE WHEN json_type(td -> 'tran_card_type') = 'ARRAY'
+              THEN CAST(td -> 'tran_card_type' AS VARCHAR[]) END AS cards,
+         {_sql_str("td -> 'product_id'")} AS product_id,
+         {_sql_dbl("td -> 'tran_amount'")} AS amount
+  FROM exploded
+), txn AS (
+  SELECT topic, "partition", "offset", "timestamp", pos, nationality,
+         username || CAST(round({_sql_draw("user")} * 1000) AS INTEGER) AS user_id,
+         CASE WHEN len(cards) > 0
+              THEN cards[1 + CAST(floor({_sql_draw("card")} * len(cards)) AS INTEGER)] END
+           AS tran_card_type,
+         product_id || CAST(round({_sql_draw("product")} * 100) AS INTEGER) AS product_id,
+         round({_sql_draw("amount")} * amount, 2) AS tran_amount,
+         CAST(year(make_timestamp(CAST(registered AS BIGINT) * 1000000)) AS INTEGER) AS tran_year
+  FROM flat
+)
+"""
+
+COUNT_BY_YEAR_SQL = TRANSACTIONS_SQL + """
+SELECT tran_year, CAST(count(tran_amount) AS BIGINT) AS tran_year_count FROM txn GROUP BY tran_year
+"""
+
+COUNT_BY_COUNTRY_SQL = TRANSACTIONS_SQL + """
+SELECT nationality, CAST(count(nationality) AS BIGINT) AS tran_country_count
+FROM txn GROUP BY nationality
+"""
+
+COUNT_BY_CARD_TYPE_SQL = TRANSACTIONS_SQL + """
+SELECT tran_card_type, CAST(count(tran_card_type) AS BIGINT) AS tran_card_type_count
+FROM txn GROUP BY tran_card_type
+"""
+
+SALES_BY_CARD_TYPE_SQL = TRANSACTIONS_SQL + """
+SELECT tran_card_type,
+       CAST(sum(CAST(tran_amount AS DECIMAL(28, 2))) AS DOUBLE) AS tran_card_type_total_sales
+FROM txn GROUP BY tran_card_type
+"""
+
+SALES_BY_YEAR_COUNTRY_SQL = TRANSACTIONS_SQL + """
+SELECT tran_year, nationality,
+       CAST(sum(CAST(tran_amount AS DECIMAL(28, 2))) AS DOUBLE) AS tran_year_country_total_sales
+FROM txn GROUP BY tran_year, nationality
+"""
