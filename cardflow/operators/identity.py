@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.session import checkpoint_root
+
 
 def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> DataFrame:
     """Star edges (src, dst) between nodes that share a non-null detail value."""
@@ -37,6 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
     """
+    checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()

@@ -9,7 +9,7 @@ from cardflow.operators import fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
 from cardflow.plans.pipeline import detail_rows, enriched_rows, once, table, topic
 from cardflow.schema import RECORD_KEY, TXN_KEY
-from cardflow.session import new_run_dir
+from cardflow.session import checkpoint_root, new_run_dir
 
 # Hour-batches of the rebuilt changelog count from this instant (UTC).
 DEFAULT_BATCH_ANCHOR = "2026-10-01 00:00:00"
@@ -155,6 +155,7 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     The hold-out is every labelled transaction whose offset is divisible by 5.
     """
     model_dir = f"{new_run_dir(spark, 'fraud_model')}/model" if model_dir is None else model_dir
+    checkpoint_root(spark)
     labels = fraud_review_labels(spark, tables_dir).select(*TXN_KEY, "is_fraud")
     data = transaction_features(spark, tables_dir).join(labels, TXN_KEY).withColumn(
         "label", F.col("is_fraud").cast("double")).checkpoint()
