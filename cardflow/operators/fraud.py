@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from cardflow.schema import TXN_KEY
 
-FEATURES = ["log_amount", "no_amount", "negative_amount", "n_cards", "no_cards", "hour_sin",
-            "hour_cos", "no_key", "n_users", "no_country"]
+# Model inputs; hour of day and a missing key were tried and carried no signal.
+FEATURES = ["log_amount", "no_amount", "negative_amount", "n_cards", "no_cards", "n_users",
+            "no_country"]
 
 
 def normalised_reviews(reviews: DataFrame) -> DataFrame:

@@ -41,23 +41,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    It is read from the session.  Only a local session without one gets a
+    It is read from the session (``spark.checkpoint.dir``, or the folder
+    given to ``setCheckpointDir``).  Only a local session without one gets a
     fresh folder of its own; a cluster session must name a shared one.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a shared folder before running streaming jobs")
     root = tempfile.mkdtemp(prefix="cardflow-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    _LOCAL_ROOTS[sc.applicationId] = root
     sc.setCheckpointDir(root)
     return root
 

@@ -10,10 +10,9 @@ from cardflow.session import build_session
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="cardflow-tests")
     # Tests run locally, where no shared checkpoint folder is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cardflow-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and \
+            session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardflow-test-"))
     yield session
 
 
