@@ -74,16 +74,34 @@ def final_totals(spark: SparkSession, store_dir: str, spec: aggregates.Aggregate
     return changelog.latest_batch_per_key(log, list(spec.keys), spec.output)
 
 
-def archive_transactions_stream(spark: SparkSession, tables_dir: str,
-                                columns: list[str] | None = None) -> DataFrame:
-    """Stream the topic into the JSON archive; return the committed archive rows."""
+def run_archive(spark: SparkSession, tables_dir: str,
+                columns: list[str] | None = None) -> str:
+    """Stream the topic into a JSON archive with a commit log; returns the run folder.
+
+    The parse outcome counts of every micro-batch are written beside the
+    archive as the ``parse_quality`` table.
+    """
     run, stream = replay(spark, tables_dir, "archive")
     q = jobs.start_archive(jobs.transactions(stream), f"{run}/archive", f"{run}/chk/archive",
                            columns, AVAILABLE_NOW, "archive_transactions_stream")
     q.awaitTermination()
+    jobs.parse_quality(spark, q).write.mode("overwrite").parquet(f"{run}/parse_quality")
+    return run
+
+
+def archive_transactions_stream(spark: SparkSession, tables_dir: str,
+                                columns: list[str] | None = None) -> DataFrame:
+    """Stream the topic into the JSON archive; return the committed archive rows."""
+    run = run_archive(spark, tables_dir, columns)
     return read_archive(spark, f"{run}/archive", columns)
 
 
+def archive_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch parse outcome counts recorded while archiving the topic."""
+    run = run_archive(spark, tables_dir)
+    return spark.read.schema(jobs.PARSE_QUALITY_SCHEMA).parquet(f"{run}/parse_quality")
+
+
 def archive_without_secrets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive stream with credentials, hashes and service numbers left out."""
     from cardflow.schema import ARCHIVE_COLUMNS, SECRET_COLUMNS

@@ -26,6 +26,7 @@ DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available_now"
 ROWS_METRIC = "rows"
 PARSE_METRIC = "parse_quality"
+PARSE_KINDS = ["null_value", "unparsable", "damaged", "no_results", "ok"]
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -39,9 +40,8 @@ def parsed_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     """Parsed records, with per-batch counts of each parse outcome as observed metrics."""
     keep = list(RECORD_KEY) if keep is None else keep
     parsed = ingest.parse_messages(records, keep)
-    kinds = ["null_value", "unparsable", "damaged", "no_results", "ok"]
     return parsed.observe(
-        PARSE_METRIC, *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds])
+        PARSE_METRIC, *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in PARSE_KINDS])
 
 
 def transactions(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -167,3 +167,20 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> dict[str, b
                     q.stop()
             break
     return {q.name or str(q.id): q.exception() is None for q in queries}
+
+
+PARSE_QUALITY_SCHEMA = "batch_id bigint, " + ", ".join(f"{k} bigint" for k in PARSE_KINDS)
+
+
+def parse_quality(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per micro-batch counts of each parse outcome, from the query's observed metrics.
+
+    One row per batch, read from the progress reports the driver keeps
+    (``spark.sql.streaming.numRecentProgressUpdates`` of them).
+    """
+    rows = []
+    for p in query.recentProgress:
+        m = (p.observedMetrics or {}).get(PARSE_METRIC)
+        if m is not None:
+            rows.append((int(p.batchId), *[int(m[k]) for k in PARSE_KINDS]))
+    return spark.createDataFrame(rows, PARSE_QUALITY_SCHEMA)

@@ -50,3 +50,13 @@ def test_serving_after_each_batch_equals_counts(spark, sf001):
 def test_stream_changelog_served_latest_equals_counts(spark, sf001):
     assert as_set(analytics.year_series_latest_from_stream_changelog(spark, sf001)) == \
         as_set(transactions.count_by_year(spark, sf001))
+
+
+def test_parse_quality_per_batch_adds_up(spark, sf001):
+    per_batch = streams.archive_parse_quality(spark, sf001)
+    totals = per_batch.groupBy().sum().first().asDict()
+    kinds = {r["kind"]: r["count"]
+             for r in transactions.parse_messages(spark, sf001).groupBy("kind").count().collect()}
+    for kind, n in kinds.items():
+        assert totals[f"sum({kind})"] == n
+    assert per_batch.count() >= 2
