@@ -367,17 +367,13 @@ def dedup_transactions_stream(spark: SparkSession, tables_dir: str,
                               delay: str = "1 day") -> DataFrame:
     """Stream transactions while dropping producer re-deliveries (same key and payload bytes).
 
-    The first delivery of each (key, payload digest) is kept; deliveries are
-    remembered in checkpointed state for ``delay`` of record time past the
-    watermark, which bounds the state.
+    The first delivery of each (key, payload) is kept, the smallest
+    (partition, offset) within a micro-batch; seen deliveries are kept in
+    checkpointed state until the record-time watermark is ``delay`` past them.
     """
-    from cardflow.operators.records import payload_digest
+    from cardflow.streaming.dedup import first_deliveries
     run, stream = replay(spark, tables_dir, "dedup")
-    records = (stream.where(F.col("value").isNotNull())
-               .withColumn("digest", payload_digest(F.col("value")))
-               .withWatermark("timestamp", delay)
-               .dropDuplicatesWithinWatermark(["key", "digest"]))
-    details = jobs.detail(jobs.transactions(records))
+    details = jobs.detail(jobs.transactions(first_deliveries(stream, delay)))
     out = details.select(*TXN_KEY, "tran_year", "tran_amount")
     q = (out.writeStream.format("parquet").outputMode("append")
          .option("path", f"{run}/out").option("checkpointLocation", f"{run}/chk/dedup"))

@@ -60,3 +60,19 @@ def test_parse_quality_per_batch_adds_up(spark, sf001):
     for kind, n in kinds.items():
         assert totals[f"sum({kind})"] == n
     assert per_batch.count() >= 2
+
+
+def test_dedup_keeps_first_delivery(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from cardflow.plans.pipeline import topic
+    got = {tuple(r) for r in streams.dedup_transactions_stream(spark, sf001).collect()}
+    recs = topic(spark, sf001).dropDuplicates(["topic", "partition", "offset"]).where(
+        "value IS NOT NULL")
+    w = Window.partitionBy("key", "value").orderBy("partition", "offset")
+    firsts = recs.withColumn("rn", F.row_number().over(w)).where("rn = 1").select(
+        "topic", "partition", "offset")
+    expected = (transactions.project_detail_rows(spark, sf001)
+                .join(firsts, ["topic", "partition", "offset"], "left_semi")
+                .select("topic", "partition", "offset", "pos", "tran_year", "tran_amount"))
+    assert got == {tuple(r) for r in expected.collect()}
