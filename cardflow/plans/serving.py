@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import changelog
 from cardflow.plans.pipeline import table
+from cardflow.session import new_run_dir
 
 YEAR_DOCS = "year_count_docs"
 COUNTRY_DOCS = "country_count_docs"
@@ -78,9 +79,18 @@ def dashboard_tables(year_docs: DataFrame, country_docs: DataFrame) -> DataFrame
     return years.unionByName(countries).crossJoin(F.broadcast(as_of))
 
 
-def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both dashboard tables from the stored changelogs in one job."""
-    return dashboard_tables(_year_docs(spark, tables_dir), _country_docs(spark, tables_dir))
+def dashboard_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both dashboard tables from the stored changelogs, written in one job.
+
+    The two panels are written together, partitioned by panel, under
+    ``out_dir`` (a fresh folder by default) and returned as read back.
+    """
+    out_dir = new_run_dir(spark, "dashboard_snapshot") if out_dir is None else out_dir
+    tables = dashboard_tables(_year_docs(spark, tables_dir), _country_docs(spark, tables_dir))
+    columns = tables.columns
+    tables.write.mode("overwrite").partitionBy("panel").parquet(out_dir)
+    schema = "panel string, tran_year int, nationality string, value bigint, as_of_id string"
+    return spark.read.schema(schema).parquet(out_dir).select(*columns)
 
 
 # Reference SQL (DuckDB) over the changelog tables registered under their names.

@@ -21,7 +21,7 @@ from cardflow.schema import ARCHIVE_SCHEMA, DETAIL_COLUMNS, TXN_KEY
 from cardflow.session import new_run_dir
 from cardflow.sources.topic_stream import land_topic, publish_slices, replay_stream, stage_topic
 from cardflow.streaming import jobs
-from cardflow.streaming.stores import read_store, upserted, write_batch
+from cardflow.streaming.stores import final_count_state, read_store, upserted, write_batch
 
 AVAILABLE_NOW = jobs.AVAILABLE_NOW
 SLICES = 4
@@ -187,7 +187,7 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
         q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), spec,
                                  f"{run}/changelog", f"{run}/chk/year", AVAILABLE_NOW)
         q.awaitTermination()
-    return final_totals(spark, f"{run}/changelog", spec)
+    return final_count_state(spark, f"{run}/chk/year", ["tran_year"], "tran_year_count")
 
 
 def all_queries_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,11 @@ def replay_batch_idempotent(spark: SparkSession, tables_dir: str,
 
 
 def sink_agreement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the archive, the detail store and the yearly changelog built from one stream."""
+    """Compare the archive, the detail store and the yearly running count built from one stream.
+
+    The final running count is read from the aggregate's state store in its
+    checkpoint, independently of the changelog it wrote.
+    """
     run, stream = replay(spark, tables_dir, "agreement")
     txns = jobs.transactions(stream)
     qs = [
@@ -262,38 +266,38 @@ def sink_agreement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.await_all(spark, qs)
     archived = read_archive(spark, f"{run}/archive").select(*TXN_KEY, *DETAIL_COLUMNS)
     stored = upserted(read_store(spark, f"{run}/detail", DETAIL_ROW_SCHEMA), TXN_KEY)
-    return agreement(archived, stored, read_store(spark, f"{run}/year",
-                                                  _output_schema(SPECS["year"])))
+    year_log = read_store(spark, f"{run}/year", _output_schema(SPECS["year"]))
+    final = final_count_state(spark, f"{run}/chk/year", ["tran_year"], "tran_year_count")
+    return agreement(archived, stored, year_log, final)
 
 
-def agreement(archived: DataFrame, stored: DataFrame, year_log: DataFrame) -> DataFrame:
-    """Mismatch counts between archive rows, detail rows and the yearly changelog."""
+def agreement(archived: DataFrame, stored: DataFrame, year_log: DataFrame,
+              final: DataFrame) -> DataFrame:
+    """Mismatch counts between archive rows, detail rows, the yearly changelog and final state."""
     a = archived.select(*TXN_KEY, F.struct(*DETAIL_COLUMNS).alias("a"))
     d = stored.select(*TXN_KEY, F.struct(*DETAIL_COLUMNS).alias("d"))
     rows_off = (a.join(d, TXN_KEY, "full_outer")
                 .where(F.col("a").isNull() | F.col("d").isNull() | ~F.col("a").eqNullSafe(F.col("d")))
                 .agg(F.count(F.lit(1)).alias("n")))
+    final = final.select(F.col("tran_year").alias("y"), F.col("tran_year_count").alias("final"))
+
+    def differing(counts: DataFrame, column: str) -> DataFrame:
+        joined = counts.join(final, counts["tran_year"].eqNullSafe(final["y"]), "full_outer")
+        return (joined.where(~F.col(column).eqNullSafe(F.col("final")))
+                .agg(F.count(F.lit(1)).alias("n")))
+
     year_of = F.substring("tran_date", 1, 4).try_cast("int")
     from_detail = (stored.groupBy(year_of.alias("tran_year"))
                    .agg(F.count("tran_amount").alias("from_detail")))
     latest = changelog.latest_batch_per_key(year_log, ["tran_year"], "tran_year_count")
-    years_off = (from_detail.join(latest, from_detail["tran_year"].eqNullSafe(latest["tran_year"]),
-                                  "full_outer")
-                 .where(~F.col("from_detail").eqNullSafe(F.col("tran_year_count")))
-                 .agg(F.count(F.lit(1)).alias("n")))
-    final = latest.withColumnRenamed("tran_year_count", "final")
-    # The final running state equals the newest changelog row per year by construction
-    # of the store; compare it with a recount of the changelog's own maxima.
-    peak = year_log.groupBy("tran_year").agg(F.max("tran_year_count").alias("peak"))
-    log_off = (final.join(peak, final["tran_year"].eqNullSafe(peak["tran_year"]), "full_outer")
-               .where(~F.col("final").eqNullSafe(F.col("peak")))
-               .agg(F.count(F.lit(1)).alias("n")))
-    return (rows_off.select(F.lit("archive_vs_detail_rows").alias("check"), F.col("n").alias("mismatches"))
-            .unionByName(years_off.select(F.lit("detail_vs_year_count").alias("check"),
-                                          F.col("n").alias("mismatches")))
-            .unionByName(log_off.select(F.lit("changelog_latest_vs_final").alias("check"),
-                                        F.col("n").alias("mismatches"))))
-
+    checks = [("archive_vs_detail_rows", rows_off),
+              ("detail_vs_year_count", differing(from_detail, "from_detail")),
+              ("changelog_latest_vs_final", differing(latest, "tran_year_count"))]
+    out = None
+    for name, df in checks:
+        row = df.select(F.lit(name).alias("check"), F.col("n").alias("mismatches"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def _refresh_serving(df: DataFrame, batch_id: int, run: str) -> None:

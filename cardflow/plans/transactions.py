@@ -14,6 +14,7 @@ from cardflow.functions.money import money_sum
 from cardflow.operators import aggregates, enrich, ingest
 from cardflow.plans.pipeline import detail, distinct_records, enriched_rows, once, topic
 from cardflow.schema import DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TXN_KEY
+from cardflow.session import new_run_dir
 
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,10 +100,18 @@ def all_aggregates_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_without_secrets(spark: SparkSession, tables_dir: str,
-                            drop: list[str] | None = None) -> DataFrame:
-    """Enriched rows without credentials, hashes and personal service numbers."""
+                            drop: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the archive without credentials, hashes and personal service numbers.
+
+    The reduced rows are written as JSON lines under ``out_dir`` (a fresh
+    folder by default) and returned as read back with their declared types.
+    """
     drop = SECRET_COLUMNS if drop is None else drop
-    return once(enrich.without_columns(enriched_rows(topic(spark, tables_dir)), drop))
+    out_dir = new_run_dir(spark, "archive_without_secrets") if out_dir is None else out_dir
+    rows = once(enrich.without_columns(enriched_rows(topic(spark, tables_dir)), drop))
+    schema = rows.schema
+    rows.write.mode("overwrite").json(out_dir)
+    return spark.read.schema(schema).json(out_dir)
 
 
 def sampled_transaction_audit(spark: SparkSession, tables_dir: str,

@@ -38,3 +38,14 @@ def upserted(store: DataFrame, keys: list[str]) -> DataFrame:
     latest = store.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def final_count_state(spark: SparkSession, checkpoint: str, keys: list[str],
+                      measure: str) -> DataFrame:
+    """The running counts held in a streaming aggregate's state store, read from its checkpoint.
+
+    Each key's newest state version is the query's final running total.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys],
+                        F.col("value.count").cast("bigint").alias(measure))
