@@ -61,6 +61,12 @@ def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return df.select(*keep, msg.alias("msg"), is_corrupt.alias("is_corrupt"), kind.alias("kind"))
 
 
+def expand_message(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The parsed message's five top-level fields as columns (null for a null message)."""
+    keep = list(RECORD_KEY) if keep is None else keep
+    return parsed.select(*keep, "msg.*")
+
+
 def explode_users(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of ``results``, with its position and the message fields.
 

@@ -61,6 +61,16 @@ def replay(spark: SparkSession, tables_dir: str, job: str,
     return run, replay_stream(spark, f"{run}/landing", files)
 
 
+def source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic read as a stream, in offset order, and landed as Parquet: one row per record."""
+    from cardflow.schema import TOPIC_SCHEMA
+    run, stream = replay(spark, tables_dir, "source")
+    q = (jobs.counted(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", f"{run}/records").option("checkpointLocation", f"{run}/chk/source"))
+    jobs.with_trigger(q, AVAILABLE_NOW).start().awaitTermination()
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/records")
+
+
 def read_archive(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Committed archive rows read with the declared schema (missing keys are nulls)."""
     schema = ARCHIVE_ROW_SCHEMA if columns is None else T.StructType(

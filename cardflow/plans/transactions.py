@@ -33,6 +33,12 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once(out, RECORD_KEY)
 
 
+def expand_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's parsed message as its five top-level columns."""
+    parsed = ingest.parse_messages(topic(spark, tables_dir))
+    return once(ingest.expand_message(parsed), RECORD_KEY)
+
+
 def explode_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (record, user position) with the nested user and message fields."""
     parsed = ingest.parse_messages(topic(spark, tables_dir))

@@ -76,3 +76,11 @@ def test_dedup_keeps_first_delivery(spark, sf001):
                 .join(firsts, ["topic", "partition", "offset"], "left_semi")
                 .select("topic", "partition", "offset", "pos", "tran_year", "tran_amount"))
     assert got == {tuple(r) for r in expected.collect()}
+
+
+def test_source_stream_round_trip(spark, sf001):
+    from cardflow.plans.pipeline import topic
+    landed = streams.source_stream(spark, sf001)
+    distinct = topic(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
+    assert landed.count() == distinct.count()
+    assert landed.exceptAll(distinct).count() == 0
