@@ -17,12 +17,32 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings for a large cluster reading the full topic.  Shuffles start wide and
+# adaptive execution coalesces them to about 256 MB per task; big streaming
+# state lives in RocksDB with changelog checkpoints; progress reports (which
+# carry the per-batch row and parse counts) are kept for long runs.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "cardflow") -> SparkSession:
-    """A session with the settings the jobs expect (UTC, AQE, no UI)."""
+                  app_name: str = "cardflow", settings: dict[str, str] | None = None
+                  ) -> SparkSession:
+    """A session with the settings the jobs expect (UTC, AQE, no UI), plus ``settings``."""
+    builder = SparkSession.builder.master(master).appName(app_name)
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
+        .config("spark.sql.shuffle.partitions",
+                (settings or {}).get("spark.sql.shuffle.partitions", str(shuffle_partitions)))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -112,22 +112,42 @@ def start_detail_store(enriched: DataFrame, store_dir: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
+def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; a stateful one keeps its state partition count from its first start."""
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.active()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_changelog(detail_rows: DataFrame, spec: aggregates.Aggregate, store_dir: str,
                     checkpoint: str, trigger: str = DEFAULT_TRIGGER, name: str | None = None,
-                    replay: Iterable[int] = ()) -> StreamingQuery:
-    """Run one aggregate in update mode and store each batch's changed totals with its batch id."""
+                    replay: Iterable[int] = (), state_partitions: int | None = None
+                    ) -> StreamingQuery:
+    """Run one aggregate in update mode and store each batch's changed totals with its batch id.
+
+    Partial aggregation folds each batch map-side, so the state sees at most
+    one row per key and task; a few state partitions (``state_partitions``)
+    suffice for keys such as years or countries, whatever the input volume.
+    """
     totals = aggregates.aggregate(counted(detail_rows), spec)
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(store_dir, replay)))
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    return _start(with_trigger(writer, trigger), state_partitions)
 
 
 def start_console(detail_rows: DataFrame, spec: aggregates.Aggregate, checkpoint: str,
                   store_dir: str | None = None, trigger: str = DEFAULT_TRIGGER,
-                  name: str | None = None, max_rows: int = 1000) -> StreamingQuery:
+                  name: str | None = None, max_rows: int = 1000,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Print each batch's changed totals in full (values not cut), optionally also storing them.
 
     Printing brings the changed rows to the driver, as the console sink
@@ -149,7 +169,7 @@ def start_console(detail_rows: DataFrame, spec: aggregates.Aggregate, checkpoint
               .option("checkpointLocation", checkpoint).foreachBatch(show))
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    return _start(with_trigger(writer, trigger), state_partitions)
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> dict[str, bool]:

@@ -84,3 +84,17 @@ def test_source_stream_round_trip(spark, sf001):
     distinct = topic(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
     assert landed.count() == distinct.count()
     assert landed.exceptAll(distinct).count() == 0
+
+
+def test_state_partitions_do_not_change_totals(spark, sf001):
+    from cardflow.streaming import jobs
+    run, stream = streams.replay(spark, sf001, "state_partitions")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), streams.SPECS["year"],
+                             f"{run}/log", f"{run}/chk", jobs.AVAILABLE_NOW, state_partitions=2)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = streams.final_count_state(spark, f"{run}/chk", ["tran_year"], "tran_year_count")
+    assert {r["partition_id"] for r in spark.read.format("statestore").load(f"{run}/chk")
+            .select("partition_id").distinct().collect()} <= {0, 1}
+    assert as_set(state) == as_set(transactions.count_by_year(spark, sf001))
