@@ -14,6 +14,7 @@ one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,39 +35,57 @@ def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> Data
     return edges.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder, computing the rows once (cached while written)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label): the smallest node of each node's connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Nodes
+    get dense ids in sorted order (a range-partitioned sort, then ids that grow
+    with partition and position), so rounds join on longs and the smallest id
+    is the smallest node.  Labels only decrease, so a round that leaves the
+    sum of labels unchanged changed nothing: the loop stops exactly then.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    first = both.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = (nodes.select("node").distinct()
-              .join(first, F.col("node") == F.col("src"), "left")
-              .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label"))
-              .checkpoint())
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    ids = cut_lineage(nodes.select("node").distinct().orderBy("node")
+                      .withColumn("id", F.monotonically_increasing_id()))
+    src = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
+    dst = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
+    pairs = edges.join(src, "src").join(dst, "dst").select("s", "d")
+    both = cut_lineage(pairs.unionByName(pairs.select(F.col("d").alias("s"), F.col("s").alias("d")))
+                       .distinct())
+    first = both.groupBy("s").agg(F.min("d").alias("m"))
+    labels = cut_lineage(
+        ids.join(first, F.col("id") == F.col("s"), "left")
+        .select("id", F.least(F.col("id"), F.coalesce("m", "id")).alias("label")))
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         # Smallest label among a node and its neighbours.
-        via_edges = both.join(labels, both["dst"] == labels["node"]).select(
-            both["src"].alias("node"), labels["label"].alias("label"))
+        via_edges = both.join(labels, both["d"] == labels["id"]).select(
+            both["s"].alias("id"), labels["label"].alias("label"))
         spread = (labels.unionByName(via_edges)
-                  .groupBy("node").agg(F.min("label").alias("label")))
+                  .groupBy("id").agg(F.min("label").alias("label")))
         # Pointer jumping: take the label of the label.
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = cut_lineage(
+            spread.alias("a")
+            .join(spread.alias("b"), F.col("a.label") == F.col("b.id"), "left")
+            .select(F.col("a.id").alias("id"),
+                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+                    .alias("label")))
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             break
-    return labels
+        total = new_total
+    names = ids.select(F.col("id").alias("label"), F.col("node").alias("label_node"))
+    return labels.join(ids, "id").join(names, "label").select(
+        "node", F.col("label_node").alias("label"))
 
 
 def identity_groups(labels: DataFrame, node_name: str) -> DataFrame:

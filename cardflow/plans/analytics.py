@@ -157,8 +157,8 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     model_dir = f"{new_run_dir(spark, 'fraud_model')}/model" if model_dir is None else model_dir
     checkpoint_root(spark)
     labels = fraud_review_labels(spark, tables_dir).select(*TXN_KEY, "is_fraud")
-    data = transaction_features(spark, tables_dir).join(labels, TXN_KEY).withColumn(
-        "label", F.col("is_fraud").cast("double")).checkpoint()
+    data = identity.cut_lineage(transaction_features(spark, tables_dir).join(labels, TXN_KEY)
+                                .withColumn("label", F.col("is_fraud").cast("double")))
     held_out = F.col("offset") % 5 == 0
     model = fraud.train(data.where(~held_out))
     model.write().overwrite().save(model_dir)
