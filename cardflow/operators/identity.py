@@ -14,11 +14,10 @@ one round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.session import checkpoint_root
+from cardflow.session import checkpoint_root, materialize
 
 
 def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> DataFrame:
@@ -35,14 +34,6 @@ def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> Data
     return edges.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder, computing the rows once (cached while written)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label): the smallest node of each node's connected component.
 
@@ -54,15 +45,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    ids = cut_lineage(nodes.select("node").distinct().orderBy("node")
+    ids = materialize(nodes.select("node").distinct().orderBy("node")
                       .withColumn("id", F.monotonically_increasing_id()))
     src = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
     dst = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
     pairs = edges.join(src, "src").join(dst, "dst").select("s", "d")
-    both = cut_lineage(pairs.unionByName(pairs.select(F.col("d").alias("s"), F.col("s").alias("d")))
+    both = materialize(pairs.unionByName(pairs.select(F.col("d").alias("s"), F.col("s").alias("d")))
                        .distinct())
     first = both.groupBy("s").agg(F.min("d").alias("m"))
-    labels = cut_lineage(
+    labels = materialize(
         ids.join(first, F.col("id") == F.col("s"), "left")
         .select("id", F.least(F.col("id"), F.coalesce("m", "id")).alias("label")))
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
@@ -73,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         spread = (labels.unionByName(via_edges)
                   .groupBy("id").agg(F.min("label").alias("label")))
         # Pointer jumping: take the label of the label.
-        labels = cut_lineage(
+        labels = materialize(
             spread.alias("a")
             .join(spread.alias("b"), F.col("a.label") == F.col("b.id"), "left")
             .select(F.col("a.id").alias("id"),

@@ -54,15 +54,6 @@ def quarantine_reason(kind: F.Column) -> F.Column:
             .when(kind == "no_results", "no_results"))
 
 
-def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantined records with a reason); each record lands in one."""
-    reason = quarantine_reason(F.col("kind"))
-    tagged = parsed.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason", "kind", "msg", "is_corrupt")
-    bad = tagged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "value")
-    return clean, bad
-
-
 _KEYS_MAP = "map<string,string>"
 _USER_KEYS = "struct<results:array<struct<user:map<string,string>>>>"
 

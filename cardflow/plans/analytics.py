@@ -9,7 +9,7 @@ from cardflow.operators import fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
 from cardflow.plans.pipeline import detail_rows, enriched_rows, once, table, topic
 from cardflow.schema import RECORD_KEY, TXN_KEY
-from cardflow.session import checkpoint_root, new_run_dir
+from cardflow.session import checkpoint_root, materialize, new_run_dir
 
 # Hour-batches of the rebuilt changelog count from this instant (UTC).
 DEFAULT_BATCH_ANCHOR = "2026-10-01 00:00:00"
@@ -88,7 +88,7 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str,
     flat = ingest.flat_transactions(topic(spark, tables_dir))
     rows = once(flat.select(*TXN_KEY, F.col("product_id").alias("product_id_raw"))).where(
         F.col("product_id_raw").isNotNull())
-    counts = rows.groupBy("product_id_raw").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = materialize(rows.groupBy("product_id_raw").agg(F.count(F.lit(1)).alias("est_count")))
     total = counts.agg(F.sum("est_count").alias("n"))
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("est_count") > F.col("n") * F.lit(share))
@@ -99,8 +99,9 @@ def amount_outliers_by_country(spark: SparkSession, tables_dir: str,
                                threshold: float = 5.0) -> DataFrame:
     """Transactions whose raw amount is far from their nationality's median (MAD rule)."""
     flat = ingest.flat_transactions(topic(spark, tables_dir))
-    rows = once(flat.select(*TXN_KEY, "nationality", F.col("tran_amount").alias("amount"))).where(
-        F.col("amount").isNotNull())
+    # Read by four branches below: parse the topic once.
+    rows = materialize(once(flat.select(*TXN_KEY, "nationality", F.col("tran_amount").alias("amount")))
+                       .where(F.col("amount").isNotNull()))
     stats = quantiles.median_and_mad(rows, "nationality", "amount")
     joined = rows.join(stats, rows["nationality"].eqNullSafe(stats["nationality"])).select(
         *[rows[c] for c in TXN_KEY], rows["nationality"], "amount", "med", "mad")
@@ -111,9 +112,9 @@ def amount_outliers_by_country(spark: SparkSession, tables_dir: str,
 
 def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User names linked through a shared email, phone, cell or service number."""
-    flat = once(ingest.flat_transactions(topic(spark, tables_dir)).select(
+    flat = materialize(once(ingest.flat_transactions(topic(spark, tables_dir)).select(
         *TXN_KEY, "username", "email", "phone", "cell", "PPS")).where(
-        F.col("username").isNotNull())
+        F.col("username").isNotNull()))
     details = {
         "email": F.lower(F.trim(F.col("email"))),
         "phone": F.trim(F.col("phone")),
@@ -157,7 +158,7 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     model_dir = f"{new_run_dir(spark, 'fraud_model')}/model" if model_dir is None else model_dir
     checkpoint_root(spark)
     labels = fraud_review_labels(spark, tables_dir).select(*TXN_KEY, "is_fraud")
-    data = identity.cut_lineage(transaction_features(spark, tables_dir).join(labels, TXN_KEY)
+    data = materialize(transaction_features(spark, tables_dir).join(labels, TXN_KEY)
                                 .withColumn("label", F.col("is_fraud").cast("double")))
     held_out = F.col("offset") % 5 == 0
     model = fraud.train(data.where(~held_out))

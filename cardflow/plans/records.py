@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardflow.operators import ingest, records
 from cardflow.plans.pipeline import distinct_records, topic
 from cardflow.schema import RECORD_KEY
-from cardflow.session import new_run_dir
+from cardflow.session import materialize, new_run_dir
+from cardflow.sources.fs import exists
 
 
 def corrupt_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,23 +19,31 @@ def corrupt_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.corrupt_record_report(ingest.one_row_per(narrow, RECORD_KEY))
 
 
-def quarantine_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantine with reasons), one row per record."""
+def quarantine_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record once, with ``lane`` (clean or quarantine) and the quarantine reason."""
     recs = topic(spark, tables_dir)
     parsed = ingest.parse_messages(
         recs, [*RECORD_KEY, "key", "value", "timestamp", "timestampType"])
-    clean, bad = records.split_quarantine(parsed)
-    return ingest.one_row_per(clean, RECORD_KEY), ingest.one_row_per(bad, RECORD_KEY)
+    reason = records.quarantine_reason(F.col("kind"))
+    lanes = parsed.select(
+        *RECORD_KEY, "key", "value", "timestamp", "timestampType", reason.alias("reason"),
+        F.when(reason.isNull(), "clean").otherwise("quarantine").alias("lane"))
+    return ingest.one_row_per(lanes, RECORD_KEY)
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Write clean records and the quarantine; return the quarantine as written."""
+    """Write clean records and the quarantine in one job; return the quarantine as written.
+
+    Both land under ``out_dir`` partitioned by lane (``lane=clean``,
+    ``lane=quarantine``), so the topic is parsed once for both outputs.
+    """
     out_dir = new_run_dir(spark, "quarantine") if out_dir is None else out_dir
-    clean, bad = quarantine_split(spark, tables_dir)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    quarantine_lanes(spark, tables_dir).write.mode("overwrite").partitionBy("lane").parquet(out_dir)
+    schema = "topic string, partition int, offset bigint, reason string, value binary"
+    if not exists(spark, f"{out_dir}/lane=quarantine"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/lane=quarantine")
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_record_report(spark: SparkSession, tables_dir: str,
                        bound_seconds: float = 600.0) -> DataFrame:
     """Records whose create time lags the latest earlier record of their partition."""
-    recs = distinct_records(topic(spark, tables_dir), ["timestamp"])
+    recs = materialize(distinct_records(topic(spark, tables_dir), ["timestamp"]))
     return records.late_records(recs, bound_seconds)
 
 
@@ -70,8 +79,8 @@ def partition_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFra
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sessions per user key, split by 30 minutes of silence."""
     recs = distinct_records(topic(spark, tables_dir), ["key", "timestamp"])
-    keyed = recs.where(F.col("key").isNotNull()).select(
-        F.col("key").cast("string").alias("user_key"), "timestamp")
+    keyed = materialize(recs.where(F.col("key").isNotNull()).select(
+        F.col("key").cast("string").alias("user_key"), "timestamp"))
     return records.sessions(keyed, "user_key", "timestamp")
 
 

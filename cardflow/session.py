@@ -94,3 +94,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write rows once to the shared checkpoint folder and read them from there.
+
+    For a narrow intermediate that several branches of a job use: the
+    branches read the written rows instead of recomputing them (and
+    re-parsing the input), and lineage stops here, so a lost executor costs
+    a re-read, not a recomputation.  The rows are cached while written, so
+    they are computed once.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
