@@ -18,9 +18,21 @@ from cardflow.sources.tables import read_table, read_topic
 ENRICHED_COLUMNS = TXN_KEY + ARCHIVE_COLUMNS
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores before the JSON parse.
+
+    A large topic already has thousands of splits and is left alone; only a
+    small one (a few row groups) pays a shuffle, so parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, tables_dir)
+    return spread_small_scan(read_topic(spark, tables_dir))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
