@@ -166,3 +166,18 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     scored = fraud.score(model, data.where(held_out))
     return scored.select(*TXN_KEY, "is_fraud", "score")
 
+
+
+# Reference SQL (DuckDB) over txn_reviews.
+
+REVIEW_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", coalesce(pos, 0) AS pos,
+         lower(trim(outcome)) AS outcome, is_fraud, reviewed_at
+  FROM txn_reviews
+)
+SELECT topic, "partition", "offset", pos, CAST(count(*) AS BIGINT) AS reviews,
+       string_agg(DISTINCT outcome, ',' ORDER BY outcome) AS outcomes,
+       CAST(min(reviewed_at) AS TIMESTAMP) AS first_at, CAST(max(reviewed_at) AS TIMESTAMP) AS last_at
+FROM r GROUP BY topic, "partition", "offset", pos HAVING count(DISTINCT is_fraud) >= 2
+"""
