@@ -38,8 +38,8 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str,
     Both land under ``out_dir`` partitioned by lane (``lane=clean``,
     ``lane=quarantine``), so the topic is parsed once for both outputs.
     """
-    out_dir = new_run_dir(spark, "quarantine") if out_dir is None else out_dir
-    quarantine_lanes(spark, tables_dir).write.mode("overwrite").partitionBy("lane").parquet(out_dir)
+    out_dir = f"{new_run_dir(spark, 'quarantine')}/out" if out_dir is None else out_dir
+    quarantine_lanes(spark, tables_dir).write.mode("errorifexists").partitionBy("lane").parquet(out_dir)
     schema = "topic string, partition int, offset bigint, reason string, value binary"
     if not exists(spark, f"{out_dir}/lane=quarantine"):
         return spark.createDataFrame([], schema)

@@ -85,10 +85,10 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None
     The two panels are written together, partitioned by panel, under
     ``out_dir`` (a fresh folder by default) and returned as read back.
     """
-    out_dir = new_run_dir(spark, "dashboard_snapshot") if out_dir is None else out_dir
+    out_dir = f"{new_run_dir(spark, 'dashboard_snapshot')}/serving" if out_dir is None else out_dir
     tables = dashboard_tables(_year_docs(spark, tables_dir), _country_docs(spark, tables_dir))
     columns = tables.columns
-    tables.write.mode("overwrite").partitionBy("panel").parquet(out_dir)
+    tables.write.mode("errorifexists").partitionBy("panel").parquet(out_dir)
     schema = "panel string, tran_year int, nationality string, value bigint, as_of_id string"
     return spark.read.schema(schema).parquet(out_dir).select(*columns)
 

@@ -95,7 +95,7 @@ def run_archive(spark: SparkSession, tables_dir: str,
     q = jobs.start_archive(jobs.transactions(stream), f"{run}/archive", f"{run}/chk/archive",
                            columns, AVAILABLE_NOW, "archive_transactions_stream")
     q.awaitTermination()
-    jobs.parse_quality(spark, q).write.mode("overwrite").parquet(f"{run}/parse_quality")
+    jobs.parse_quality(spark, q).write.mode("errorifexists").parquet(f"{run}/parse_quality")
     return run
 
 

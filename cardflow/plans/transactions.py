@@ -113,10 +113,11 @@ def archive_without_secrets(spark: SparkSession, tables_dir: str,
     folder by default) and returned as read back with their declared types.
     """
     drop = SECRET_COLUMNS if drop is None else drop
-    out_dir = new_run_dir(spark, "archive_without_secrets") if out_dir is None else out_dir
+    out_dir = (f"{new_run_dir(spark, 'archive_without_secrets')}/archive" if out_dir is None
+               else out_dir)
     rows = once(enrich.without_columns(enriched_rows(topic(spark, tables_dir)), drop))
     schema = rows.schema
-    rows.write.mode("overwrite").json(out_dir)
+    rows.write.mode("errorifexists").json(out_dir)
     return spark.read.schema(schema).json(out_dir)
 
 

@@ -47,7 +47,7 @@ def stage_topic(records: DataFrame, staging_dir: str, slices: int = 4) -> str:
     sliced = recs.join(F.broadcast(bounds), ["topic", "partition"]).withColumn(
         "slice", F.floor((F.col("offset") - F.col("lo")) * F.lit(slices)
                          / (F.col("hi") - F.col("lo") + 1)).cast("int"))
-    sliced.drop("lo", "hi").write.mode("overwrite").partitionBy("slice").parquet(staging_dir)
+    sliced.drop("lo", "hi").write.mode("errorifexists").partitionBy("slice").parquet(staging_dir)
     return staging_dir
 
 

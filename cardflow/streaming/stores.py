@@ -19,7 +19,11 @@ from cardflow.sources.fs import list_children
 
 
 def write_batch(df: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Write one micro-batch into its own folder, replacing any earlier write of it."""
+    """Write one micro-batch into its own folder, replacing any earlier write of it.
+
+    Only the ``batch_id=N`` folder of this batch is replaced: a redelivered
+    batch supersedes its own earlier, possibly partial, write.
+    """
     df.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/batch_id={int(batch_id)}")
 
 
