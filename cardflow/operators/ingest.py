@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.schema import (
-    CORRUPT_COLUMN, MESSAGE_COLUMNS, MESSAGE_WITH_CORRUPT, RECORD_KEY, TXN_KEY, USER_LEAVES)
+    CORRUPT_COLUMN, MESSAGE_COLUMNS, MESSAGE_WITH_CORRUPT, RECORD_KEY, USER_LEAVES)
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -101,5 +101,3 @@ def flat_transactions(records: DataFrame, keep: list[str] | None = None) -> Data
     keep = list(RECORD_KEY) if keep is None else keep
     return flatten_users(explode_users(parse_messages(records, keep), keep), keep)
 
-
-TXN_IDENTITY = TXN_KEY

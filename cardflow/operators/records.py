@@ -14,9 +14,6 @@ from pyspark.sql import Window
 
 from cardflow.schema import MESSAGE_FIELDS, RECORD_KEY, TRAN_DETAIL_FIELDS, USER_FIELDS
 
-QUARANTINE_REASONS = ["null_value", "corrupt", "no_results"]
-
-
 def users_in(msg: str = "msg") -> F.Column:
     """Transaction rows a parsed message yields: its number of results elements."""
     return F.coalesce(F.greatest(F.size(F.col(f"{msg}.results")), F.lit(0)), F.lit(0))
@@ -54,7 +51,6 @@ def quarantine_reason(kind: F.Column) -> F.Column:
             .when(kind == "no_results", "no_results"))
 
 
-_KEYS_MAP = "map<string,string>"
 _USER_KEYS = "struct<results:array<struct<user:map<string,string>>>>"
 
 
