@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
 from cardflow.plans.pipeline import detail_rows, enriched_rows, once, table, topic
+from cardflow.plans.transactions import TRANSACTIONS_SQL
 from cardflow.schema import RECORD_KEY, TXN_KEY
 from cardflow.session import checkpoint_root, materialize, new_run_dir
 
@@ -181,3 +182,49 @@ SELECT topic, "partition", "offset", pos, CAST(count(*) AS BIGINT) AS reviews,
        CAST(min(reviewed_at) AS TIMESTAMP) AS first_at, CAST(max(reviewed_at) AS TIMESTAMP) AS last_at
 FROM r GROUP BY topic, "partition", "offset", pos HAVING count(DISTINCT is_fraud) >= 2
 """
+
+HEAVY_HITTER_PRODUCTS_SQL = TRANSACTIONS_SQL + """
+, counts AS (
+  SELECT product_id_raw, CAST(count(*) AS BIGINT) AS est_count
+  FROM txn WHERE product_id_raw IS NOT NULL GROUP BY product_id_raw
+)
+SELECT product_id_raw, est_count FROM counts
+WHERE est_count > 0.01 * (SELECT sum(est_count) FROM counts)
+"""
+
+RUNNING_TOTALS_BY_HOUR_BATCH_SQL = TRANSACTIONS_SQL + """
+, per_batch AS (
+  SELECT CAST(floor((epoch_us("timestamp") - epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00'))
+                    / 3600000000.0) AS BIGINT) AS batch_id,
+         tran_year, count(tran_amount) AS n
+  FROM txn GROUP BY ALL
+)
+SELECT batch_id, tran_year,
+       CAST(sum(n) OVER (PARTITION BY tran_year ORDER BY batch_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS tran_year_count
+FROM per_batch
+"""
+
+AMOUNT_OUTLIERS_BY_COUNTRY_SQL = TRANSACTIONS_SQL + """
+, rows AS (SELECT topic, "partition", "offset", pos, nationality, amount_raw AS amount
+           FROM txn WHERE amount_raw IS NOT NULL),
+med AS (SELECT nationality, median(amount) AS med FROM rows GROUP BY nationality),
+mad AS (
+  SELECT r.nationality, median(abs(r.amount - m.med)) AS mad
+  FROM rows r JOIN med m ON r.nationality IS NOT DISTINCT FROM m.nationality
+  GROUP BY r.nationality
+)
+SELECT r.topic, r."partition", r."offset", r.pos, r.nationality, r.amount, m.med, d.mad,
+       (r.amount - m.med) / d.mad AS z
+FROM rows r
+JOIN med m ON r.nationality IS NOT DISTINCT FROM m.nationality
+JOIN mad d ON r.nationality IS NOT DISTINCT FROM d.nationality
+WHERE d.mad > 0 AND abs(r.amount - m.med) > 5 * d.mad
+"""
+
+YEAR_SERIES_SUM_RECENT_FROM_STREAM_CHANGELOG_SQL = (
+    "WITH log AS (" + RUNNING_TOTALS_BY_HOUR_BATCH_SQL + """),
+recent AS (SELECT * FROM log ORDER BY batch_id DESC, tran_year DESC NULLS LAST LIMIT 100)
+SELECT tran_year, CAST(sum(tran_year_count) AS BIGINT) AS tran_year_count
+FROM recent WHERE tran_year IS NOT NULL GROUP BY tran_year
+""")

@@ -251,7 +251,8 @@ WITH rec AS (
          {_sql_dbl("td -> 'tran_amount'")} AS amount
   FROM exploded
 ), txn AS (
-  SELECT topic, "partition", "offset", "timestamp", pos, nationality,
+  SELECT topic, "partition", "offset", "timestamp", pos, nationality, username,
+         product_id AS product_id_raw, amount AS amount_raw,
          username || CAST(round({_sql_draw("user")} * 1000) AS INTEGER) AS user_id,
          CASE WHEN len(cards) > 0
               THEN cards[1 + CAST(floor({_sql_draw("card")} * len(cards)) AS INTEGER)] END
@@ -288,3 +289,21 @@ SELECT tran_year, nationality,
        CAST(sum(CAST(tran_amount AS DECIMAL(28, 2))) AS DOUBLE) AS tran_year_country_total_sales
 FROM txn GROUP BY tran_year, nationality
 """
+
+TOP_PRODUCTS_BY_SALES_SQL = TRANSACTIONS_SQL + """
+, totals AS (
+  SELECT product_id_raw, CAST(sum(CAST(tran_amount AS DECIMAL(28, 2))) AS DOUBLE) AS total_sales,
+         CAST(count(*) AS BIGINT) AS sales
+  FROM txn WHERE product_id_raw IS NOT NULL GROUP BY product_id_raw
+)
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, product_id_raw) AS INTEGER) AS rank,
+       product_id_raw, total_sales, sales
+FROM totals WHERE total_sales IS NOT NULL
+ORDER BY total_sales DESC, product_id_raw LIMIT 20
+"""
+
+USER_ID_COLLISIONS_SQL = TRANSACTIONS_SQL + """
+SELECT user_id, CAST(count(DISTINCT username) AS BIGINT) AS usernames,
+       CAST(count(*) AS BIGINT) AS transactions
+FROM txn WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT username) >= 2
+"""
