@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.schema import TXN_KEY
 
-# Model inputs; hour of day and a missing key were tried and carried no signal.
+# Model inputs.  Hour of day, a missing key and the partition were tried and
+# carried no signal on the reviewed transactions.
 FEATURES = ["log_amount", "no_amount", "negative_amount", "n_cards", "no_cards", "n_users",
             "no_country"]
 
@@ -60,11 +62,10 @@ def review_conflicts(reviews: DataFrame) -> DataFrame:
 def transaction_features(flat: DataFrame) -> DataFrame:
     """Numeric features of a transaction from its message fields.
 
-    ``flat`` holds flat rows plus ``timestamp``, ``key`` and ``n_users``.
+    ``flat`` holds flat rows plus ``n_users``, the users in the message.
     """
     amount = F.col("tran_amount")
     n_cards = F.coalesce(F.size("tran_card_type"), F.lit(0))
-    hour = F.hour("timestamp").cast("double") * F.lit(2 * 3.141592653589793 / 24)
     return flat.select(
         *TXN_KEY,
         F.coalesce(F.log1p(F.greatest(amount, F.lit(0.0))), F.lit(0.0)).alias("log_amount"),
@@ -72,8 +73,6 @@ def transaction_features(flat: DataFrame) -> DataFrame:
         F.coalesce(amount < 0, F.lit(False)).cast("double").alias("negative_amount"),
         F.greatest(n_cards, F.lit(0)).cast("double").alias("n_cards"),
         (n_cards <= 0).cast("double").alias("no_cards"),
-        F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"),
-        F.col("key").isNull().cast("double").alias("no_key"),
         F.col("n_users").cast("double").alias("n_users"),
         F.col("nationality").isNull().cast("double").alias("no_country"))
 
@@ -103,7 +102,6 @@ def train(labelled: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Rows with ``score``, the modelled probability of fraud."""
-    from pyspark.ml.functions import vector_to_array
     scored = model.transform(features)
     return scored.withColumn("score", vector_to_array(F.col("prob")).getItem(1)).drop(
         "raw", "features", "rawPrediction", "prob", "prediction")

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardflow.operators import aggregates, changelog
+from pyspark.ml import PipelineModel
+
+from cardflow.operators import aggregates, changelog, fraud, ingest
+from cardflow.plans.analytics import fraud_model_train
 from cardflow.plans.pipeline import topic
 from cardflow.schema import RECORD_KEY
 from cardflow.sources.fs import exists, list_children
-from cardflow.schema import ARCHIVE_SCHEMA, DETAIL_COLUMNS, TXN_KEY
+from cardflow.schema import (
+    ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DETAIL_COLUMNS, SECRET_COLUMNS, TOPIC_SCHEMA, TXN_KEY)
 from cardflow.session import new_run_dir
 from cardflow.sources.topic_stream import land_topic, publish_slices, replay_stream, stage_topic
 from cardflow.streaming import jobs
+from cardflow.streaming.dedup import first_deliveries
 from cardflow.streaming.stores import final_count_state, read_store, upserted, write_batch
 
 AVAILABLE_NOW = jobs.AVAILABLE_NOW
@@ -63,7 +68,6 @@ def replay(spark: SparkSession, tables_dir: str, job: str,
 
 def source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read as a stream, in offset order, and landed as Parquet: one row per record."""
-    from cardflow.schema import TOPIC_SCHEMA
     run, stream = replay(spark, tables_dir, "source")
     q = (jobs.counted(stream).writeStream.format("parquet").outputMode("append")
          .option("path", f"{run}/records").option("checkpointLocation", f"{run}/chk/source"))
@@ -114,7 +118,6 @@ def archive_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_without_secrets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive stream with credentials, hashes and service numbers left out."""
-    from cardflow.schema import ARCHIVE_COLUMNS, SECRET_COLUMNS
     kept = [c for c in ARCHIVE_COLUMNS if c not in SECRET_COLUMNS]
     return archive_transactions_stream(spark, tables_dir, kept)
 
@@ -385,7 +388,6 @@ def dedup_transactions_stream(spark: SparkSession, tables_dir: str,
     (partition, offset) within a micro-batch; seen deliveries are kept in
     checkpointed state until the record-time watermark is ``delay`` past them.
     """
-    from cardflow.streaming.dedup import first_deliveries
     run, stream = replay(spark, tables_dir, "dedup")
     details = jobs.detail(jobs.transactions(first_deliveries(stream, delay)))
     out = details.select(*TXN_KEY, "tran_year", "tran_amount")
@@ -428,9 +430,6 @@ def fraud_score_stream(spark: SparkSession, tables_dir: str, threshold: float =
 
     The model is trained and saved first from the reviewed transactions.
     """
-    from pyspark.ml import PipelineModel
-    from cardflow.operators import fraud, ingest
-    from cardflow.plans.analytics import fraud_model_train
     run, stream = replay(spark, tables_dir, "fraud_score")
     fraud_model_train(spark, tables_dir, f"{run}/model")
     model = PipelineModel.load(f"{run}/model")

@@ -6,7 +6,7 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import scalars
@@ -153,7 +153,6 @@ def top_products_by_sales(spark: SparkSession, tables_dir: str, k: int = 20) ->
                    F.count(F.lit(1)).alias("sales"))
               .where(F.col("total_sales").isNotNull()))
     top = totals.orderBy(F.col("total_sales").desc(), F.col("product_id_raw").asc()).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("total_sales").desc(), F.col("product_id_raw").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "product_id_raw", "total_sales", "sales")
@@ -172,7 +171,6 @@ def user_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nationality_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nationality texts that differ only in case or surrounding white space."""
-    from pyspark.sql import Window
     rows = detail(spark, tables_dir, ["nationality"]).where(F.col("nationality").isNotNull())
     per_text = rows.groupBy("nationality").agg(F.count(F.lit(1)).alias("transactions"))
     norm = F.upper(F.regexp_replace(F.col("nationality"), r"^\s+|\s+$", ""))

@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -96,7 +97,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write rows once to the shared checkpoint folder and read them from there.
 
     For a narrow intermediate that several branches of a job use: the
@@ -105,7 +106,6 @@ def materialize(df):
     a re-read, not a recomputation.  The rows are cached while written, so
     they are computed once.
     """
-    from pyspark import StorageLevel
     checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
