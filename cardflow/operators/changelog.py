@@ -4,7 +4,7 @@ A running aggregate in update mode appends, per micro-batch, one document
 per changed key holding the *cumulative* value.  The right current value of
 a key is therefore its newest document (``latest``).  Summing the newest N
 documents (``sum_recent``) overstates totals; it is kept to reproduce the
-original dashboard's figures.
+summed dashboard figures, for comparison.
 
 Document ids are 24 hex digits: 8 of creation seconds, 10 identifying the
 writer process and 6 of a counter, so ordering ids as text orders documents
@@ -44,7 +44,7 @@ def recent_documents(docs: DataFrame, n: int = 100, order: str = "_id") -> DataF
 
 def sum_recent(docs: DataFrame, key: str, measure: str, n: int = 100,
                order: list[Column] | None = None) -> DataFrame:
-    """The original dashboard's figure: sum per key over the newest n documents."""
+    """The summed figure: per key, the sum of the newest n documents' running values."""
     order = [F.col("_id").desc()] if order is None else order
     recent = docs.orderBy(*order).limit(n)
     return (recent.where(F.col(key).isNotNull())

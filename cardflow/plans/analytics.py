@@ -54,7 +54,7 @@ def year_series_latest_from_stream_changelog(spark: SparkSession, tables_dir: st
 
 def year_series_sum_recent_from_stream_changelog(spark: SparkSession, tables_dir: str,
                                                  n: int = 100) -> DataFrame:
-    """The original dashboard's summed figures over a changelog rebuilt from the topic."""
+    """The summed yearly figure (overstated) over a changelog rebuilt from the topic."""
     log = running_totals_by_hour_batch(spark, tables_dir)
     order = [F.col("batch_id").desc(), F.col("tran_year").desc_nulls_last()]
     return changelog_ops.sum_recent(log, "tran_year", "tran_year_count", n, order)

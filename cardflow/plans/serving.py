@@ -33,12 +33,12 @@ def country_table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_series_sum_recent(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The original dashboard's yearly figure: sums over the newest n documents."""
+    """The summed yearly figure: running counts added up over the newest n documents (overstated)."""
     return changelog.sum_recent(_year_docs(spark, tables_dir), "tran_year", "tran_year_count", n)
 
 
 def country_table_sum_recent(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The original dashboard's country figure: sums over the newest n documents."""
+    """The summed country figure: running counts added up over the newest n documents (overstated)."""
     return changelog.sum_recent(
         _country_docs(spark, tables_dir), "nationality", "tran_country_count", n)
 

@@ -6,6 +6,7 @@ from cardflow.sinks.snapshot import fold_increment
 
 
 def docs(spark):
+    # Made-up changelog documents for the test.
     # Three micro-batches of a running yearly count (update mode, cumulative values):
     # batch 0: 2014, 2014, 2015; batch 1: 2014; batch 2: 2014, 2015.  Ids order by time.
     rows = [("000000010000000001000001", 2014, 2), ("000000010000000001000002", 2015, 1),
@@ -27,6 +28,7 @@ def test_latest_and_sum_recent(spark):
 
 
 def test_writer_restart_and_replay(spark):
+    # Made-up documents of two writers for the test.
     rows = [("000000010000000001000001", 2014, 5), ("000000020000000001000002", 2014, 7),
             ("000000030000000002000001", 2014, 1), ("000000040000000002000002", 2014, 3),
             ("000000050000000002000003", 2014, 3), ("000000050000000002000004", None, 0)]

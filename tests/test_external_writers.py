@@ -41,6 +41,7 @@ class Recorder:
 
 def test_cassandra_writer(spark):
     rec = Recorder()
+    # A made-up host name for the test; nothing connects to it.
     cassandra_batch_writer("ks", "detail", {"spark.cassandra.connection.host": "db"})(rec, 3)
     assert ("format", CASSANDRA_FORMAT) in rec.calls and ("mode", "append") in rec.calls
     assert ("option", "table", "detail") in rec.calls

@@ -14,6 +14,7 @@ def pairwise_auc(rows):
 
 
 def test_latest_review_wins(spark):
+    # Made-up review outcomes for the test.
     rows = [(1, "t", 0, 5, None, "2026-11-01 00:00:00", "legit ", 0),
             (2, "t", 0, 5, 0, "2026-11-03 00:00:00", "FRAUD", 1),
             (3, "t", 0, 6, 0, "2026-11-02 00:00:00", "fraud", 1),

@@ -95,6 +95,7 @@ def test_draws_in_range_and_stable_under_repartitioning(spark):
 
 
 def test_card_choice_is_one_of_the_candidates(spark):
+    # Made-up messages with three card candidates, for the test.
     rows = [("t", 0, i, None,
              ('{"results":[{"user":{"username":"u"}}],"tran_detail":{"tran_card_type":'
               '["A","B","C"]}}').encode(), None, 0) for i in range(300)]

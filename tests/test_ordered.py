@@ -30,6 +30,7 @@ def brute_sessions(rows, gap):
 
 
 def test_sessions_cross_ranges(spark):
+    # Made-up user keys and activity times for the test.
     rnd = random.Random(7)
     base = datetime(2026, 10, 1)
     rows = []
@@ -89,6 +90,7 @@ def test_exact_median_and_mad(spark):
 
 def test_identity_groups_match_union_find(spark):
     rnd = random.Random(5)
+    # Made-up user names, e-mail addresses and phone numbers for the test.
     users = [f"user{i:03d}" for i in range(120)]
     rows = []
     for u in users:
