@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import scalars
 from cardflow.functions.money import money_sum
-from cardflow.operators import aggregates, enrich, ingest
+from cardflow.operators import aggregates, enrich, ingest, variants
 from cardflow.plans.pipeline import detail, distinct_records, enriched_rows, once, topic
 from cardflow.schema import DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TXN_KEY
 from cardflow.session import new_run_dir
@@ -171,18 +171,12 @@ def user_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nationality_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nationality texts that differ only in case or surrounding white space."""
-    rows = detail(spark, tables_dir, ["nationality"]).where(F.col("nationality").isNotNull())
-    per_text = rows.groupBy("nationality").agg(F.count(F.lit(1)).alias("transactions"))
-    norm = F.upper(F.regexp_replace(F.col("nationality"), r"^\s+|\s+$", ""))
-    w = Window.partitionBy("norm")
-    with_norm = per_text.select(norm.alias("norm"), "nationality", "transactions")
-    return (with_norm
-            .select("norm", "nationality", "transactions",
-                    F.count(F.lit(1)).over(w).alias("texts"),
-                    F.sum("transactions").over(w).alias("norm_total"))
-            .where(F.col("texts") >= 2)
-            .select("norm", "nationality", "transactions",
-                    (F.col("transactions") / F.col("norm_total")).cast("double").alias("share")))
+    return variants.text_variants(detail(spark, tables_dir, ["nationality"]), "nationality")
+
+
+def card_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen card-type texts that differ only in case or surrounding white space."""
+    return variants.text_variants(detail(spark, tables_dir, ["tran_card_type"]), "tran_card_type")
 
 
 # Reference SQL (DuckDB) for the transaction aggregates, over the landed topic

@@ -28,3 +28,14 @@ def test_each_record_lands_in_one_lane(spark, sf001, tmp_path):
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"null_value", "corrupt", "no_results"}
     assert bad.where("reason = 'null_value'").where(F.col("value").isNotNull()).count() == 0
+
+
+def test_text_variants_groups_case_and_space(spark):
+    from cardflow.operators.variants import text_variants
+    # Made-up country texts for the test: three forms of IE, two of FR, one DE, a null.
+    texts = ["IE", "IE", "ie", " IE", "FR", "fr\t", "DE", None]
+    df = spark.createDataFrame([(t,) for t in texts], "nationality string")
+    got = {(r["norm"], r["nationality"]): (r["transactions"], round(r["share"], 6))
+           for r in text_variants(df, "nationality").collect()}
+    assert got == {("IE", "IE"): (2, 0.5), ("IE", "ie"): (1, 0.25), ("IE", " IE"): (1, 0.25),
+                   ("FR", "FR"): (1, 0.5), ("FR", "fr\t"): (1, 0.5)}
