@@ -33,11 +33,16 @@ CLUSTER_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "cardflow", settings: dict[str, str] | None = None
                   ) -> SparkSession:
-    """A session with the settings the jobs expect (UTC, AQE, no UI), plus ``settings``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings the jobs expect (UTC, AQE, no UI), plus ``settings``.
+
+    With ``master=None`` the master comes from the launcher (spark-submit).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in (settings or {}).items():
         builder = builder.config(key, value)
     spark = (
