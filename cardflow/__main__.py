@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from cardflow.plans import analytics, archive, records, serving, streams, transactions
 from cardflow.session import CLUSTER_SETTINGS, build_session
 
@@ -16,13 +18,14 @@ MODULES = [transactions, serving, archive, records, analytics, streams]
 
 
 def jobs() -> dict:
-    """Every public function of the plan modules that takes (spark, tables_dir)."""
+    """Every public function of the plan modules taking (spark, tables_dir) and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn)
             if fn.__module__ == module.__name__ and not name.startswith("_") \
-                    and params[:2] == ["spark", "tables_dir"]:
+                    and list(sig.parameters)[:2] == ["spark", "tables_dir"] \
+                    and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
