@@ -30,6 +30,10 @@ from cardflow.streaming.stores import final_count_state, read_store, upserted, w
 
 AVAILABLE_NOW = jobs.AVAILABLE_NOW
 SLICES = 4
+# State partitions of the running aggregates: their keys (years, countries,
+# card types) are few, and each batch arrives folded map-side, so a handful
+# of state tasks serves any input volume.
+STATE_PARTITIONS = 4
 
 IDENTITY_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -135,7 +139,8 @@ def _changelog_job(spark: SparkSession, tables_dir: str, key: str, name: str) ->
     spec = SPECS[key]
     run, stream = replay(spark, tables_dir, name)
     q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), spec, f"{run}/changelog",
-                             f"{run}/chk/{key}", AVAILABLE_NOW, name)
+                             f"{run}/chk/{key}", AVAILABLE_NOW, name,
+                             state_partitions=STATE_PARTITIONS)
     q.awaitTermination()
     return final_totals(spark, f"{run}/changelog", spec)
 
@@ -165,7 +170,8 @@ def year_country_sales_console_stream(spark: SparkSession, tables_dir: str) -> D
     spec = SPECS["year_country"]
     run, stream = replay(spark, tables_dir, "console")
     q = jobs.start_console(jobs.detail(jobs.transactions(stream)), spec, f"{run}/chk/console",
-                           f"{run}/changelog", AVAILABLE_NOW, "year_country_sales_console_stream")
+                           f"{run}/changelog", AVAILABLE_NOW, "year_country_sales_console_stream",
+                           state_partitions=STATE_PARTITIONS)
     q.awaitTermination()
     return final_totals(spark, f"{run}/changelog", spec)
 
@@ -176,7 +182,8 @@ def available_now_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, stream = replay(spark, tables_dir, "backfill")
     for _ in range(2):
         q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), spec,
-                                 f"{run}/changelog", f"{run}/chk/backfill", AVAILABLE_NOW)
+                                 f"{run}/changelog", f"{run}/chk/backfill", AVAILABLE_NOW,
+                                 state_partitions=STATE_PARTITIONS)
         q.awaitTermination()
     return final_totals(spark, f"{run}/changelog", spec)
 
@@ -198,7 +205,8 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
             files = max(files, publish_slices(spark, staging, landing, part))
         stream = replay_stream(spark, landing, files)
         q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), spec,
-                                 f"{run}/changelog", f"{run}/chk/year", AVAILABLE_NOW)
+                                 f"{run}/changelog", f"{run}/chk/year", AVAILABLE_NOW,
+                                 state_partitions=STATE_PARTITIONS)
         q.awaitTermination()
     return final_count_state(spark, f"{run}/chk/year", ["tran_year"], "tran_year_count")
 
@@ -223,10 +231,12 @@ def all_queries_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
              "card_count": "card_type_count_stream", "card_sales": "card_type_sales_stream"}
     for key, name in names.items():
         queries.append(jobs.start_changelog(details, SPECS[key], f"{run}/{key}",
-                                            f"{run}/chk/{key}", AVAILABLE_NOW, name))
+                                            f"{run}/chk/{key}", AVAILABLE_NOW, name,
+                                            state_partitions=STATE_PARTITIONS))
     queries.append(jobs.start_console(details, SPECS["year_country"], f"{run}/chk/console",
                                       f"{run}/year_country", AVAILABLE_NOW,
-                                      "year_country_sales_console_stream"))
+                                      "year_country_sales_console_stream",
+                                      state_partitions=STATE_PARTITIONS))
     ok = jobs.await_all(spark, queries)
     rows = [(q.name, jobs.rows_processed(q), ok[q.name]) for q in queries]
     return spark.createDataFrame(
@@ -243,9 +253,9 @@ def replay_batch_idempotent(spark: SparkSession, tables_dir: str,
         jobs.start_detail_store(txns, f"{run}/detail", f"{run}/chk/detail", AVAILABLE_NOW,
                                 replay=replayed),
         jobs.start_changelog(details, SPECS["year"], f"{run}/year", f"{run}/chk/year",
-                             AVAILABLE_NOW, replay=replayed),
+                             AVAILABLE_NOW, replay=replayed, state_partitions=STATE_PARTITIONS),
         jobs.start_changelog(details, SPECS["country"], f"{run}/country", f"{run}/chk/country",
-                             AVAILABLE_NOW, replay=replayed),
+                             AVAILABLE_NOW, replay=replayed, state_partitions=STATE_PARTITIONS),
     ]
     jobs.await_all(spark, qs)
     detail_store = read_store(spark, f"{run}/detail", DETAIL_ROW_SCHEMA)
@@ -274,7 +284,7 @@ def sink_agreement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs.start_archive(txns, f"{run}/archive", f"{run}/chk/archive", None, AVAILABLE_NOW),
         jobs.start_detail_store(txns, f"{run}/detail", f"{run}/chk/detail", AVAILABLE_NOW),
         jobs.start_changelog(jobs.detail(txns), SPECS["year"], f"{run}/year", f"{run}/chk/year",
-                             AVAILABLE_NOW),
+                             AVAILABLE_NOW, state_partitions=STATE_PARTITIONS),
     ]
     jobs.await_all(spark, qs)
     archived = read_archive(spark, f"{run}/archive").select(*TXN_KEY, *DETAIL_COLUMNS)
