@@ -98,3 +98,20 @@ def test_state_partitions_do_not_change_totals(spark, sf001):
     assert {r["partition_id"] for r in spark.read.format("statestore").load(f"{run}/chk")
             .select("partition_id").distinct().collect()} <= {0, 1}
     assert as_set(state) == as_set(transactions.count_by_year(spark, sf001))
+
+
+def test_one_failing_query_stops_the_others(spark, sf001):
+    from cardflow.streaming import jobs
+    run, stream = streams.replay(spark, sf001, "fan_out_failure")
+    details = jobs.detail(jobs.transactions(stream))
+    steady = jobs.start_changelog(details, streams.SPECS["year"], f"{run}/year", f"{run}/chk/year",
+                                  "1 second", "steady")
+
+    def broken(df, batch_id):
+        raise RuntimeError("store unavailable")
+
+    failing = (details.writeStream.option("checkpointLocation", f"{run}/chk/broken")
+               .queryName("broken").foreachBatch(broken).start())
+    outcome = jobs.await_all(spark, [steady, failing])
+    assert outcome == {"steady": True, "broken": False}
+    assert not steady.isActive and not failing.isActive
