@@ -115,3 +115,36 @@ def test_one_failing_query_stops_the_others(spark, sf001):
     outcome = jobs.await_all(spark, [steady, failing])
     assert outcome == {"steady": True, "broken": False}
     assert not steady.isActive and not failing.isActive
+
+
+def test_restart_continues_batch_ids(spark, sf001):
+    from cardflow.session import new_run_dir
+    from cardflow.plans.pipeline import topic
+    from cardflow.sources.topic_stream import publish_slices, replay_stream, stage_topic
+    from cardflow.streaming import jobs
+    from cardflow.streaming.stores import read_store
+    run = new_run_dir(spark, "restart_ids")
+    staging = stage_topic(topic(spark, sf001), f"{run}/staging", 4)
+    files = 1
+    for part in ([0, 1], [2, 3]):
+        files = max(files, publish_slices(spark, staging, f"{run}/landing", part))
+        q = jobs.start_changelog(jobs.detail(jobs.transactions(replay_stream(spark, f"{run}/landing", files))),
+                                 streams.SPECS["year"], f"{run}/log", f"{run}/chk", jobs.AVAILABLE_NOW)
+        q.awaitTermination()
+    log = read_store(spark, f"{run}/log", streams._output_schema(streams.SPECS["year"]))
+    ids = sorted({r["batch_id"] for r in log.select("batch_id").collect()})
+    assert ids == list(range(len(ids))) and len(ids) >= 2
+    # Running counts never go down from one batch to the next: no reset after the restart.
+    rows = sorted(((r["tran_year"] is None, r["tran_year"] or 0), r["batch_id"], r["tran_year_count"])
+                  for r in log.collect())
+    for (key_a, _, count_a), (key_b, _, count_b) in zip(rows, rows[1:]):
+        assert key_a != key_b or count_b >= count_a
+
+
+def test_stream_equals_batch_on_odd_tables(spark, data_root):
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        return
+    assert as_set(streams.year_count_changelog_stream(spark, odd)) == \
+        as_set(transactions.count_by_year(spark, odd))
