@@ -9,20 +9,19 @@ broker the same ``start_*`` functions run with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.ml import PipelineModel
-
 from cardflow.operators import aggregates, changelog, fraud, ingest
 from cardflow.plans.analytics import fraud_model_train
 from cardflow.plans.pipeline import topic
-from cardflow.schema import RECORD_KEY
-from cardflow.sources.fs import exists, list_children
 from cardflow.schema import (
-    ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DETAIL_COLUMNS, SECRET_COLUMNS, TOPIC_SCHEMA, TXN_KEY)
+    ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TOPIC_SCHEMA,
+    TXN_KEY)
 from cardflow.session import new_run_dir
+from cardflow.sources.fs import exists, list_children
 from cardflow.sources.topic_stream import land_topic, publish_slices, replay_stream, stage_topic
 from cardflow.streaming import jobs
 from cardflow.streaming.dedup import first_deliveries
@@ -55,6 +54,7 @@ SPECS = {
 
 
 def _output_schema(spec: aggregates.Aggregate) -> T.StructType:
+    """Declared schema of an aggregate's changelog rows (keys, then measure)."""
     types = {"tran_year": T.IntegerType(), "nationality": T.StringType(),
              "tran_card_type": T.StringType()}
     measure = T.LongType() if spec.kind == "count" else T.DoubleType()
