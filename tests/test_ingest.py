@@ -127,3 +127,13 @@ def test_one_pass_aggregates_equal_their_own_queries(spark):
              for r in tagged.where("aggregate = 'card_sales'").collect()}
     own = {r[0]: r[1] for r in aggregates.sales_by_card_type(detail).collect()}
     assert sales == own
+
+
+def test_enrichment_plan_is_narrow_and_jvm_only(spark):
+    enriched = enrich.project_detail_rows(enrich.enrich_transactions(
+        ingest.flat_transactions(edge_records(spark))))
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # One JSON parse per payload: the parse is not copied into a pre-filter.
+    assert plan.count("from_json") <= 1
