@@ -148,3 +148,15 @@ def test_stream_equals_batch_on_odd_tables(spark, data_root):
         return
     assert as_set(streams.year_count_changelog_stream(spark, odd)) == \
         as_set(transactions.count_by_year(spark, odd))
+
+
+def test_rocksdb_state_store(spark, sf001):
+    from cardflow.session import CLUSTER_SETTINGS
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        assert as_set(streams.restart_from_checkpoint(spark, sf001)) == \
+            as_set(transactions.count_by_year(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
