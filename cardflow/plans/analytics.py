@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
-from cardflow.plans.pipeline import detail_rows, enriched_rows, once, table, topic
+from cardflow.plans.stages import detail_rows, enriched_rows, once, table, topic
 from cardflow.plans.transactions import TRANSACTIONS_SQL
 from cardflow.schema import RECORD_KEY, TXN_KEY
 from cardflow.session import checkpoint_root, materialize, new_run_dir

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import ingest, records
-from cardflow.plans.pipeline import distinct_records, topic
+from cardflow.plans.stages import distinct_records, topic
 from cardflow.schema import RECORD_KEY
 from cardflow.session import materialize, new_run_dir
 from cardflow.sources.fs import exists

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import changelog
-from cardflow.plans.pipeline import table
+from cardflow.plans.stages import table
 from cardflow.session import new_run_dir
 
 YEAR_DOCS = "year_count_docs"

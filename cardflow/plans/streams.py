@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cardflow.operators import aggregates, changelog, fraud, ingest
 from cardflow.plans.analytics import fraud_model_train
-from cardflow.plans.pipeline import topic
+from cardflow.plans.stages import topic
 from cardflow.schema import (
     ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TOPIC_SCHEMA,
     TXN_KEY)

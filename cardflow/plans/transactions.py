@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardflow.functions import scalars
 from cardflow.functions.money import money_sum
 from cardflow.operators import aggregates, enrich, ingest, variants
-from cardflow.plans.pipeline import detail, distinct_records, enriched_rows, once, topic
+from cardflow.plans.stages import detail, distinct_records, enriched_rows, once, topic
 from cardflow.schema import DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TXN_KEY
 from cardflow.session import new_run_dir
 

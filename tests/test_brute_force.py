@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from cardflow.operators import records
 from cardflow.plans import analytics, transactions
-from cardflow.plans.pipeline import detail_rows, once, topic
+from cardflow.plans.stages import detail_rows, once, topic
 from cardflow.schema import RECORD_KEY, TOPIC_SCHEMA
 
 

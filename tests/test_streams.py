@@ -65,7 +65,7 @@ def test_parse_quality_per_batch_adds_up(spark, sf001):
 def test_dedup_keeps_first_delivery(spark, sf001):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    from cardflow.plans.pipeline import topic
+    from cardflow.plans.stages import topic
     got = {tuple(r) for r in streams.dedup_transactions_stream(spark, sf001).collect()}
     recs = topic(spark, sf001).dropDuplicates(["topic", "partition", "offset"]).where(
         "value IS NOT NULL")
@@ -79,7 +79,7 @@ def test_dedup_keeps_first_delivery(spark, sf001):
 
 
 def test_source_stream_round_trip(spark, sf001):
-    from cardflow.plans.pipeline import topic
+    from cardflow.plans.stages import topic
     landed = streams.source_stream(spark, sf001)
     distinct = topic(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
     assert landed.count() == distinct.count()
@@ -119,7 +119,7 @@ def test_one_failing_query_stops_the_others(spark, sf001):
 
 def test_restart_continues_batch_ids(spark, sf001):
     from cardflow.session import new_run_dir
-    from cardflow.plans.pipeline import topic
+    from cardflow.plans.stages import topic
     from cardflow.sources.topic_stream import publish_slices, replay_stream, stage_topic
     from cardflow.streaming import jobs
     from cardflow.streaming.stores import read_store
