@@ -74,15 +74,15 @@ def sales_by_year_country(detail: DataFrame) -> DataFrame:
     return aggregate(detail, YEAR_COUNTRY_SALES)
 
 
-def all_aggregates_one_pass(detail: DataFrame) -> DataFrame:
-    """All five aggregates from one scan and one shuffle, as one tagged table.
+def grouped_all(detail: DataFrame) -> DataFrame:
+    """The four groupings of the five aggregates in one grouping-sets aggregate.
 
-    A grouping-sets aggregate computes the four distinct groupings together;
-    ``grouping_id`` tells which set a row belongs to, and the two card
-    aggregates share one grouping.
+    One row per group with ``gid`` (``grouping_id`` over tran_year,
+    nationality, tran_card_type; 1 = aggregated away) and every measure.
+    Works in batch and, in update mode, on a stream.
     """
     keys = ["tran_year", "nationality", "tran_card_type"]
-    grouped = detail.groupingSets(
+    return detail.groupingSets(
         [[F.col("tran_year")], [F.col("nationality")], [F.col("tran_card_type")],
          [F.col("tran_year"), F.col("nationality")]],
         *[F.col(k) for k in keys],
@@ -93,26 +93,63 @@ def all_aggregates_one_pass(detail: DataFrame) -> DataFrame:
         F.count("tran_card_type").alias("n_card"),
         money_sum(F.col("tran_amount")).alias("sales"),
     )
-    # grouping_id bits are (tran_year, nationality, tran_card_type), 1 = aggregated away.
-    tagged = grouped.select(
-        *keys, "gid",
-        F.explode(
-            F.when(F.col("gid") == 3, F.array(F.struct(
-                F.lit("year_count").alias("aggregate"),
-                F.col("n_amount").cast("double").alias("measure"))))
-            .when(F.col("gid") == 5, F.array(F.struct(
-                F.lit("country_count").alias("aggregate"),
-                F.col("n_nationality").cast("double").alias("measure"))))
-            .when(F.col("gid") == 6, F.array(
-                F.struct(F.lit("card_count").alias("aggregate"),
-                         F.col("n_card").cast("double").alias("measure")),
-                F.struct(F.lit("card_sales").alias("aggregate"),
-                         F.col("sales").alias("measure"))))
-            .otherwise(F.array(F.struct(
-                F.lit("year_country_sales").alias("aggregate"),
-                F.col("sales").alias("measure"))))
-        ).alias("m"))
-    return tagged.select(
+
+
+# Which grouping (by grouping_id) and measure each aggregate reads from grouped_all.
+SPLIT = {
+    "year_count": (3, "n_amount"),
+    "country_count": (5, "n_nationality"),
+    "card_count": (6, "n_card"),
+    "card_sales": (6, "sales"),
+    "year_country_sales": (1, "sales"),
+}
+SPEC_BY_NAME = {spec.name: spec for spec in ALL_AGGREGATES}
+
+
+def split_grouped(grouped: DataFrame, name: str) -> DataFrame:
+    """One aggregate's rows, under its own key and measure names, from grouped_all."""
+    gid, measure = SPLIT[name]
+    spec = SPEC_BY_NAME[name]
+    out = grouped.where(F.col("gid") == gid).select(
+        *[F.col(k).cast("int").alias(k) if k == "tran_year" else F.col(k) for k in spec.keys],
+        F.col(measure).alias(spec.output))
+    return out
+
+
+def tagged(per_aggregate: dict[str, DataFrame]) -> DataFrame:
+    """Aggregates under their own names as one table: aggregate, three keys, measure (double)."""
+    out = None
+    for name, df in per_aggregate.items():
+        spec = SPEC_BY_NAME[name]
+        row = df.select(
+            F.lit(name).alias("aggregate"),
+            (F.col("tran_year") if "tran_year" in spec.keys else F.lit(None)).cast("int")
+            .alias("tran_year"),
+            (F.col("nationality") if "nationality" in spec.keys else F.lit(None)).cast("string")
+            .alias("nationality"),
+            (F.col("tran_card_type") if "tran_card_type" in spec.keys else F.lit(None))
+            .cast("string").alias("tran_card_type"),
+            F.col(spec.output).cast("double").alias("measure"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def all_aggregates_one_pass(detail: DataFrame) -> DataFrame:
+    """All five aggregates from one scan and one shuffle, as one tagged table.
+
+    A grouping-sets aggregate computes the four distinct groupings together;
+    ``grouping_id`` tells which set a row belongs to, and the two card
+    aggregates share one grouping.  The grouped rows are computed once and
+    split five ways.
+    """
+    grouped = grouped_all(detail)
+    tagged_rows = grouped.select(
+        "tran_year", "nationality", "tran_card_type",
+        F.explode(F.array(*[
+            F.when(F.col("gid") == gid, F.struct(F.lit(name).alias("aggregate"),
+                                                  F.col(measure).cast("double").alias("measure")))
+            for name, (gid, measure) in SPLIT.items()])).alias("m"))
+    return tagged_rows.where(F.col("m").isNotNull()).select(
         F.col("m.aggregate").alias("aggregate"),
         F.col("tran_year").cast("int").alias("tran_year"),
         "nationality", "tran_card_type",

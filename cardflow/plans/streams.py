@@ -323,6 +323,23 @@ def agreement(archived: DataFrame, stored: DataFrame, year_log: DataFrame,
     return out
 
 
+def all_aggregates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five running aggregates from one streaming query, as one tagged table.
+
+    The final totals of each aggregate are read from its changelog (newest
+    batch per group) and tagged as in the one-pass batch job.
+    """
+    run, stream = replay(spark, tables_dir, "all_aggregates")
+    stores = {spec.name: f"{run}/{spec.name}" for spec in aggregates.ALL_AGGREGATES}
+    q = jobs.start_all_aggregates(jobs.detail(jobs.transactions(stream)), stores,
+                                  f"{run}/chk/all", AVAILABLE_NOW, "all_aggregates_stream",
+                                  state_partitions=STATE_PARTITIONS)
+    q.awaitTermination()
+    finals = {spec.name: final_totals(spark, stores[spec.name], spec)
+              for spec in aggregates.ALL_AGGREGATES}
+    return aggregates.tagged(finals)
+
+
 def _refresh_serving(df: DataFrame, batch_id: int, run: str) -> None:
     """After a batch: store both changelogs, then fold the changes into the serving table."""
     spark = df.sparkSession

@@ -204,3 +204,30 @@ def parse_quality(spark: SparkSession, query: StreamingQuery) -> DataFrame:
         if m is not None:
             rows.append((int(p.batchId), *[int(m[k]) for k in PARSE_KINDS]))
     return spark.createDataFrame(rows, PARSE_QUALITY_SCHEMA)
+
+
+def start_all_aggregates(detail_rows: DataFrame, store_dirs: dict[str, str], checkpoint: str,
+                         trigger: str = DEFAULT_TRIGGER, name: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Keep all five running aggregates in one query and one state store.
+
+    One grouping-sets aggregate in update mode replaces five queries, so the
+    stream is read and parsed once.  Each batch's changed groups are split by
+    grouping id into the five changelogs (``store_dirs``: aggregate name to
+    folder), each keyed by batch id.
+    """
+    grouped = aggregates.grouped_all(counted(detail_rows))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            for agg_name, store_dir in store_dirs.items():
+                write_batch(aggregates.split_grouped(df, agg_name), batch_id, store_dir)
+        finally:
+            df.unpersist()
+
+    writer = (grouped.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    if name:
+        writer = writer.queryName(name)
+    return _start(with_trigger(writer, trigger), state_partitions)

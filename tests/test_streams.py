@@ -160,3 +160,8 @@ def test_rocksdb_state_store(spark, sf001):
             as_set(transactions.count_by_year(spark, sf001))
     finally:
         spark.conf.set(key, before)
+
+
+def test_all_aggregates_stream_equals_one_pass(spark, sf001):
+    assert as_set(streams.all_aggregates_stream(spark, sf001)) == \
+        as_set(transactions.all_aggregates_one_pass(spark, sf001))
