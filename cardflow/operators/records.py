@@ -54,12 +54,13 @@ def quarantine_reason(kind: F.Column) -> F.Column:
 _USER_KEYS = "struct<results:array<struct<user:map<string,string>>>>"
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
-    """Per (day, level, name, kind): records showing an unknown key or missing a layout field.
+def drift_findings(records: DataFrame) -> DataFrame:
+    """One row per record and finding: an unknown key or a missing layout field.
 
     Only payloads that are one complete JSON object are inspected.  Levels
     are ``top``, ``tran_detail`` and ``user``; names below the top carry the
-    level as a prefix (``tran_detail.NAME``, ``user.NAME``).
+    level as a prefix (``tran_detail.NAME``, ``user.NAME``).  Findings are a
+    function of the payload alone, so copies of a record give identical rows.
     """
     payload = F.col("value").cast("string")
     top = F.json_object_keys(payload)
@@ -107,8 +108,13 @@ def schema_drift(records: DataFrame) -> DataFrame:
               missing_detail),
         level("user", F.col("user_keys"), USER_FIELDS, "user.", missing_user))
     per_record = base.select(*RECORD_KEY, "day", F.explode(F.array_distinct(findings)).alias("f"))
-    return (per_record.select("day", "f.level", "f.name", "f.kind")
-            .groupBy("day", "level", "name", "kind").agg(F.count(F.lit(1)).alias("records")))
+    return per_record.select(*RECORD_KEY, "day", "f.level", "f.name", "f.kind")
+
+
+def drift_counts(findings: DataFrame) -> DataFrame:
+    """Records per (day, level, name, kind) from one row per record and finding."""
+    return (findings.groupBy("day", "level", "name", "kind")
+            .agg(F.count(F.lit(1)).alias("records")))
 
 
 def late_records(records: DataFrame, bound_seconds: float = 600.0,
@@ -220,3 +226,8 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
         F.col("k").alias(key), "session_start",
         (F.col("_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
         "records")
+
+
+def schema_drift(records: DataFrame) -> DataFrame:
+    """Per (day, level, name, kind): records showing an unknown key or missing a layout field."""
+    return drift_counts(drift_findings(records))

@@ -48,8 +48,10 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str,
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, message keys the fixed layout ignores or misses."""
-    recs = distinct_records(topic(spark, tables_dir), ["timestamp", "value"])
-    return records.schema_drift(recs)
+    findings = records.drift_findings(topic(spark, tables_dir))
+    # Copies of a record give identical findings: drop them on the narrow rows.
+    once = ingest.one_row_per(findings, [*RECORD_KEY, "level", "name", "kind"])
+    return records.drift_counts(once)
 
 
 def late_record_report(spark: SparkSession, tables_dir: str,
