@@ -66,3 +66,28 @@ def test_compaction_any_split_equals_one_pass(spark, tmp_path):
 def sorted_rows(df):
     rows = df.select("nationality", "_id", "tran_country_count").collect()
     return sorted(map(tuple, rows), key=lambda t: (t[0] is None, t[0] or ""))
+
+
+def test_compaction_law_for_random_splits(spark, tmp_path):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up changelog documents for the test: ids in creation order, four country texts.
+    rows = [(f"{i:024x}", ["IE", "ie", None, "FR"][i % 4], i * 3) for i in range(1, 30)]
+    d = spark.createDataFrame(rows, "_id string, nationality string, tran_country_count bigint")
+    whole = sorted_rows(fold_increment(spark, str(tmp_path / "whole"), d, "nationality",
+                                       "tran_country_count"))
+    counter = {"n": 0}
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.integers(1, 28), max_size=3, unique=True))
+    def check(cuts):
+        counter["n"] += 1
+        store = str(tmp_path / f"split{counter['n']}")
+        bounds = [0, *sorted(cuts), 29]
+        for lo, hi in zip(bounds, bounds[1:]):
+            part = d.where(f"tran_country_count > {lo * 3} AND tran_country_count <= {hi * 3}")
+            last = fold_increment(spark, store, part, "nationality", "tran_country_count")
+        assert sorted_rows(last) == whole
+
+    check()
