@@ -165,3 +165,16 @@ def test_rocksdb_state_store(spark, sf001):
 def test_all_aggregates_stream_equals_one_pass(spark, sf001):
     assert as_set(streams.all_aggregates_stream(spark, sf001)) == \
         as_set(transactions.all_aggregates_one_pass(spark, sf001))
+
+
+def test_totals_do_not_depend_on_batching(spark, sf001):
+    from cardflow.streaming import jobs
+    results = []
+    for slices in (2, 6):
+        run, stream = streams.replay(spark, sf001, f"batching_{slices}", slices=slices)
+        q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), streams.SPECS["country"],
+                                 f"{run}/log", f"{run}/chk", jobs.AVAILABLE_NOW)
+        q.awaitTermination()
+        assert len(q.recentProgress) >= 2
+        results.append(as_set(streams.final_totals(spark, f"{run}/log", streams.SPECS["country"])))
+    assert results[0] == results[1] == as_set(transactions.count_by_country(spark, sf001))
