@@ -17,13 +17,15 @@ from cardflow.sources.fs import exists, list_children
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "earliest", **options: str) -> DataFrame:
+                 starting_offsets: str = "earliest", reader=None, **options: str) -> DataFrame:
     """The message topic from Kafka, in the broker's record layout.
 
     Extra options pass through, e.g. ``maxOffsetsPerTrigger`` for back-pressure.
-    Needs the Spark Kafka connector on the classpath.
+    Needs the Spark Kafka connector on the classpath.  ``reader`` defaults to
+    ``spark.readStream``.
     """
-    reader = (spark.readStream.format("kafka")
+    reader = spark.readStream if reader is None else reader
+    reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))

@@ -56,3 +56,28 @@ def test_mongodb_writer_is_keyed_by_batch(spark):
     assert ("format", MONGODB_FORMAT) in rec.calls
     assert ("option", "idFieldList", "batch_id,tran_year") in rec.calls
     assert ("option", "operationType", "replace") in rec.calls
+
+
+class ReaderRecorder(Recorder):
+    """Stands in for a stream reader and the frame it loads."""
+
+    def load(self):
+        self.calls.append(("load",))
+        return self
+
+    def select(self, *cols):
+        self.calls.append(("select", cols))
+        return self
+
+
+def test_kafka_source_options(spark):
+    from cardflow.sources.topic_stream import kafka_stream
+    rec = ReaderRecorder()
+    # A made-up broker address for the test; nothing connects to it.
+    kafka_stream(spark, "broker:9092", "card-txn", "latest", reader=rec, maxOffsetsPerTrigger="1000")
+    assert ("format", "kafka") in rec.calls
+    assert ("option", "kafka.bootstrap.servers", "broker:9092") in rec.calls
+    assert ("option", "subscribe", "card-txn") in rec.calls
+    assert ("option", "startingOffsets", "latest") in rec.calls
+    assert ("option", "maxOffsetsPerTrigger", "1000") in rec.calls
+    assert rec.calls[-1][0] == "select" and "value" in rec.calls[-1][1]
