@@ -66,9 +66,7 @@ def publish_slices(spark: SparkSession, staging_dir: str, landing_dir: str,
         if not exists(spark, path):
             continue
         target = f"{landing_dir.rstrip('/')}/slice-{k:05d}"
-        (spark.read.schema(TOPIC_SCHEMA).parquet(path)
-         .sortWithinPartitions("topic", "partition", "offset")
-         .write.mode("errorifexists").parquet(target))
+        spark.read.schema(TOPIC_SCHEMA).parquet(path).write.mode("errorifexists").parquet(target)
         files = [n for n in list_children(spark, target) if n.endswith(".parquet")]
         most = max(most, len(files))
     return max(most, 1)
