@@ -56,7 +56,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = materialize(
         ids.join(first, F.col("id") == F.col("s"), "left")
         .select("id", F.least(F.col("id"), F.coalesce("m", "id")).alias("label")))
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    # The first round always runs: star labels are not yet final in general.
+    total = None
     for _ in range(max_rounds):
         # Smallest label among a node and its neighbours.
         via_edges = both.join(labels, both["d"] == labels["id"]).select(
