@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.schema import RECORD_KEY, TOPIC_SCHEMA
 from cardflow.sources.fs import exists, list_children
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "earliest", reader=None, **options: str) -> DataFrame:
+                 starting_offsets: str = "earliest", reader: DataStreamReader | None = None,
+                 **options: str) -> DataFrame:
     """The message topic from Kafka, in the broker's record layout.
 
     Extra options pass through, e.g. ``maxOffsetsPerTrigger`` for back-pressure.
