@@ -1,5 +1,7 @@
 """Streaming jobs over a replay of the sf0.01 topic agree with the batch jobs."""
 
+from pyspark.sql import functions as F
+
 from cardflow.plans import analytics, streams, transactions
 
 
@@ -178,3 +180,44 @@ def test_totals_do_not_depend_on_batching(spark, sf001):
         assert len(q.recentProgress) >= 2
         results.append(as_set(streams.final_totals(spark, f"{run}/log", streams.SPECS["country"])))
     assert results[0] == results[1] == as_set(transactions.count_by_country(spark, sf001))
+
+
+def test_update_mode_changelog_per_batch(spark, tmp_path):
+    import time as _time
+    from cardflow.operators import changelog as changelog_ops
+    from cardflow.schema import TOPIC_SCHEMA
+    from cardflow.sources.topic_stream import replay_stream
+    from cardflow.streaming import jobs
+    from cardflow.streaming.stores import read_store
+
+    def message(offset, registered):
+        # A made-up one-user message for the test.
+        payload = ('{"results":[{"user":{"username":"u","registered":%d}}],"nationality":"IE",'
+                   '"tran_detail":{"tran_card_type":["Visa"],"product_id":"P","tran_amount":10.0}}'
+                   % registered)
+        return ("t", 0, offset, None, payload.encode(), None, 0)
+
+    y2014, y2015 = 1420070399, 1420070400
+    batches = [[y2014, y2014, y2015], [y2014], [y2014, y2015]]
+    landing = str(tmp_path / "landing")
+    offset = 0
+    for k, years in enumerate(batches):
+        rows = []
+        for reg in years:
+            rows.append(message(offset, reg))
+            offset += 1
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{k}")
+        _time.sleep(1.1)
+    q = jobs.start_changelog(jobs.detail(jobs.transactions(replay_stream(spark, landing, 1))),
+                             streams.SPECS["year"], str(tmp_path / "log"), str(tmp_path / "chk"),
+                             jobs.AVAILABLE_NOW)
+    q.awaitTermination()
+    log = read_store(spark, str(tmp_path / "log"), streams._output_schema(streams.SPECS["year"]))
+    got = sorted((r["batch_id"], r["tran_year"], r["tran_year_count"]) for r in log.collect())
+    assert got == [(0, 2014, 2), (0, 2015, 1), (1, 2014, 3), (2, 2014, 4), (2, 2015, 2)]
+    latest = {r[0]: r[1] for r in changelog_ops.latest_batch_per_key(
+        log, ["tran_year"], "tran_year_count").collect()}
+    assert latest == {2014: 4, 2015: 2}
+    summed = {r[0]: r[1] for r in changelog_ops.sum_recent(
+        log, "tran_year", "tran_year_count", 100, [F.col("batch_id").desc()]).collect()}
+    assert summed == {2014: 9, 2015: 3}
