@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.schema import (
-    CORRUPT_COLUMN, MESSAGE_COLUMNS, MESSAGE_WITH_CORRUPT, RECORD_KEY, USER_LEAVES)
+    CORRUPT_COLUMN, MESSAGE, MESSAGE_COLUMNS, MESSAGE_WITH_CORRUPT, RECORD_KEY, USER, USER_LEAVES)
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -32,7 +33,8 @@ def decode_payload(records: DataFrame) -> DataFrame:
         F.is_valid_utf8(payload).alias("is_valid_utf8"))
 
 
-def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_messages(records: DataFrame, keep: list[str] | None = None,
+                   schema: T.StructType | None = None) -> DataFrame:
     """Parse each payload against the fixed message schema.
 
     Adds ``msg`` (the parsed struct without the corrupt-text field) and
@@ -43,8 +45,9 @@ def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFra
     some field parsed), ``no_results`` (parsed, no users) or ``ok``.
     """
     keep = list(RECORD_KEY) if keep is None else keep
-    parsed = F.from_json(F.col("value").cast("string"), MESSAGE_WITH_CORRUPT, PARSE_OPTIONS)
-    fields = [f.name for f in MESSAGE_WITH_CORRUPT.fields if f.name != CORRUPT_COLUMN]
+    schema = MESSAGE_WITH_CORRUPT if schema is None else schema
+    parsed = F.from_json(F.col("value").cast("string"), schema, PARSE_OPTIONS)
+    fields = [f.name for f in schema.fields if f.name != CORRUPT_COLUMN]
     df = records.select(*keep, parsed.alias("_m"), F.col("value").isNull().alias("_null"))
     msg = F.when(F.col("_m").isNotNull(), F.struct(*[F.col(f"_m.{f}").alias(f) for f in fields]))
     is_corrupt = ~F.col("_null") & (F.col("_m").isNull() | F.col(f"_m.{CORRUPT_COLUMN}").isNotNull())
@@ -79,20 +82,51 @@ def explode_users(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
     return parsed.select(
         *keep,
         F.posexplode_outer(F.col("msg.results")).alias("pos", "_elem"),
-        F.col("msg.nationality").alias("nationality"),
-        F.col("msg.seed").alias("seed"),
-        F.col("msg.version").alias("version"),
-        F.col("msg.tran_detail.tran_card_type").alias("tran_card_type"),
-        F.col("msg.tran_detail.product_id").alias("product_id"),
-        F.col("msg.tran_detail.tran_amount").alias("tran_amount"),
+        _field(parsed, "msg.nationality").alias("nationality"),
+        _field(parsed, "msg.seed").alias("seed"),
+        _field(parsed, "msg.version").alias("version"),
+        _field(parsed, "msg.tran_detail.tran_card_type").alias("tran_card_type"),
+        _field(parsed, "msg.tran_detail.product_id").alias("product_id"),
+        _field(parsed, "msg.tran_detail.tran_amount").alias("tran_amount"),
     ).where(F.col("pos").isNotNull()).select(
         *keep, "pos", F.col("_elem.user").alias("user"), *MESSAGE_COLUMNS)
 
 
+def _field(df: DataFrame, path: str) -> F.Column:
+    """A nested field, or a typed null when a narrowed parse schema left it out."""
+    dtype = _find(MESSAGE, path.split(".")[1:])
+    node = df.schema
+    for part in path.split("."):
+        names = {f.name: f.dataType for f in node.fields} if isinstance(node, T.StructType) else {}
+        if part not in names:
+            return F.lit(None).cast(dtype)
+        node = names[part]
+    return F.col(path)
+
+
+def _find(struct: T.DataType, parts: list[str]) -> T.DataType:
+    for part in parts:
+        if isinstance(struct, T.ArrayType):
+            struct = struct.elementType
+        struct = {f.name: f.dataType for f in struct.fields}[part]
+    return struct
+
+
 def flatten_users(exploded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The user's 23 leaves under their leaf names, then the six message columns."""
     keep = list(RECORD_KEY) if keep is None else keep
-    leaves = [F.col(f"user.{path}").alias(name) for name, path in USER_LEAVES]
+    user = exploded.schema["user"].dataType
+    leaves = []
+    for name, path in USER_LEAVES:
+        node, present = user, True
+        for part in path.split("."):
+            fields = {f.name: f.dataType for f in node.fields} if isinstance(node, T.StructType) else {}
+            if part not in fields:
+                present = False
+                break
+            node = fields[part]
+        dtype = _find(USER, path.split("."))
+        leaves.append((F.col(f"user.{path}") if present else F.lit(None).cast(dtype)).alias(name))
     return exploded.select(*keep, "pos", *leaves, *MESSAGE_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.operators import enrich, ingest
-from cardflow.schema import RECORD_KEY, TXN_KEY
+from cardflow.schema import AGGREGATE_COLUMNS, AGGREGATE_MESSAGE, RECORD_KEY, TXN_KEY
 from cardflow.session import use_utc
 from cardflow.sources.tables import read_table, read_topic
 
@@ -59,7 +59,15 @@ def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def detail(spark: SparkSession, tables_dir: str, columns: list[str],
            keep: list[str] | None = None) -> DataFrame:
-    """Selected detail columns, one row per transaction."""
+    """Selected detail columns, one row per transaction.
+
+    When only aggregate inputs are asked for, payloads are parsed with a
+    schema narrowed to them, so the parser skips every other field.
+    """
     keep = list(RECORD_KEY) if keep is None else keep
-    rows = detail_rows(topic(spark, tables_dir), keep)
+    schema = AGGREGATE_MESSAGE if set(columns) <= AGGREGATE_COLUMNS else None
+    flat = ingest.flatten_users(
+        ingest.explode_users(ingest.parse_messages(topic(spark, tables_dir), keep, schema), keep),
+        keep)
+    rows = enrich.project_detail_rows(enrich.enrich_transactions(flat, keep), keep)
     return once(rows.select(*keep, "pos", *columns), [*RECORD_KEY, "pos"])

@@ -182,3 +182,17 @@ TABLE_SCHEMAS = {
 MESSAGE_FIELDS = [f.name for f in MESSAGE.fields]
 TRAN_DETAIL_FIELDS = [f.name for f in TRAN_DETAIL.fields]
 USER_FIELDS = [f.name for f in USER.fields]
+
+# A parse schema narrowed to what the sales aggregates read: the users'
+# registration time, the nationality, the card candidates and the amount.
+# Parsing skips every other field.
+AGGREGATE_MESSAGE = T.StructType([
+    T.StructField("results", T.ArrayType(T.StructType([T.StructField("user", T.StructType([
+        T.StructField("registered", T.IntegerType())]))]))),
+    T.StructField("nationality", T.StringType()),
+    T.StructField("tran_detail", T.StructType([
+        T.StructField("tran_card_type", T.ArrayType(T.StringType())),
+        T.StructField("tran_amount", T.DoubleType())])),
+    T.StructField(CORRUPT_COLUMN, T.StringType()),
+])
+AGGREGATE_COLUMNS = {"tran_year", "tran_amount", "nationality", "tran_card_type"}

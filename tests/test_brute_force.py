@@ -79,3 +79,20 @@ def test_schema_drift_on_built_message(spark):
     assert found[("user", "user.email", "missing")] == 1
     assert ("user", "user.username", "missing") not in found
     assert all(v == 1 for v in found.values())
+
+
+def test_narrowed_parse_equals_full_parse(spark, data_root):
+    import os
+    from cardflow.operators import aggregates, enrich, ingest
+    from cardflow.plans.stages import once
+    for folder in ["sf0.01", "odd"]:
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        full = enrich.project_detail_rows(enrich.enrich_transactions(
+            ingest.flat_transactions(topic(spark, path))))
+        rows = once(full.select(*RECORD_KEY, "pos", "tran_year", "nationality", "tran_amount"))
+        assert {tuple(r) for r in transactions.sales_by_year_country(spark, path).collect()} == \
+            {tuple(r) for r in aggregates.sales_by_year_country(rows).collect()}
+        assert {tuple(r) for r in transactions.count_by_country(spark, path).collect()} == \
+            {tuple(r) for r in aggregates.count_by_country(rows).collect()}
