@@ -3,13 +3,8 @@
 Links are never expanded into all pairs: every name sharing a detail value
 is linked to the smallest name holding that value (a star), which keeps the
 edge list linear in the input.  Groups are the connected components of the
-links, found by label propagation with pointer jumping: each name's label
-starts as the smallest name it touches, then repeatedly takes the smallest
-label among its neighbours and jumps to its label's label.  Labels only
-decrease and stay inside the component, so when nothing changes every
-component carries its smallest name.  Each round is checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor costs
-one round.
+links (see ``label_components``).  Each round is written to the shared
+checkpoint folder, so lineage stays short and a lost executor costs a re-read.
 """
 
 from __future__ import annotations
@@ -17,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.session import checkpoint_root, materialize
+from cardflow.session import write_once
 
 
 def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> DataFrame:
@@ -34,50 +29,57 @@ def detail_links(rows: DataFrame, node: str, details: dict[str, Column]) -> Data
     return edges.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def label_components(edges: DataFrame) -> DataFrame:
+    """(id, label): the smallest id of the component of every id in ``edges`` (s, d: long).
+
+    In each round a node sees the smallest label among its neighbours.  It takes
+    that label and also offers it to the node its old label names, so whole
+    groups merge at once.  Then every node jumps to its label's label.  Rounds
+    grow with the logarithm of a chain's length.  Labels only decrease, so a
+    round that leaves their sum unchanged changed nothing, and the loop ends
+    exactly then.
+    """
+    pairs = edges.where("s <> d").select("s", "d")
+    both = write_once(pairs.unionAll(pairs.select("d", "s")).distinct(), "components")
+    labels = write_once(both.groupBy(F.col("s").alias("id")).agg(F.min("d").alias("label"))
+                        .select("id", F.least("id", "label").alias("label")), "components")
+    total = _sum_of_labels(labels)
+    while True:
+        near = (both.join(labels.withColumnRenamed("id", "d"), "d")
+                .groupBy(F.col("s").alias("id")).agg(F.min("label").alias("near")))
+        lowest = F.least("label", "near")
+        offers = labels.join(near, "id").select(F.explode(F.array(
+            F.struct("id", lowest.alias("label")),
+            F.struct(F.col("label").alias("id"), lowest.alias("label")))).alias("o"))
+        spread = offers.groupBy("o.id").agg(F.min("o.label").alias("label"))
+        jump = spread.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        labels = write_once(spread.join(jump, "label").select("id", F.col("next").alias("label")),
+                            "components")
+        before, total = total, _sum_of_labels(labels)
+        if total == before:
+            return labels
+
+
+def _sum_of_labels(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node of each node's connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Nodes
-    get dense ids in sorted order (a range-partitioned sort, then ids that grow
-    with partition and position), so rounds join on longs and the smallest id
-    is the smallest node.  Labels only decrease, so a round that leaves the
-    sum of labels unchanged changed nothing: the loop stops exactly then.
+    get ids in sorted order (a range-partitioned sort, then ids that grow with
+    partition and position), so the smallest id is the smallest node.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    ids = materialize(nodes.select("node").distinct().orderBy("node")
-                      .withColumn("id", F.monotonically_increasing_id()))
+    ids = write_once(nodes.select("node").distinct().orderBy("node")
+                     .withColumn("id", F.monotonically_increasing_id()), "components")
     src = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
     dst = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
-    pairs = edges.join(src, "src").join(dst, "dst").select("s", "d")
-    both = materialize(pairs.unionByName(pairs.select(F.col("d").alias("s"), F.col("s").alias("d")))
-                       .distinct())
-    first = both.groupBy("s").agg(F.min("d").alias("m"))
-    labels = materialize(
-        ids.join(first, F.col("id") == F.col("s"), "left")
-        .select("id", F.least(F.col("id"), F.coalesce("m", "id")).alias("label")))
-    # The first round always runs: star labels are not yet final in general.
-    total = None
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
-        via_edges = both.join(labels, both["d"] == labels["id"]).select(
-            both["s"].alias("id"), labels["label"].alias("label"))
-        spread = (labels.unionByName(via_edges)
-                  .groupBy("id").agg(F.min("label").alias("label")))
-        # Pointer jumping: take the label of the label.
-        labels = materialize(
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-            .select(F.col("a.id").alias("id"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label")))
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
+    labels = label_components(edges.join(src, "src").join(dst, "dst").select("s", "d"))
     names = ids.select(F.col("id").alias("label"), F.col("node").alias("label_node"))
-    return labels.join(ids, "id").join(names, "label").select(
-        "node", F.col("label_node").alias("label"))
+    return (ids.join(labels, "id", "left")
+            .select("node", F.coalesce("label", "id").alias("label"))
+            .join(names, "label").select("node", F.col("label_node").alias("label")))
 
 
 def identity_groups(labels: DataFrame, node_name: str) -> DataFrame:

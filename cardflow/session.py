@@ -8,7 +8,8 @@ so that they survive the loss of any executor.
 
 from __future__ import annotations
 
-import os
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -95,11 +96,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job (checkpoints and sinks inside it)."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of a job; its writers create it."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder; a session that has already stopped leaves it in place."""
+    with contextlib.suppress(Exception):
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write rows as Parquet to a fresh shared folder and read them from there.
+
+    For an intermediate that several branches of a job use, or whose lineage is
+    costly to repeat.  Every executor can read the folder, so a lost executor
+    costs a re-read.  The folder is deleted when the Python process ends.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    atexit.register(_delete_folder, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
