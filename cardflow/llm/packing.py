@@ -39,59 +39,55 @@ GROUP_PIECES = 2000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of words it has seen.
+class WordTokenizer(dict):
+    """Token ids by white-space separated word, each worked out when first asked for.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its white-space separated words.  Plain words, with
-    or without a mark behind them, go straight to its merge table; everything
-    else goes through the whole tokenizer.
+    text's ids are those of its words.  Plain words, with or without marks
+    behind them, go straight to its merge table; everything else goes through
+    the whole tokenizer.
     """
 
-    MEMORY = 1_000_000  # words remembered before starting over
-    PLAIN = re.compile(r"([A-Za-zÀ-ɏ]+)([.,]?)")
+    MEMORY = 2_000_000  # words remembered before starting over
+    # Without U+0130, whose lower-case form isn't a single letter.
+    PLAIN = re.compile(r"([A-Za-zÀ-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.model._resize_cache(0)
-        self.seen: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         # Byte-level models write each byte as a printable character: printable
         # Latin-1 bytes as themselves, the others counted on from 256.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
-    def _stem(self, stem: str) -> bytes:
-        ids = self.stems.get(stem)
+    def _part(self, part: str) -> bytes:
+        """Ids of a run of letters or of marks."""
+        ids = self.parts.get(part)
         if ids is None:
-            lower = "".join(map(str.lower, stem))
-            if not lower.isascii():
-                lower = lower.encode().decode("latin-1").translate(self.letters)
+            lower = part.lower() if part.isascii() else "".join(map(str.lower, part)).encode(
+                ).decode("latin-1").translate(self.letters)
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(lower)]).tobytes()
-            self.stems[stem] = ids
+            self.parts[part] = ids
         return ids
 
-    def _word(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         plain = self.PLAIN.fullmatch(text)
         if plain and (text.isascii() or unicodedata.is_normalized("NFC", text) and plain[1].isalpha()):
-            return self._stem(plain[1]) + (self._stem(plain[2]) if plain[2] else b"")
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            ids = self._part(plain[1]) + (self._part(plain[2]) if plain[2] else b"")
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        words = utf8(text).split()
-        seen = self.seen
-        try:
-            return b"".join([seen[w] for w in words])
-        except KeyError:
-            if len(seen) > self.MEMORY:
-                seen.clear()
-                self.stems.clear()
-            for word in set(words).difference(seen):
-                seen[word] = self._word(word)
-            return b"".join([seen[w] for w in words])
+        if len(self) > self.MEMORY:
+            self.clear()
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, utf8(text).split()))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -106,7 +102,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text",
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _TOKENIZERS.get(tokenizer) or _TOKENIZERS.setdefault(tokenizer, WordTokenizer(tokenizer))
+        if tokenizer not in _TOKENIZERS:
+            _TOKENIZERS[tokenizer] = WordTokenizer(tokenizer)
+        words = _TOKENIZERS[tokenizer]
         end = array("I", [END_ID]).tobytes()
         for batch in batches:
             rows = []
