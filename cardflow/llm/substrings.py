@@ -36,8 +36,8 @@ from cardflow.sources.tables import read_table
 WIDTH = 400
 SEED = 200
 
-# Different runs sorted together, and bytes of text hashed at once.
-BLOCK_RUNS = 64
+# Different runs sorted together (about 2 MB of text), and bytes of text hashed at once.
+BLOCK_RUNS = 4096
 CHUNK = 1 << 22
 
 Range = tuple[int, int]  # first and last window
