@@ -18,10 +18,10 @@ MONEY = "decimal(28,2)"
 def money_sum(amount: Column) -> Column:
     """Exact decimal sum of the non-null amounts, as a double; null when none.
 
-    A non-finite amount cannot be a decimal; a group holding one falls back to
-    the plain double sum so the infinity is not silently dropped.
+    An amount that no decimal can hold, infinite or beyond 26 digits, turns its
+    group's total into the plain double sum, so no amount is left out.
     """
     finite = ~(F.isnan(amount) | (F.abs(amount) == float("inf")))
-    exact = F.sum(F.when(finite, amount).try_cast(MONEY)).cast("double")
-    has_non_finite = F.max(F.when(amount.isNotNull() & ~finite, F.lit(1))) == 1
-    return F.when(has_non_finite, F.sum(amount)).otherwise(exact)
+    money = F.when(finite, amount).try_cast(MONEY)
+    has_other = F.max(F.when(amount.isNotNull() & money.isNull(), F.lit(1))) == 1
+    return F.when(has_other, F.sum(amount)).otherwise(F.sum(money).cast("double"))

@@ -70,12 +70,10 @@ def drift_findings(records: DataFrame) -> DataFrame:
     detail = F.json_object_keys(F.get_json_object(F.col("p"), "$.tran_detail"))
     users = F.from_json(F.col("p"), _USER_KEYS).getField("results")
     user_keys = F.transform(users, lambda e: F.map_keys(e.getField("user")))
-    present_users = F.filter(users, lambda e: e.getField("user").isNotNull())
     base = base.select(
         *RECORD_KEY, "day", "top_keys",
         detail.alias("detail_keys"),
-        F.array_distinct(F.flatten(F.filter(user_keys, lambda k: k.isNotNull()))).alias("user_keys"),
-        F.transform(present_users, lambda e: F.map_keys(e.getField("user"))).alias("per_user"))
+        F.array_distinct(F.flatten(F.filter(user_keys, lambda k: k.isNotNull()))).alias("user_keys"))
 
     def level(name: str, keys: F.Column, fields: list[str], prefix: str,
               missing: F.Column) -> F.Column:
@@ -96,12 +94,9 @@ def drift_findings(records: DataFrame) -> DataFrame:
     detail_layout = F.array(*[F.lit(f) for f in TRAN_DETAIL_FIELDS])
     user_layout = F.array(*[F.lit(f) for f in USER_FIELDS])
     missing_top = F.array_except(top_layout, F.col("top_keys"))
-    missing_detail = F.when(F.col("detail_keys").isNotNull(),
-                            F.array_except(detail_layout, F.col("detail_keys"))).otherwise(empty)
-    # A layout field is missing for the record when any of its users lacks it.
-    missing_user = F.array_distinct(F.flatten(F.coalesce(
-        F.transform(F.col("per_user"), lambda ks: F.array_except(user_layout, ks)),
-        F.array().cast("array<array<string>>"))))
+    missing_detail = F.array_except(detail_layout, F.coalesce("detail_keys", empty))
+    # Keys of all the record's users together: one that has the field is enough.
+    missing_user = F.array_except(user_layout, F.coalesce("user_keys", empty))
     findings = F.concat(
         level("top", F.col("top_keys"), MESSAGE_FIELDS, "", missing_top),
         level("tran_detail", F.col("detail_keys"), TRAN_DETAIL_FIELDS, "tran_detail.",

@@ -62,8 +62,8 @@ def year_series_sum_recent_from_stream_changelog(spark: SparkSession, tables_dir
 
 def approx_distinct_users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct user names per nationality (2% error)."""
-    flat = once(ingest.flat_transactions(topic(spark, tables_dir)).select(
-        *TXN_KEY, "nationality", "username"))
+    # Copies of a record don't change a distinct count, so they needn't be removed.
+    flat = ingest.flat_transactions(topic(spark, tables_dir))
     return flat.groupBy("nationality").agg(
         F.approx_count_distinct("username", 0.02).alias("distinct_users"))
 

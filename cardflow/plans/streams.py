@@ -21,10 +21,11 @@ from cardflow.schema import (
     ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TOPIC_SCHEMA,
     TXN_KEY)
 from cardflow.session import new_run_dir
-from cardflow.sources.fs import exists, list_children
+from cardflow.sources.fs import list_children
 from cardflow.sources.topic_stream import land_topic, publish_slices, replay_stream, stage_topic
 from cardflow.streaming import jobs
-from cardflow.streaming.dedup import first_deliveries
+from cardflow.streaming.dedup import FIRSTS_SCHEMA, first_deliveries, first_records
+from cardflow.streaming.metrics import read_metrics, recorded_metrics
 from cardflow.streaming.stores import final_count_state, read_store, upserted, write_batch
 
 AVAILABLE_NOW = jobs.AVAILABLE_NOW
@@ -97,13 +98,13 @@ def run_archive(spark: SparkSession, tables_dir: str,
     """Stream the topic into a JSON archive with a commit log; returns the run folder.
 
     The parse outcome counts of every micro-batch are written beside the
-    archive as the ``parse_quality`` table.
+    archive as the batch ends.
     """
     run, stream = replay(spark, tables_dir, "archive")
-    q = jobs.start_archive(jobs.transactions(stream), f"{run}/archive", f"{run}/chk/archive",
-                           columns, AVAILABLE_NOW, "archive_transactions_stream")
-    q.awaitTermination()
-    jobs.parse_quality(spark, q).write.mode("errorifexists").parquet(f"{run}/parse_quality")
+    with recorded_metrics(spark, f"{run}/metrics"):
+        q = jobs.start_archive(jobs.transactions(stream), f"{run}/archive", f"{run}/chk/archive",
+                               columns, AVAILABLE_NOW, "archive_transactions_stream")
+        q.awaitTermination()
     return run
 
 
@@ -117,7 +118,8 @@ def archive_transactions_stream(spark: SparkSession, tables_dir: str,
 def archive_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch parse outcome counts recorded while archiving the topic."""
     run = run_archive(spark, tables_dir)
-    return spark.read.schema(jobs.PARSE_QUALITY_SCHEMA).parquet(f"{run}/parse_quality")
+    kinds = ", ".join(f"{k} bigint" for k in jobs.PARSE_KINDS)
+    return read_metrics(spark, f"{run}/metrics", kinds).drop("query_name")
 
 
 def archive_without_secrets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,28 +221,23 @@ def all_queries_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows it processed and whether it ended without error.
     """
     run, stream = replay(spark, tables_dir, "fan_out")
-    txns = jobs.transactions(stream)
-    details = jobs.detail(txns)
-    queries = [
-        jobs.start_archive(txns, f"{run}/archive", f"{run}/chk/archive", None, AVAILABLE_NOW,
-                           "archive_transactions_stream"),
-        jobs.start_detail_store(txns, f"{run}/detail", f"{run}/chk/detail", AVAILABLE_NOW,
-                                "detail_store_upsert_stream"),
-    ]
-    names = {"year": "year_count_changelog_stream", "country": "country_count_changelog_stream",
-             "card_count": "card_type_count_stream", "card_sales": "card_type_sales_stream"}
-    for key, name in names.items():
-        queries.append(jobs.start_changelog(details, SPECS[key], f"{run}/{key}",
-                                            f"{run}/chk/{key}", AVAILABLE_NOW, name,
-                                            state_partitions=STATE_PARTITIONS))
-    queries.append(jobs.start_console(details, SPECS["year_country"], f"{run}/chk/console",
-                                      f"{run}/year_country", AVAILABLE_NOW,
-                                      "year_country_sales_console_stream",
-                                      state_partitions=STATE_PARTITIONS))
-    ok = jobs.await_all(spark, queries)
-    rows = [(q.name, jobs.rows_processed(q), ok[q.name]) for q in queries]
-    return spark.createDataFrame(
-        rows, "query_name string, rows_processed bigint, succeeded boolean")
+    names = {"archive": "archive_transactions_stream", "detail": "detail_store_upsert_stream",
+             aggregates.YEAR_COUNT.name: "year_count_changelog_stream",
+             aggregates.COUNTRY_COUNT.name: "country_count_changelog_stream",
+             aggregates.CARD_COUNT.name: "card_type_count_stream",
+             aggregates.CARD_SALES.name: "card_type_sales_stream",
+             "console": "year_country_sales_console_stream"}
+    stores = {name: f"{run}/{name}" for name in names if name != "archive"}
+    with recorded_metrics(spark, f"{run}/metrics"):
+        ok = jobs.await_all(spark, jobs.start_all(stream, f"{run}/archive", stores, f"{run}/chk",
+                                                  AVAILABLE_NOW, STATE_PARTITIONS))
+    ended = spark.createDataFrame([(q, names[q], done) for q, done in ok.items()],
+                                  "query string, query_name string, succeeded boolean")
+    rows = (read_metrics(spark, f"{run}/metrics", f"{jobs.ROWS_METRIC} bigint")
+            .groupBy(F.col("query_name").alias("query"))
+            .agg(F.sum(jobs.ROWS_METRIC).alias("rows_processed")))
+    return ended.join(rows, "query", "left").select(
+        "query_name", F.coalesce("rows_processed", F.lit(0)).alias("rows_processed"), "succeeded")
 
 
 def replay_batch_idempotent(spark: SparkSession, tables_dir: str,
@@ -357,10 +354,15 @@ def _refresh_serving(df: DataFrame, batch_id: int, run: str) -> None:
             country.select(F.lit("country").alias("panel"), F.lit(None).cast("int").alias("tran_year"),
                            "nationality", F.col("tran_country_count").alias("value")))
         changes = changes.withColumn("as_of_batch_id", F.lit(batch_id).cast("bigint"))
-        previous = f"{run}/serving/batch_id={batch_id - 1}"
-        if batch_id > 0 and exists(spark, previous):
-            prior = spark.read.schema(SERVING_SCHEMA).parquet(previous)
+        # The newest earlier version; a batch that runs again passes over its own.
+        earlier = [int(n.split("=", 1)[1]) for n in list_children(spark, f"{run}/serving")
+                   if n.startswith("batch_id=")]
+        previous = max((n for n in earlier if n < batch_id), default=None)
+        if previous is not None:
+            prior = spark.read.schema(SERVING_SCHEMA).parquet(f"{run}/serving/batch_id={previous}")
             rows = prior.unionByName(changes)
+        elif batch_id > 0:
+            raise RuntimeError(f"no serving version before batch {batch_id}")
         else:
             rows = changes
         keys = ["panel", "tran_year", "nationality"]
@@ -407,23 +409,31 @@ def serve_after_each_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SERVING_SCHEMA).parquet(f"{run}/serving/batch_id={last}")
 
 
-def dedup_transactions_stream(spark: SparkSession, tables_dir: str,
-                              delay: str = "1 day") -> DataFrame:
+def dedup_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream transactions while dropping producer re-deliveries (same key and payload bytes).
 
-    The first delivery of each (key, payload) is kept, the smallest
-    (partition, offset) within a micro-batch; seen deliveries are kept in
-    checkpointed state until the record-time watermark is ``delay`` past them.
+    One query stores all transactions, another the first record of each
+    delivery as it changes.  The result is the transactions of those records.
     """
     run, stream = replay(spark, tables_dir, "dedup")
-    details = jobs.detail(jobs.transactions(first_deliveries(stream, delay)))
-    out = details.select(*TXN_KEY, "tran_year", "tran_amount")
-    q = (out.writeStream.format("parquet").outputMode("append")
-         .option("path", f"{run}/out").option("checkpointLocation", f"{run}/chk/dedup"))
-    jobs.with_trigger(q, AVAILABLE_NOW).start().awaitTermination()
+    return run_dedup(spark, stream, run)
+
+
+def run_dedup(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
+    """Drain the stream from its checkpoints under ``run`` and return what the stores hold."""
+    rows = jobs.detail(jobs.transactions(stream)).select(*TXN_KEY, "tran_year", "tran_amount")
     schema = T.StructType(IDENTITY_SCHEMA.fields + [T.StructField("tran_year", T.IntegerType()),
                                                     T.StructField("tran_amount", T.DoubleType())])
-    return spark.read.schema(schema).parquet(f"{run}/out")
+    queries = []
+    for name, df, mode in (("rows", rows, "append"), ("firsts", first_deliveries(stream), "update")):
+        writer = (df.writeStream.outputMode(mode).option("checkpointLocation", f"{run}/chk/{name}")
+                  .foreachBatch(lambda batch, n, store=f"{run}/{name}": write_batch(batch, n, store)))
+        queries.append(jobs.with_trigger(writer, AVAILABLE_NOW).start())
+    for query in queries:
+        query.awaitTermination()
+    firsts = first_records(read_store(spark, f"{run}/firsts", T.DataType.fromDDL(FIRSTS_SCHEMA)))
+    return (read_store(spark, f"{run}/rows", schema).drop("batch_id")
+            .join(firsts, ["topic", "partition", "offset"], "left_semi"))
 
 
 def windowed_counts_with_watermark(spark: SparkSession, tables_dir: str,

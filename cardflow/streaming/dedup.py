@@ -1,51 +1,31 @@
-"""Dropping producer re-deliveries from a record stream.
-
-A delivery is identified by its key and payload bytes (grouped by SHA-256
-digest and length).  The first delivery seen is kept; within a micro-batch
-the copy with the smallest (partition, offset) wins, so the choice does not
-depend on task order.  A seen delivery stays in checkpointed state until the
-record-time watermark has moved ``delay`` past the last copy, which bounds
-the state; records older than the watermark are late and are not taken.
+"""Finding the first of a producer's repeated deliveries in a record stream.
+
+Deliveries are equal when key and payload are, which are compared by key,
+SHA-256 digest and length.  A streaming aggregate keeps each delivery's smallest
+(partition, offset) in checkpointed state, without a time limit: a copy that
+arrives days later still counts as a copy, and an earlier offset that arrives
+later takes over.  State grows by about a hundred bytes per distinct delivery;
+RocksDB keeps it on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
-                 "timestamp timestamp, timestampType int")
-STATE_SCHEMA = "partition int, offset bigint"
-_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
-
-
-def first_deliveries(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """The stream of records without re-deliveries; null payloads are dropped."""
-    keyed = (records.where(F.col("value").isNotNull())
-             .withColumn("_sha", F.sha2(F.col("value"), 256))
-             .withColumn("_len", F.octet_length(F.col("value")))
-             .withWatermark("timestamp", delay))
-    delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
-    columns = list(_COLUMNS)
-
-    # Self-contained, so Python workers receive it by value and need no package install.
-    def first_delivery(group_key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + delay_ms + 1)
-        if state.exists:
-            # Seen before: every copy in this batch is a re-delivery.
-            return
-        first = rows.sort_values(["partition", "offset"], kind="mergesort").head(1)
-        state.update((int(first["partition"].iloc[0]), int(first["offset"].iloc[0])))
-        yield first[columns]
-
-    return keyed.groupBy("key", "_sha", "_len").applyInPandasWithState(
-        first_delivery, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+DELIVERY = ["key", "digest", "size"]
+FIRSTS_SCHEMA = ("key binary, digest string, size int, "
+                 "first struct<partition: int, offset: bigint, topic: string>")
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Per delivery its first record so far; null payloads are dropped."""
+    return (records.where(F.col("value").isNotNull())
+            .groupBy("key", F.sha2("value", 256).alias("digest"), F.octet_length("value").alias("size"))
+            .agg(F.min(F.struct("partition", "offset", "topic")).alias("first")))
+
+
+def first_records(changes: DataFrame) -> DataFrame:
+    """(topic, partition, offset) of each delivery's first record, from all stored changes."""
+    firsts = changes.groupBy(*DELIVERY).agg(F.min("first").alias("first"))
+    return firsts.select("first.topic", "first.partition", "first.offset")

@@ -28,6 +28,11 @@ ROWS_METRIC = "rows"
 PARSE_METRIC = "parse_quality"
 PARSE_KINDS = ["null_value", "unparsable", "damaged", "no_results", "ok"]
 
+# Where micro-batches go: a folder of files keyed by batch id, or any function
+# of (batch, batch id) that can be repeated safely (see ``sinks.external``).
+BatchWriter = Callable[[DataFrame, int], None]
+Store = str | BatchWriter
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     """A processing-time interval such as '5 seconds', or 'available_now' to drain and stop."""
@@ -61,16 +66,6 @@ def counted(df: DataFrame) -> DataFrame:
     return df.observe(ROWS_METRIC, F.count(F.lit(1)).alias(ROWS_METRIC))
 
 
-def rows_processed(query: StreamingQuery) -> int:
-    """Total of the ``rows`` metric over the query's recent progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        row = (p.observedMetrics or {}).get(ROWS_METRIC)
-        if row is not None:
-            total += int(row[ROWS_METRIC])
-    return total
-
-
 def start_archive(enriched: DataFrame, path: str, checkpoint: str,
                   columns: list[str] | None = None, trigger: str = DEFAULT_TRIGGER,
                   name: str | None = None) -> StreamingQuery:
@@ -88,25 +83,27 @@ def start_archive(enriched: DataFrame, path: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
-def _batch_writer(store_dir: str, replay: Iterable[int] = ()) -> Callable[[DataFrame, int], None]:
+def _batch_writer(store: Store, replay: Iterable[int] = ()) -> BatchWriter:
+    """The store's writer; batch ids in ``replay`` are delivered twice, as after a failure."""
     replay = set(replay)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, store_dir)
-        if batch_id in replay:
-            # Deliver the batch again, as Spark does after a failure before commit.
-            write_batch(df, batch_id, store_dir)
+        for _ in range(2 if batch_id in replay else 1):
+            if callable(store):
+                store(df, batch_id)
+            else:
+                write_batch(df, batch_id, store)
     return write
 
 
-def start_detail_store(enriched: DataFrame, store_dir: str, checkpoint: str,
+def start_detail_store(enriched: DataFrame, store: Store, checkpoint: str,
                        trigger: str = DEFAULT_TRIGGER, name: str | None = None,
                        replay: Iterable[int] = ()) -> StreamingQuery:
     """Write each micro-batch of detail rows to the keyed detail store."""
     rows = counted(enriched.select(*TXN_KEY, *DETAIL_COLUMNS))
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(store_dir, replay)))
+              .foreachBatch(_batch_writer(store, replay)))
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, trigger).start()
@@ -125,7 +122,7 @@ def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQ
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def start_changelog(detail_rows: DataFrame, spec: aggregates.Aggregate, store_dir: str,
+def start_changelog(detail_rows: DataFrame, spec: aggregates.Aggregate, store: Store,
                     checkpoint: str, trigger: str = DEFAULT_TRIGGER, name: str | None = None,
                     replay: Iterable[int] = (), state_partitions: int | None = None
                     ) -> StreamingQuery:
@@ -138,30 +135,29 @@ def start_changelog(detail_rows: DataFrame, spec: aggregates.Aggregate, store_di
     totals = aggregates.aggregate(counted(detail_rows), spec)
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(store_dir, replay)))
+              .foreachBatch(_batch_writer(store, replay)))
     if name:
         writer = writer.queryName(name)
     return _start(with_trigger(writer, trigger), state_partitions)
 
 
 def start_console(detail_rows: DataFrame, spec: aggregates.Aggregate, checkpoint: str,
-                  store_dir: str | None = None, trigger: str = DEFAULT_TRIGGER,
-                  name: str | None = None, max_rows: int = 1000,
-                  state_partitions: int | None = None) -> StreamingQuery:
-    """Print each batch's changed totals in full (values not cut), optionally also storing them.
+                  store: Store | None = None, trigger: str = DEFAULT_TRIGGER,
+                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Print each batch's changed totals, all rows and whole values, optionally also storing them.
 
-    Printing brings the changed rows to the driver, as the console sink
-    does; the rows are one per changed group, bounded by ``max_rows``.
+    Rows come to the printing process one partition at a time.
     """
     totals = aggregates.aggregate(counted(detail_rows), spec)
 
     def show(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            print(f"Batch: {batch_id}", file=sys.stdout)
-            df.show(n=max_rows, truncate=False)
-            if store_dir:
-                write_batch(df, batch_id, store_dir)
+            print(f"Batch: {batch_id}\n{' | '.join(df.columns)}", file=sys.stdout)
+            for row in df.toLocalIterator():
+                print(" | ".join(map(str, row)), file=sys.stdout)
+            if store:
+                _batch_writer(store)(df, batch_id)
         finally:
             df.unpersist()
 
@@ -189,23 +185,6 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> dict[str, b
     return {q.name or str(q.id): q.exception() is None for q in queries}
 
 
-PARSE_QUALITY_SCHEMA = "batch_id bigint, " + ", ".join(f"{k} bigint" for k in PARSE_KINDS)
-
-
-def parse_quality(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch counts of each parse outcome, from the query's observed metrics.
-
-    One row per batch, read from the progress reports the driver keeps
-    (``spark.sql.streaming.numRecentProgressUpdates`` of them).
-    """
-    rows = []
-    for p in query.recentProgress:
-        m = (p.observedMetrics or {}).get(PARSE_METRIC)
-        if m is not None:
-            rows.append((int(p.batchId), *[int(m[k]) for k in PARSE_KINDS]))
-    return spark.createDataFrame(rows, PARSE_QUALITY_SCHEMA)
-
-
 def start_all_aggregates(detail_rows: DataFrame, store_dirs: dict[str, str], checkpoint: str,
                          trigger: str = DEFAULT_TRIGGER, name: str | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
@@ -231,3 +210,29 @@ def start_all_aggregates(detail_rows: DataFrame, store_dirs: dict[str, str], che
     if name:
         writer = writer.queryName(name)
     return _start(with_trigger(writer, trigger), state_partitions)
+
+
+def start_all(records: DataFrame, archive_dir: str, stores: dict[str, Store], checkpoints: str,
+              trigger: str = DEFAULT_TRIGGER, state_partitions: int | None = None
+              ) -> list[StreamingQuery]:
+    """Start the archive and every named store from one record stream, live or replayed.
+
+    ``stores`` maps "detail", "console" or an aggregate's name to where its
+    batches go.  Each query has its own folder under ``checkpoints`` and is
+    named after its store.
+    """
+    txns = transactions(records)
+    details = detail(txns)
+    specs = {spec.name: spec for spec in aggregates.ALL_AGGREGATES}
+    queries = [start_archive(txns, archive_dir, f"{checkpoints}/archive", None, trigger, "archive")]
+    for name, store in stores.items():
+        chk = f"{checkpoints}/{name}"
+        if name == "detail":
+            queries.append(start_detail_store(txns, store, chk, trigger, name))
+        elif name == "console":
+            queries.append(start_console(details, aggregates.YEAR_COUNTRY_SALES, chk, store, trigger,
+                                         name, state_partitions))
+        else:
+            queries.append(start_changelog(details, specs[name], store, chk, trigger, name,
+                                           state_partitions=state_partitions))
+    return queries
