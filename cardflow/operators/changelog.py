@@ -116,3 +116,13 @@ def cumulative_by_batch(batch_counts: DataFrame, key: str, measure: str) -> Data
     w = Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return batch_counts.select(
         "batch_id", key, F.sum(measure).over(w).cast("bigint").alias(measure))
+
+
+def typed_changelog(docs: DataFrame, name: str, value: str) -> DataFrame:
+    """Every document of one changelog in the layout that all changelogs share."""
+    def field(column: str, kind: str):
+        known = F.col(column) if column in docs.columns else F.lit(None)
+        return known.cast(kind).alias(column)
+
+    return docs.select(F.lit(name).alias("changelog"), "_id", field("tran_year", "int"),
+                       field("nationality", "string"), F.col(value).cast("bigint").alias("value"))

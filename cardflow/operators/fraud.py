@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import money_sum
 from cardflow.schema import TXN_KEY
 
 # Model inputs.  Hour of day, a missing key and the partition were tried and
@@ -59,6 +60,22 @@ def review_conflicts(reviews: DataFrame) -> DataFrame:
     return out.where(F.col("verdicts") >= 2).drop("verdicts")
 
 
+def loss_by_country(labelled: DataFrame) -> DataFrame:
+    """Review and fraud figures per nationality, unreviewed transactions included.
+
+    ``labelled`` has one row per transaction with nationality, tran_amount and
+    is_fraud, which is null without a clear review.
+    """
+    is_fraud = F.col("is_fraud") == 1
+    return (labelled.groupBy("nationality")
+            .agg(F.count(F.lit(1)).alias("transactions"), F.count("is_fraud").alias("reviewed"),
+                 F.count_if(is_fraud).alias("frauds"),
+                 money_sum(F.when(is_fraud, F.col("tran_amount"))).alias("fraud_amount"))
+            .select("nationality", "transactions", "reviewed", "frauds",
+                    F.when(F.col("reviewed") > 0, F.col("frauds") / F.col("reviewed"))
+                    .alias("fraud_rate"), "fraud_amount"))
+
+
 def transaction_features(flat: DataFrame) -> DataFrame:
     """Numeric features of a transaction from its message fields.
 

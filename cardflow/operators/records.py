@@ -1,9 +1,10 @@
 """Record-level checks on the landed topic: parse losses, drift, lateness, skew.
 
-Ordered computations (lateness within a partition, sessions of a user key)
-never put a whole partition or key into one task: rows are split into
+Ordered computations (lateness within a partition, activity of a user key)
+never put all rows of a partition or key into one task: rows are split into
 fixed ranges (of offsets or of time), ordered within each range, and a small
-per-range summary carries the state from range to range.
+per-range summary carries the state from range to range.  Sessions need only
+such summaries.
 """
 
 from __future__ import annotations
@@ -186,43 +187,62 @@ def partition_hourly_throughput(records: DataFrame) -> DataFrame:
         F.max("max_offset").alias("max_offset"))
 
 
-def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-             range_seconds: int = 86400) -> DataFrame:
+def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per key: a gap of ``gap_seconds`` or more starts a new one.
 
-    Time is split into ranges of ``range_seconds``.  Within each (key, range)
-    a window finds the previous timestamp and the latest session start; a
-    small per-(key, range) summary carries the last timestamp and last start
-    across ranges, so a hot key is spread over many tasks.  Equal timestamps
-    fall in one session.
+    Events are first folded into time buckets half a gap wide.  No gap fits
+    inside a bucket, so comparing neighbouring buckets is exact.  A hot key
+    leaves one row per bucket, however many events it has.
     """
-    micros = F.unix_micros(F.col(ts))
-    rows = events.select(F.col(key).alias("k"), F.col(ts).alias("ts"),
-                         F.floor(micros / F.lit(range_seconds * 1_000_000)).alias("rng"))
-    per_range = rows.groupBy("k", "rng").agg(F.max("ts").alias("range_last"))
-    before = Window.partitionBy("k").orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
-    carry_ts = per_range.select("k", "rng", F.max("range_last").over(before).alias("prev_range_last"))
-    w = Window.partitionBy("k", "rng").orderBy("ts")
-    gap = F.lit(gap_seconds * 1_000_000)
-    flagged = (rows.join(carry_ts, ["k", "rng"])
-               .withColumn("prev_ts", F.coalesce(F.lag("ts").over(w), F.col("prev_range_last")))
-               .withColumn("is_start", F.col("prev_ts").isNull()
-                           | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) >= gap)))
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn(
-        "local_start", F.max(F.when(F.col("is_start"), F.col("ts"))).over(running))
-    starts = flagged.groupBy("k", "rng").agg(
-        F.max(F.when(F.col("is_start"), F.col("ts"))).alias("range_start"))
-    carry_start = starts.select("k", "rng", F.max("range_start").over(before).alias("prev_start"))
-    assigned = flagged.join(carry_start, ["k", "rng"]).select(
-        "k", "ts", F.coalesce("local_start", "prev_start").alias("session_start"))
-    return assigned.groupBy("k", "session_start").agg(
-        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("records")).select(
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_seconds * 500_000))
+    buckets = events.groupBy(F.col(key).alias("k"), bucket.alias("bucket")).agg(
+        F.min(ts).alias("first"), F.max(ts).alias("last"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("k").orderBy("bucket")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(w))
+    started = buckets.withColumn(
+        "start", F.when(silence < gap_seconds * 1_000_000, None).otherwise(F.col("first")))
+    # Starts grow with time, so the largest so far is the current session's.
+    in_session = started.withColumn("session_start", F.max("start").over(w))
+    return in_session.groupBy("k", "session_start").agg(
+        F.max("last").alias("_last"), F.sum("n").alias("records")).select(
         F.col("k").alias(key), "session_start",
         (F.col("_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
         "records")
 
 
+def activity_so_far(records: DataFrame, range_seconds: int = 900) -> DataFrame:
+    """Each record's place among its key's records, and the seconds since the one before.
+
+    ``records`` has one row per record with ``key`` and ``timestamp``; other
+    columns stay.  Records go by time, then topic, partition and offset.  Adds
+    ``records_so_far`` (this one included) and ``gap_seconds`` (null for the
+    first).  Both are null for a null key.  A key's time is cut into ranges of
+    ``range_seconds``; counts and last times are carried from range to range.
+    """
+    rng = F.floor(F.unix_micros("timestamp") / F.lit(range_seconds * 1_000_000))
+    # Rows without a key need no order: spread them by offset.
+    spread = F.when(F.col("key").isNull(), F.col("offset")).otherwise(rng)
+    rows = records.withColumn("_rng", spread)
+    within = Window.partitionBy("key", "_rng").orderBy("timestamp", *RECORD_KEY)
+    local = (rows.withColumn("_place", F.row_number().over(within))
+             .withColumn("_before", F.lag("timestamp").over(within)))
+    earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.where(F.col("key").isNotNull())
+               .groupBy(F.col("key").alias("_key"), F.col("_rng").alias("_range"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_last"))
+               .select("_key", "_range", F.sum("_n").over(earlier).alias("_earlier"),
+                       F.max("_last").over(earlier).alias("_carried")))
+    joined = local.join(carried, (F.col("key") == F.col("_key")) & (F.col("_rng") == F.col("_range")),
+                        "left")
+    before = F.coalesce("_before", "_carried")
+    known = F.col("key").isNotNull()
+    return joined.select(
+        *records.columns,
+        F.when(known, F.coalesce("_earlier", F.lit(0)) + F.col("_place")).alias("records_so_far"),
+        F.when(known, (F.unix_micros("timestamp") - F.unix_micros(before)) / F.lit(1_000_000.0))
+        .alias("gap_seconds"))
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """Per (day, level, name, kind): records showing an unknown key or missing a layout field."""
     return drift_counts(drift_findings(records))

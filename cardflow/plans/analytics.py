@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
-from cardflow.plans.stages import detail_rows, enriched_rows, once, table, topic
+from cardflow.plans.stages import detail, detail_rows, enriched_rows, once, table, topic
 from cardflow.plans.transactions import TRANSACTIONS_SQL
-from cardflow.schema import RECORD_KEY, TXN_KEY
+from cardflow.schema import AGGREGATE_MESSAGE, RECORD_KEY, TXN_KEY
 from cardflow.session import checkpoint_root, materialize, new_run_dir
 
 # Hour-batches of the rebuilt changelog count from this instant (UTC).
@@ -128,10 +128,17 @@ def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_groups(labels, "username")
 
 
+def _reviewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's reviewed records, picked out before any payload is parsed."""
+    reviews = table(spark, tables_dir, "txn_reviews").select(*RECORD_KEY)
+    return topic(spark, tables_dir).join(reviews, RECORD_KEY, "left_semi")
+
+
 def fraud_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current fraud label per reviewed, existing transaction."""
     labels = fraud.current_labels(table(spark, tables_dir, "txn_reviews"))
-    txns = once(enriched_rows(topic(spark, tables_dir)).select(*TXN_KEY))
+    parsed = ingest.parse_messages(_reviewed_messages(spark, tables_dir), schema=AGGREGATE_MESSAGE)
+    txns = ingest.explode_users(parsed).select(*TXN_KEY)
     return labels.where(F.col("is_fraud").isNotNull()).join(txns, TXN_KEY, "left_semi")
 
 
@@ -140,10 +147,17 @@ def review_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.review_conflicts(table(spark, tables_dir, "txn_reviews"))
 
 
-def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model features for every transaction of the topic."""
+def fraud_loss_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per nationality: transactions, how many were reviewed and fraudulent, and the money lost."""
+    rows = detail(spark, tables_dir, ["nationality", "tran_amount"])
+    labels = fraud.current_labels(table(spark, tables_dir, "txn_reviews")).select(*TXN_KEY, "is_fraud")
+    return fraud.loss_by_country(rows.join(labels, TXN_KEY, "left"))
+
+
+def transaction_features(messages: DataFrame) -> DataFrame:
+    """Model features for every transaction of the messages."""
     keep = [*RECORD_KEY, "timestamp", "key"]
-    parsed = ingest.parse_messages(topic(spark, tables_dir), keep)
+    parsed = ingest.parse_messages(messages, keep)
     with_users = parsed.withColumn("n_users", F.size("msg.results"))
     flat = ingest.flatten_users(ingest.explode_users(with_users, [*keep, "n_users"]),
                                 [*keep, "n_users"])
@@ -158,9 +172,10 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     """
     model_dir = f"{new_run_dir(spark, 'fraud_model')}/model" if model_dir is None else model_dir
     checkpoint_root(spark)
-    labels = fraud_review_labels(spark, tables_dir).select(*TXN_KEY, "is_fraud")
-    data = materialize(transaction_features(spark, tables_dir).join(labels, TXN_KEY)
-                                .withColumn("label", F.col("is_fraud").cast("double")))
+    labels = (fraud.current_labels(table(spark, tables_dir, "txn_reviews"))
+              .where(F.col("is_fraud").isNotNull()).select(*TXN_KEY, "is_fraud"))
+    data = materialize(transaction_features(_reviewed_messages(spark, tables_dir))
+                       .join(labels, TXN_KEY).withColumn("label", F.col("is_fraud").cast("double")))
     held_out = F.col("offset") % 5 == 0
     model = fraud.train(data.where(~held_out))
     model.write().overwrite().save(model_dir)
@@ -228,3 +243,20 @@ recent AS (SELECT * FROM log ORDER BY batch_id DESC, tran_year DESC NULLS LAST L
 SELECT tran_year, CAST(sum(tran_year_count) AS BIGINT) AS tran_year_count
 FROM recent WHERE tran_year IS NOT NULL GROUP BY tran_year
 """)
+
+FRAUD_LOSS_BY_COUNTRY_SQL = TRANSACTIONS_SQL + """
+, labels AS (
+  SELECT topic, "partition", "offset", coalesce(pos, 0) AS pos, is_fraud FROM txn_reviews
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset", coalesce(pos, 0)
+                             ORDER BY reviewed_at DESC, review_id DESC) = 1
+)
+SELECT t.nationality, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(l.is_fraud) AS BIGINT) AS reviewed,
+       CAST(count(*) FILTER (l.is_fraud = 1) AS BIGINT) AS frauds,
+       count(*) FILTER (l.is_fraud = 1) / nullif(count(l.is_fraud), 0) AS fraud_rate,
+       CAST(sum(CAST(t.tran_amount AS DECIMAL(28, 2))) FILTER (l.is_fraud = 1) AS DOUBLE)
+         AS fraud_amount
+FROM txn t LEFT JOIN labels l ON t.topic = l.topic AND t."partition" = l."partition"
+                             AND t."offset" = l."offset" AND t.pos = l.pos
+GROUP BY t.nationality
+"""

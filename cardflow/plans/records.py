@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import ingest, records
 from cardflow.plans.stages import distinct_records, topic
-from cardflow.schema import RECORD_KEY
+from cardflow.plans.transactions import TRANSACTIONS_SQL
+from cardflow.schema import AGGREGATE_MESSAGE, RECORD_KEY
 from cardflow.session import materialize, new_run_dir
 from cardflow.sources.fs import exists
 
@@ -81,11 +82,22 @@ def partition_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFra
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sessions per user key, split by 30 minutes of silence."""
     recs = distinct_records(topic(spark, tables_dir), ["key", "timestamp"])
-    keyed = materialize(recs.where(F.col("key").isNotNull()).select(
-        F.col("key").cast("string").alias("user_key"), "timestamp"))
+    keyed = recs.where(F.col("key").isNotNull()).select(
+        F.col("key").cast("string").alias("user_key"), "timestamp")
     return records.sessions(keyed, "user_key", "timestamp")
 
 
+def user_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction, how active its user key was up to then: features for the fraud model."""
+    keep = [*RECORD_KEY, "key", "timestamp"]
+    parsed = ingest.parse_messages(topic(spark, tables_dir), keep, AGGREGATE_MESSAGE)
+    recs = materialize(parsed.select(*keep, records.users_in().alias("users")).distinct())
+    # Users of one message share its values, so each record is ordered once.
+    return (records.activity_so_far(recs).where(F.col("users") > 0)
+            .select(*RECORD_KEY, F.explode(F.sequence(F.lit(0), F.col("users") - 1)).alias("pos"),
+                    F.col("key").alias("user_key"), "records_so_far", "gap_seconds"))
+
+
 # Reference SQL (DuckDB) over the landed topic registered as ``txn_messages``.
 
 LATE_RECORD_REPORT_SQL = """
@@ -154,3 +166,16 @@ SELECT user_key, CAST(min(ts) AS TIMESTAMP) AS session_start,
        CAST(count(*) AS BIGINT) AS records
 FROM numbered GROUP BY user_key, sid
 """
+
+USER_ACTIVITY_FEATURES_SQL = TRANSACTIONS_SQL + """
+, keyed AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" AS ts FROM txn_messages),
+placed AS (
+  SELECT topic, "partition", "offset", key,
+         CASE WHEN key IS NOT NULL THEN CAST(row_number() OVER w AS BIGINT) END AS records_so_far,
+         CASE WHEN key IS NOT NULL THEN (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1000000.0 END
+           AS gap_seconds
+  FROM keyed WINDOW w AS (PARTITION BY key ORDER BY ts, topic, "partition", "offset")
+)
+SELECT t.topic, t."partition", t."offset", t.pos, p.key AS user_key, p.records_so_far, p.gap_seconds
+FROM txn t JOIN placed p USING (topic, "partition", "offset")
+"""

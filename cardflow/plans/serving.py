@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import changelog
 from cardflow.plans.stages import table
+from cardflow.schema import COUNTRY_DOC_SCHEMA, YEAR_DOC_SCHEMA
 from cardflow.session import new_run_dir
+from cardflow.sources.document_store import CollectionReader
+from cardflow.sources.tables import table_path
 
 YEAR_DOCS = "year_count_docs"
 COUNTRY_DOCS = "country_count_docs"
@@ -21,6 +24,24 @@ def _country_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, COUNTRY_DOCS)
 
 
+def changelog_store_scan(spark: SparkSession, tables_dir: str, read: CollectionReader | None = None,
+                         year_collection: str = YEAR_DOCS,
+                         country_collection: str = COUNTRY_DOCS) -> DataFrame:
+    """Both running-count changelogs as one typed table, every document included.
+
+    ``read`` reads a collection with the types it is given, for example
+    ``sources.document_store.mongodb_collection_reader(...)``; without one, the
+    collections are landed tables.
+    """
+    if read is None:
+        def read(name, schema):
+            return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    years = read(year_collection, YEAR_DOC_SCHEMA)
+    countries = read(country_collection, COUNTRY_DOC_SCHEMA)
+    return changelog.typed_changelog(years, "year", "tran_year_count").unionByName(
+        changelog.typed_changelog(countries, "country", "tran_country_count"))
+
+
 def year_series_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly sales counts: each year's newest cumulative count."""
     return changelog.latest_per_key(_year_docs(spark, tables_dir), ["tran_year"], "tran_year_count")
@@ -169,3 +190,11 @@ CHANGELOG_COMPACTION_SQL = """
 SELECT nationality, max(_id) AS _id, arg_max(tran_country_count, _id) AS tran_country_count
 FROM country_count_docs GROUP BY nationality
 """
+
+CHANGELOG_STORE_SCAN_SQL = """
+SELECT 'year' AS changelog, _id, CAST(tran_year AS INTEGER) AS tran_year,
+       CAST(NULL AS VARCHAR) AS nationality, CAST(tran_year_count AS BIGINT) AS value
+FROM year_count_docs
+UNION ALL
+SELECT 'country', _id, NULL, nationality, CAST(tran_country_count AS BIGINT) FROM country_count_docs
+"""

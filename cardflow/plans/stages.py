@@ -41,8 +41,12 @@ def once(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
-    """The record key plus a few columns, one row per record."""
-    return ingest.one_row_per(records.select(*RECORD_KEY, *columns), RECORD_KEY)
+    """The record key plus a few columns, one row per record.
+
+    Copies are equal in every column; comparing whole rows spares the sort that
+    keeping the first row per key needs.
+    """
+    return records.select(*RECORD_KEY, *columns).distinct()
 
 
 def detail(spark: SparkSession, tables_dir: str, columns: list[str],
@@ -58,4 +62,4 @@ def detail(spark: SparkSession, tables_dir: str, columns: list[str],
         ingest.explode_users(ingest.parse_messages(topic(spark, tables_dir), keep, schema), keep),
         keep)
     rows = enrich.project_detail_rows(enrich.enrich_transactions(flat, keep), keep)
-    return once(rows.select(*keep, "pos", *columns), [*RECORD_KEY, "pos"])
+    return rows.select(*keep, "pos", *columns).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import scalars
 from cardflow.functions.money import money_sum
-from cardflow.operators import aggregates, enrich, ingest, variants
+from cardflow.operators import aggregates, customers, enrich, ingest, variants
 from cardflow.plans.stages import detail, distinct_records, enriched_rows, once, topic
 from cardflow.schema import DETAIL_COLUMNS, RECORD_KEY, SECRET_COLUMNS, TXN_KEY
 from cardflow.session import new_run_dir
@@ -179,6 +179,20 @@ def card_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.text_variants(detail(spark, tables_dir, ["tran_card_type"]), "tran_card_type")
 
 
+def card_type_sales_by_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per card type with case and outer white space ignored, beside the exact texts'."""
+    rows = detail(spark, tables_dir, ["tran_card_type", "tran_amount"])
+    return variants.sales_by_norm(rows, "tran_card_type", "tran_amount")
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored on how recently, how often and for how much they buy."""
+    flat = ingest.flat_transactions(topic(spark, tables_dir), [*RECORD_KEY, "timestamp"])
+    return customers.value_scores(flat.select(
+        *TXN_KEY, "username", "timestamp",
+        scalars.scale_amount(F.col("tran_amount")).alias("tran_amount")).distinct())
+
+
 # Reference SQL (DuckDB) for the transaction aggregates, over the landed topic
 # registered as view ``txn_messages``.  It re-derives the transaction rows
 # without Spark: it reads each payload as JSON, keeps a field only when its
@@ -299,3 +313,34 @@ SELECT user_id, CAST(count(DISTINCT username) AS BIGINT) AS usernames,
        CAST(count(*) AS BIGINT) AS transactions
 FROM txn WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT username) >= 2
 """
+
+CARD_TYPE_SALES_BY_NORM_SQL = TRANSACTIONS_SQL + r"""
+, typed AS (
+  SELECT upper(regexp_replace(tran_card_type, '^\s+|\s+$', '', 'g')) AS norm, tran_card_type,
+         CAST(tran_amount AS DECIMAL(28, 2)) AS amount
+  FROM txn
+), norms AS (
+  SELECT norm, count(*) AS n, sum(amount) AS total FROM typed GROUP BY norm
+)
+SELECT t.norm, t.tran_card_type, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(t.amount) AS DOUBLE) AS total_sales,
+       CAST(any_value(n.n) AS BIGINT) AS norm_transactions,
+       CAST(any_value(n.total) AS DOUBLE) AS norm_total_sales
+FROM typed t JOIN norms n ON t.norm IS NOT DISTINCT FROM n.norm
+GROUP BY t.norm, t.tran_card_type
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = TRANSACTIONS_SQL + """
+, customers AS (
+  SELECT username, max("timestamp") AS last_seen, count(*) AS sales,
+         sum(CAST(tran_amount AS DECIMAL(28, 2))) AS total
+  FROM txn WHERE username IS NOT NULL GROUP BY username
+)
+SELECT username, CAST(last_seen AS TIMESTAMP) AS last_seen, CAST(sales AS BIGINT) AS sales,
+       CAST(total AS DOUBLE) AS total_sales,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_seen) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total NULLS FIRST) - 1) // count(*) OVER () AS INTEGER)
+         AS monetary
+FROM customers
+"""

@@ -29,7 +29,7 @@ def brute_sessions(rows, gap):
     return out
 
 
-def test_sessions_cross_ranges(spark):
+def test_sessions_cross_buckets(spark):
     # Made-up user keys and activity times for the test.
     rnd = random.Random(7)
     base = datetime(2026, 10, 1)
@@ -41,9 +41,8 @@ def test_sessions_cross_ranges(spark):
         rows.append((f"k{i % 40}", base + timedelta(seconds=rnd.randint(0, 86400 * 3))))
     rows += [("hot", rows[0][1])] * 3
     df = spark.createDataFrame(rows, "user_key string, timestamp timestamp")
-    # Small ranges force sessions across range boundaries.
     got = {(r[0], r[1]): (r[2], r[3])
-           for r in records.sessions(df, "user_key", "timestamp", 1800, range_seconds=3600).collect()}
+           for r in records.sessions(df, "user_key", "timestamp", 1800).collect()}
     assert got == brute_sessions(rows, 1800)
 
 
