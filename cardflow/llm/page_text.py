@@ -114,9 +114,12 @@ def learn_tag_scores(pages: DataFrame, page: str = "html",
     Rare tags are pulled towards 0.  Without marked-up pages there are no
     scores and tags count as neutral.
     """
-    chosen = (pages.where(F.col(page).contains("<article"))
-              .select("page_id", F.col(page).alias("_page"))
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    marked = pages.where(F.col(page).contains("<article")).select(
+        "page_id", F.col(page).alias("_page"))
+    # Only ids are sorted; there are at most max_pages of them, so they may be broadcast.
+    ids = (marked.select("page_id").distinct()
+           .orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    chosen = marked.join(F.broadcast(ids), "page_id", "left_semi")
 
     @F.pandas_udf("array<struct<tag: string, inside: bigint, outside: bigint>>")
     def count(texts: pd.Series) -> pd.Series:
