@@ -9,11 +9,14 @@ broker the same ``start_*`` functions run with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.money import money_sum
 from cardflow.operators import aggregates, changelog, fraud, ingest
 from cardflow.plans.analytics import fraud_model_train
 from cardflow.plans.stages import topic
@@ -22,7 +25,7 @@ from cardflow.schema import (
     TXN_KEY)
 from cardflow.session import new_run_dir
 from cardflow.sources.fs import list_children
-from cardflow.sources.topic_stream import land_topic, publish_slices, replay_stream, stage_topic
+from cardflow.sources.topic_stream import offset_slices, publish_slices, replay_stream
 from cardflow.streaming import jobs
 from cardflow.streaming.dedup import FIRSTS_SCHEMA, first_deliveries, first_records
 from cardflow.streaming.metrics import read_metrics, recorded_metrics
@@ -65,9 +68,13 @@ def _output_schema(spec: aggregates.Aggregate) -> T.StructType:
 
 def replay(spark: SparkSession, tables_dir: str, job: str,
            slices: int = SLICES) -> tuple[str, DataFrame]:
-    """A fresh run folder and a stream over the landed topic, one slice per micro-batch."""
+    """A fresh run folder and a stream over the landed topic, one slice per micro-batch.
+
+    There are at least ``slices`` of them, and more for a large topic.
+    """
     run = new_run_dir(spark, job)
-    files = land_topic(spark, topic(spark, tables_dir), f"{run}/landing", slices)
+    records = topic(spark, tables_dir)
+    files = publish_slices(records, offset_slices(records, slices), f"{run}/landing")
     return run, replay_stream(spark, f"{run}/landing", files)
 
 
@@ -198,14 +205,12 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     spec = SPECS["year"]
     run = new_run_dir(spark, "restart")
-    staging = stage_topic(topic(spark, tables_dir), f"{run}/staging", SLICES)
-    landing = f"{run}/landing"
-    half = SLICES // 2
-    files = publish_slices(spark, staging, landing, list(range(half)))
-    for part in (None, list(range(half, SLICES))):
-        if part is not None:
-            files = max(files, publish_slices(spark, staging, landing, part))
-        stream = replay_stream(spark, landing, files)
+    records = topic(spark, tables_dir)
+    slices = offset_slices(records, SLICES)
+    half = len(slices) // 2
+    for first, part in ((0, slices[:half]), (half, slices[half:])):
+        files = publish_slices(records, part, f"{run}/landing", first)
+        stream = replay_stream(spark, f"{run}/landing", files)
         q = jobs.start_changelog(jobs.detail(jobs.transactions(stream)), spec,
                                  f"{run}/changelog", f"{run}/chk/year", AVAILABLE_NOW,
                                  state_partitions=STATE_PARTITIONS)
@@ -240,6 +245,59 @@ def all_queries_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
         "query_name", F.coalesce("rows_processed", F.lit(0)).alias("rows_processed"), "succeeded")
 
 
+def run_application(spark: SparkSession, records: DataFrame, run: str,
+                    stores: dict[str, jobs.Store] | None = None,
+                    readers: dict[str, Callable[[], DataFrame]] | None = None,
+                    trigger: str = jobs.DEFAULT_TRIGGER) -> DataFrame:
+    """Feed the archive and all stores from one record stream; report what each one holds.
+
+    ``records`` is the live topic (``kafka_stream``) or a replay of it.  The
+    stores are detail, year_changelog, country_changelog and console.  Each is
+    a folder under ``run``, unless ``stores`` names a batch writer for it and
+    ``readers`` a function that reads it back.  Changelogs are read with their
+    ``batch_id``.  Blocks until the queries end; one that fails stops the rest
+    and raises an error.
+
+    Returns one row per sink: its number of keys, and its total amount or, for a
+    changelog, the sum of each key's latest count.
+    """
+    specs = {"year_changelog": SPECS["year"], "country_changelog": SPECS["country"],
+             "console": SPECS["year_country"]}
+    targets = {name: f"{run}/{name}" for name in ("detail", *specs)} | (stores or {})
+    named = {specs[n].name if n.endswith("changelog") else n: s for n, s in targets.items()}
+    ended = jobs.await_all(spark, jobs.start_all(records, f"{run}/archive", named, f"{run}/chk",
+                                                 trigger, STATE_PARTITIONS))
+    if not all(ended.values()):
+        raise RuntimeError(f"failed: {', '.join(q for q, ok in ended.items() if not ok)}")
+
+    def stored(name: str, schema: T.StructType) -> DataFrame:
+        read = (readers or {}).get(name)
+        return read() if read else read_store(spark, targets[name], schema)
+
+    def summary(name: str, rows: DataFrame, total: Column) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias("keys"), total.cast("double").alias("total")).select(
+            F.lit(name).alias("sink"), "keys", "total")
+
+    sales = money_sum(F.col("tran_amount"))
+    detail_rows = stored("detail", DETAIL_ROW_SCHEMA)
+    if "batch_id" in detail_rows.columns:
+        detail_rows = upserted(detail_rows, TXN_KEY)
+    out = summary("archive", read_archive(spark, f"{run}/archive"), sales).unionByName(
+        summary("detail", detail_rows, sales))
+    for name, spec in specs.items():
+        latest = changelog.latest_batch_per_key(
+            stored(name, _output_schema(spec)), list(spec.keys), spec.output)
+        value = F.col(spec.output)
+        out = out.unionByName(summary(name, latest, money_sum(value) if name == "console" else F.sum(value)))
+    return out
+
+
+def live_topic_to_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole application over a replay of the topic and read every store back."""
+    run, stream = replay(spark, tables_dir, "application")
+    return run_application(spark, stream, run, trigger=AVAILABLE_NOW)
+
+
 def replay_batch_idempotent(spark: SparkSession, tables_dir: str,
                             replayed: tuple[int, ...] = (0, 2)) -> DataFrame:
     """Hand some batch ids to the writers twice; show each store holds every batch once."""

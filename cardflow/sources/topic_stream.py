@@ -2,23 +2,28 @@
 
 ``kafka_stream`` reads the live topic.  ``replay_stream`` reads a landed copy
 of the topic as a file stream in offset order, which is how a backfill or a
-test drives the same streaming jobs offline: :func:`land_topic` writes the
+test drives the same streaming jobs offline: :func:`publish_slices` writes the
 records in offset slices, oldest slice first, and the file source takes
 files oldest first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.schema import RECORD_KEY, TOPIC_SCHEMA
-from cardflow.sources.fs import exists, list_children
+from cardflow.sources.fs import list_children
+
+# A micro-batch of a replay holds about this many records at most.
+RECORDS_PER_SLICE = 50_000_000
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "earliest", reader: DataStreamReader | None = None,
+                 starting_offsets: str = "latest", reader: DataStreamReader | None = None,
                  **options: str) -> DataFrame:
     """The message topic from Kafka, in the broker's record layout.
 
@@ -36,49 +41,45 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
-def stage_topic(records: DataFrame, staging_dir: str, slices: int = 4) -> str:
-    """Stage records in ``slices`` offset slices for replay; returns the staging folder.
+def offset_slices(records: DataFrame, at_least: int = 4,
+                  records_per_slice: int = RECORDS_PER_SLICE) -> list[Column]:
+    """Conditions that cut a landed topic into slices, oldest first.
 
-    A record is one (topic, partition, offset): copies in an export are
-    staged once, as a broker would hold them.  Each partition's offset range
-    is cut into ``slices`` equal parts, so every slice holds each partition's
-    next records in offset order.
+    Each partition's offset range is cut into equal parts, so every slice holds
+    each partition's next records.  Their number grows with the topic, so a
+    slice stays within about ``records_per_slice`` rows.
     """
-    recs = records.dropDuplicates(RECORD_KEY)
-    # One row per topic partition: bounded by the partition count of the topic.
-    bounds = recs.groupBy("topic", "partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    sliced = recs.join(F.broadcast(bounds), ["topic", "partition"]).withColumn(
-        "slice", F.floor((F.col("offset") - F.col("lo")) * F.lit(slices)
-                         / (F.col("hi") - F.col("lo") + 1)).cast("int"))
-    sliced.drop("lo", "hi").write.mode("errorifexists").partitionBy("slice").parquet(staging_dir)
-    return staging_dir
-
-
-def publish_slices(spark: SparkSession, staging_dir: str, landing_dir: str,
-                   slices: list[int]) -> int:
-    """Write staged slices into the landing folder in order; returns the most files in a slice.
-
-    Slice k is written after slice k-1, so its files are newer and a file
-    stream takes it later.
+    # One row per topic partition.
+    bounds = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
+    slices = max(at_least, -(-sum(b["n"] for b in bounds) // records_per_slice))
+
+    def part(b: Row, k: int) -> Column:
+        size = b["hi"] - b["lo"] + 1
+        start, end = (b["lo"] - (-i * size // slices) for i in (k, k + 1))
+        return ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
+                & (F.col("offset") >= start) & (F.col("offset") < end))
+
+    return [reduce(Column.__or__, [part(b, k) for b in bounds], F.lit(False)) for k in range(slices)]
+
+
+def publish_slices(records: DataFrame, slices: list[Column], landing_dir: str,
+                   first: int = 0) -> int:
+    """Write slices into the landing folder in order; returns the most files in a slice.
+
+    A slice is written after the one before it, so its files are newer and a
+    file stream takes it later.  Copies of a record in an export are written
+    once, as a broker would hold them.  The offset conditions reach the Parquet
+    scan: of files exported in offset order, a slice reads only its own part.
     """
-    most = 0
-    for k in slices:
-        path = f"{staging_dir.rstrip('/')}/slice={k}"
-        if not exists(spark, path):
-            continue
+    most = 1
+    for k, condition in enumerate(slices, first):
         target = f"{landing_dir.rstrip('/')}/slice-{k:05d}"
-        spark.read.schema(TOPIC_SCHEMA).parquet(path).write.mode("errorifexists").parquet(target)
-        files = [n for n in list_children(spark, target) if n.endswith(".parquet")]
+        (records.where(condition).dropDuplicates(RECORD_KEY)
+         .write.mode("errorifexists").parquet(target))
+        files = [n for n in list_children(records.sparkSession, target) if n.endswith(".parquet")]
         most = max(most, len(files))
-    return max(most, 1)
-
-
-def land_topic(spark: SparkSession, records: DataFrame, landing_dir: str,
-               slices: int = 4) -> int:
-    """Stage and publish all slices; returns the files-per-trigger that reads one slice per batch."""
-    staging = stage_topic(records, f"{landing_dir.rstrip('/')}_staging", slices)
-    return publish_slices(spark, staging, landing_dir, list(range(slices)))
+    return most
 
 
 def replay_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

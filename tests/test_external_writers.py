@@ -81,3 +81,26 @@ def test_kafka_source_options(spark):
     assert ("option", "startingOffsets", "latest") in rec.calls
     assert ("option", "maxOffsetsPerTrigger", "1000") in rec.calls
     assert rec.calls[-1][0] == "select" and "value" in rec.calls[-1][1]
+
+
+def test_changelogs_are_read_through_the_store_reader(spark):
+    from cardflow.plans.serving import changelog_store_scan
+    from cardflow.sources.document_store import mongodb_collection_reader
+
+    class Store(Recorder):
+        """Stands in for a reader; loads one made-up document."""
+
+        def schema(self, schema):
+            self.asked = schema
+            return self
+
+        def load(self):
+            return spark.createDataFrame([("a",) + (None,) * (len(self.asked) - 2) + (5,)], self.asked)
+
+    rec = Store()
+    read = mongodb_collection_reader(spark, "db", {"connection.uri": "made-up"}, rec)
+    rows = changelog_store_scan(spark, "", read, "years", "countries").collect()
+    assert [tuple(r) for r in rows] == [("year", "a", None, None, 5), ("country", "a", None, None, 5)]
+    assert ("format", MONGODB_FORMAT) in rec.calls
+    assert ("option", "connection.uri", "made-up") in rec.calls
+    assert [c[2] for c in rec.calls if c[:2] == ("option", "collection")] == ["years", "countries"]

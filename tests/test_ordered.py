@@ -46,6 +46,27 @@ def test_sessions_cross_buckets(spark):
     assert got == brute_sessions(rows, 1800)
 
 
+def test_activity_crosses_ranges(spark):
+    # Made-up user keys and activity times for the test; every tenth record has no key.
+    rnd = random.Random(5)
+    base = datetime(2026, 10, 1)
+    rows = [("t", i % 3, i, None if i % 10 == 0 else b"hot" if i % 3 else b"k%d" % (i % 7),
+             base + timedelta(seconds=rnd.randint(0, 4000))) for i in range(600)]
+    df = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, key binary, timestamp timestamp")
+    expected, seen = {}, {}
+    for _, _, offset, key, ts in sorted(rows, key=lambda r: (r[4], *r[:3])):
+        if key is None:
+            expected[offset] = (None, None)
+            continue
+        n, before = seen.get(key, (0, None))
+        seen[key] = (n + 1, ts)
+        expected[offset] = (n + 1, None if before is None else (ts - before).total_seconds())
+    got = {r["offset"]: (r["records_so_far"], r["gap_seconds"])
+           for r in records.activity_so_far(df, range_seconds=60).collect()}
+    assert got == expected
+
+
 def test_late_records_cross_ranges(spark):
     rnd = random.Random(3)
     base = datetime(2026, 10, 1)

@@ -122,14 +122,14 @@ def test_one_failing_query_stops_the_others(spark, sf001):
 def test_restart_continues_batch_ids(spark, sf001):
     from cardflow.session import new_run_dir
     from cardflow.plans.stages import topic
-    from cardflow.sources.topic_stream import publish_slices, replay_stream, stage_topic
+    from cardflow.sources.topic_stream import offset_slices, publish_slices, replay_stream
     from cardflow.streaming import jobs
     from cardflow.streaming.stores import read_store
     run = new_run_dir(spark, "restart_ids")
-    staging = stage_topic(topic(spark, sf001), f"{run}/staging", 4)
-    files = 1
-    for part in ([0, 1], [2, 3]):
-        files = max(files, publish_slices(spark, staging, f"{run}/landing", part))
+    records = topic(spark, sf001)
+    slices = offset_slices(records, 4)
+    for first in (0, 2):
+        files = publish_slices(records, slices[first:first + 2], f"{run}/landing", first)
         q = jobs.start_changelog(jobs.detail(jobs.transactions(replay_stream(spark, f"{run}/landing", files))),
                                  streams.SPECS["year"], f"{run}/log", f"{run}/chk", jobs.AVAILABLE_NOW)
         q.awaitTermination()
@@ -143,6 +143,37 @@ def test_restart_continues_batch_ids(spark, sf001):
         assert key_a != key_b or count_b >= count_a
 
 
+def test_slices_grow_with_the_topic_and_hold_each_record_once(spark, sf001):
+    from cardflow.plans.stages import topic
+    from cardflow.schema import RECORD_KEY
+    from cardflow.session import new_run_dir
+    from cardflow.sources.topic_stream import offset_slices, publish_slices
+    records = topic(spark, sf001)
+    slices = offset_slices(records, 2, records_per_slice=300)
+    assert len(slices) == -(-records.count() // 300) > 2
+    landing = new_run_dir(spark, "slices")
+    publish_slices(records, slices, landing)
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(landing).select(*RECORD_KEY)
+    expected = records.select(*RECORD_KEY).distinct()
+    assert landed.count() == expected.count()
+    assert expected.exceptAll(landed).isEmpty()
+
+
+def test_application_stores_agree(spark, sf001):
+    got = {r["sink"]: (r["keys"], r["total"])
+           for r in streams.live_topic_to_stores(spark, sf001).collect()}
+    rows = transactions.project_detail_rows(spark, sf001).toPandas()
+    sales = round(float(rows["tran_amount"].sum()), 2)
+    pairs = rows[["tran_year", "nationality"]].drop_duplicates()
+    for sink in ("archive", "detail"):
+        assert got[sink] == (len(rows), sales)
+    assert got["year_changelog"] == (rows["tran_year"].nunique(dropna=False),
+                                     rows["tran_amount"].notna().sum())
+    assert got["country_changelog"] == (rows["nationality"].nunique(dropna=False),
+                                        rows["nationality"].notna().sum())
+    assert got["console"] == (len(pairs), sales)
+
+
 def test_stream_equals_batch_on_odd_tables(spark, data_root):
     import os
     odd = os.path.join(data_root, "odd")
