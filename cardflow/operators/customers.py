@@ -1,14 +1,16 @@
-"""Customer scores by recency, frequency and money."""
+"""Customer scores by recency, frequency and money, and the history of customer profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_parts, money_total
+from cardflow.schema import TXN_KEY
 from cardflow.session import write_once
 
 SCORES = 5
+PROFILE = ["email", "phone", "cell", "street", "city", "state", "zip"]
 
 
 def customer_totals(rows: DataFrame) -> DataFrame:
@@ -73,3 +75,53 @@ def value_scores(rows: DataFrame) -> DataFrame:
         score(customers, ["sales"], "username").alias("frequency"),
         # Where a double can't tell two totals apart, the decimal can.
         score(customers, ["total_sales", "exact"], "username").alias("monetary"))
+
+
+def profile_history(rows: DataFrame, range_seconds: int = 900) -> DataFrame:
+    """One row per customer and version of their profile, with its time span and transactions.
+
+    ``rows`` has one row per transaction with username, timestamp and the
+    profile columns.  A version begins where the profile differs from the row
+    before.  A customer's time is cut into ranges of ``range_seconds``; what
+    came before or follows a range is carried over from small summaries.
+    """
+    order = ["timestamp", *TXN_KEY]
+    span = F.floor(F.unix_micros("timestamp") / F.lit(range_seconds * 1_000_000))
+    rows = write_once(
+        rows.where(F.col("username").isNotNull())
+        .select("username", span.alias("span"), *order, F.struct(*PROFILE).alias("profile")),
+        "profile_rows")
+    inside = Window.partitionBy("username", "span").orderBy(*order)
+    spans = Window.partitionBy("username").orderBy("span")
+    earlier = spans.rowsBetween(Window.unboundedPreceding, -1)
+
+    summary = rows.groupBy("username", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("profile", F.struct(*order)).alias("last"))
+    carried = summary.select(
+        "username", "span", F.lag("last").over(spans).alias("carried"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
+        F.sum("n").over(Window.partitionBy("username")).alias("rows_in_all"))
+    before = F.coalesce("before", "carried")
+    starts = write_once(
+        rows.withColumn("before", F.lag("profile").over(inside))
+        .withColumn("place", F.row_number().over(inside))
+        .join(carried, ["username", "span"])
+        .where(before.isNull() | ~before.eqNullSafe(F.col("profile")))
+        .select("username", "span", *order, "profile", "rows_in_all",
+                F.struct((F.col("rows_before") + F.col("place")).alias("place"),
+                         F.col("timestamp").alias("time")).alias("start")), "profile_versions")
+
+    versions = starts.groupBy("username", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start").alias("first"))
+    around = versions.select(
+        "username", "span", F.lead("first").over(spans).alias("first_later"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("versions_before"))
+    following = F.coalesce("next", "first_later")
+    return (starts.withColumn("next", F.lead("start").over(inside))
+            .withColumn("number", F.row_number().over(inside))
+            .join(around, ["username", "span"])
+            .select("username", (F.col("versions_before") + F.col("number")).cast("int").alias("version"),
+                    "profile.*", F.col("timestamp").alias("valid_from"),
+                    following["time"].alias("valid_to"),
+                    (F.coalesce(following["place"], F.col("rows_in_all") + 1) - F.col("start.place"))
+                    .alias("transactions")))

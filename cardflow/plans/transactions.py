@@ -193,6 +193,13 @@ def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         scalars.scale_amount(F.col("tran_amount")).alias("tran_amount")).distinct())
 
 
+def customer_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer's contact details and address, with its time span."""
+    flat = ingest.flat_transactions(topic(spark, tables_dir), [*RECORD_KEY, "timestamp"])
+    return customers.profile_history(
+        flat.select(*TXN_KEY, "timestamp", "username", *customers.PROFILE).distinct())
+
+
 # Reference SQL (DuckDB) for the transaction aggregates, over the landed topic
 # registered as view ``txn_messages``.  It re-derives the transaction rows
 # without Spark: it reads each payload as JSON, keeps a field only when its
