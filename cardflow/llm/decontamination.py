@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm.text import SEPARATOR_PATTERN, UPPER, unused_name
+from cardflow.llm.text import SEPARATOR_PATTERN, UPPER, row_key, unused_name
 from cardflow.session import write_once
 from cardflow.sources.tables import read_table
 
@@ -71,23 +71,23 @@ def window_shingles(windows: DataFrame) -> DataFrame:
 def shingle_places(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """One row per place of a wanted shingle, and one for the start of each document.
 
-    Columns: doc_id, n_words, at, shingle (null where it's only the start), and
-    ahead, the next WINDOW_WORDS words.
+    Columns: doc (see ``row_key``), n_words, at, shingle (null where it's only
+    the start), and ahead, the next WINDOW_WORDS words.
     """
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    words = docs.select(row_key().alias("doc"), words_of(F.col("text")).alias("words"))
     # The outer form keeps empty documents, and keeps Spark from splitting texts twice.
-    spread = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+    spread = words.select("doc", "words", F.posexplode_outer("words").alias("at", "word"))
     keyed = spread.withColumn("key", shingle(F.col("words"), F.col("at"), size))
     found = keyed.join(F.broadcast(wanted.select("shingle").distinct()),
                        F.col("key") == F.col("shingle"), "left")
     return found.where("shingle is not null or at is null or at = 0").select(
-        "doc_id", F.size("words").alias("n_words"), F.coalesce("at", F.lit(0)).alias("at"),
+        "doc", F.size("words").alias("n_words"), F.coalesce("at", F.lit(0)).alias("at"),
         "shingle", F.when(F.col("shingle").isNotNull(), F.slice(
             "words", F.col("at") + 1, WINDOW_WORDS)).alias("ahead"))
 
 
 def find_windows(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, n_words) of every document, and every (doc_id, start, window) occurrence."""
+    """(doc, n_words) of every document, and every (doc, start, window) occurrence."""
     shingles = write_once(window_shingles(windows), "decontamination")
     wanted = {r["size"]: r["n"] for r in shingles.groupBy("size").agg(
         F.countDistinct("shingle").alias("n")).collect()} or {SHINGLE_WORDS: 1}
@@ -100,7 +100,7 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFr
             part = part.withColumn("size", F.lit(size)).withColumn("first", F.lit(places is None))
             places = part if places is None else places.unionAll(part)
     places = write_once(places, "decontamination")
-    lengths = places.where("first and at = 0").select("doc_id", "n_words")
+    lengths = places.where("first and at = 0").select("doc", "n_words")
     found = places.where("shingle is not null")
 
     counts = found.groupBy("size", "shingle").agg(F.count("*").alias("count"))
@@ -110,30 +110,39 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFr
     candidates = (found.join(prefixes, ["size", "shingle"])
                   .withColumn("start", F.col("at") - F.col("offset"))
                   .where("start >= 0 and start + size(window) <= n_words")
-                  .select("doc_id", "size", "start", "window"))
+                  .select("doc", "size", "start", "window"))
     # A window's first shingle was found as well, so its place has the words to compare.
-    begins = found.select("doc_id", "size", F.col("at").alias("start"), "ahead")
-    hits = (candidates.join(begins, ["doc_id", "size", "start"])
-            .where("slice(ahead, 1, size(window)) = window").select("doc_id", "start", "window"))
+    # Repeated rows have equal places, of which one is enough.
+    begins = (found.groupBy("doc", "size", F.col("at").alias("start"))
+              .agg(F.first("ahead").alias("ahead")))
+    hits = (candidates.join(begins, ["doc", "size", "start"])
+            .where("slice(ahead, 1, size(window)) = window").select("doc", "start", "window"))
     return lengths, hits
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document: n_words, words inside any window (n_hit), and the items' ids.
+    """Per row of ``docs``: doc_id, n_words, words inside any window (n_hit), and the items' ids.
 
-    ``docs`` has doc_id (identifying a row) and text, ``items`` has item_id and
-    text.  Texts without words, null included, neither hit nor are hit.
+    ``docs`` has doc_id and text, ``items`` has item_id and text.  Texts without
+    words, null included, neither hit nor are hit.  Rows without an id, repeated
+    rows, and different texts under one id are each judged by their own text.
+    An item without an id hits, but isn't listed.
     """
+    return contaminated_rows(docs, items).select("doc.doc_id", "n_words", "n_hit", "items")
+
+
+def contaminated_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The same with column doc (see ``row_key``) in place of doc_id."""
     windows = write_once(item_windows(items), "decontamination")
     lengths, hits = find_windows(docs, windows)
     hits = write_once(hits, "decontamination")
-    covered = (hits.select("doc_id", F.explode(F.expr("sequence(start, start + size(window) - 1)"))
-                           .alias("at")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit")))
-    found = (hits.select("doc_id", "window").distinct().join(windows, "window")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string")))
+    covered = (hits.select("doc", F.explode(F.expr("sequence(start, start + size(window) - 1)"))
+                           .alias("at")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit")))
+    found = (hits.select("doc", "window").distinct().join(windows, "window")
+             .groupBy("doc").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string")))
                                     .alias("items")))
-    return (lengths.join(covered, "doc_id", "left").join(found, "doc_id", "left")
-            .select("doc_id", F.col("n_words").cast("bigint").alias("n_words"),
+    return (lengths.join(covered, "doc", "left").join(found, "doc", "left")
+            .select("doc", F.col("n_words").cast("bigint").alias("n_words"),
                     F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
@@ -150,6 +159,6 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, all columns kept."""
-    name = unused_name(docs, "hit_id")
-    hit = find_contamination(docs, items).where("n_hit > 0").select(F.col("doc_id").alias(name))
-    return docs.join(hit, docs["doc_id"] == hit[name], "left_anti")
+    name = unused_name(docs, "hit_row")
+    hit = contaminated_rows(docs, items).where("n_hit > 0").select(F.col("doc").alias(name))
+    return docs.withColumn(name, row_key()).join(hit, name, "left_anti").drop(name)

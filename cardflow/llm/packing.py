@@ -7,8 +7,8 @@ same three dimensions.  A sequence takes the piece with the largest dot product
 of demand and remaining room among those that fit in every dimension, until
 none fits.
 
-Pieces are packed in groups of some thousand, dealt by hash, so no group
-depends on a source or grows with the corpus.  Only piece sizes and checksums
+Pieces are numbered and dealt by number into groups of some thousand, so no
+group depends on ids or sources, or grows with the corpus.  Only piece sizes and checksums
 are shuffled; ids stay where they are made.
 """
 
@@ -150,8 +150,8 @@ def pack_pieces(pieces: DataFrame, limits: tuple[int, int, int] = (MAX_TOKENS, M
                 ) -> DataFrame:
     """Input rows plus sequence_id and offset.
 
-    ``pieces`` has doc_id, start, length and loss_tokens; it's read twice, so it
-    should be stored.  ``limits`` holds the tokens, pieces and loss-bearing
+    ``pieces`` has piece (a number of its own for each row), length and
+    loss_tokens; it's read twice, so it must be stored.  ``limits`` holds the tokens, pieces and loss-bearing
     tokens of a sequence; a piece beyond them is an error.
     """
     groups = -(-pieces.count() // GROUP_PIECES) or 1
@@ -159,7 +159,7 @@ def pack_pieces(pieces: DataFrame, limits: tuple[int, int, int] = (MAX_TOKENS, M
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         # Rows arrive in any order; sorted, a repeated task packs them alike.
-        rows = rows.sort_values(["length", "doc_id", "start"], ignore_index=True)
+        rows = rows.sort_values(["length", "piece"], ignore_index=True)
         demands = np.column_stack([rows["length"], np.ones(len(rows)), rows["loss_tokens"]])
         if (demands > limits).any():
             raise ValueError("a piece exceeds the limits of a sequence")
@@ -167,7 +167,7 @@ def pack_pieces(pieces: DataFrame, limits: tuple[int, int, int] = (MAX_TOKENS, M
         rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
         return rows.drop(columns="_group")[schema.names]
 
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    group = F.pmod(F.xxhash64("piece"), F.lit(groups))
     return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack, schema)
 
 
@@ -175,10 +175,12 @@ def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Every document's pieces with their places; all columns are whole numbers.
 
     In plain text every token but a piece's first is predicted from the tokens
-    before it, and so bears loss.
+    before it, and so bears loss.  Repeated rows and rows without an id are
+    packed like any other.
     """
     pieces = write_once(cut_documents(docs, tokenizer)
-                        .withColumn("loss_tokens", F.col("length") - 1), "packing")
+                        .withColumn("loss_tokens", F.col("length") - 1)
+                        .withColumn("piece", F.monotonically_increasing_id()), "packing")
     return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                                       "sequence_id", "offset", "loss_tokens")
 

@@ -183,8 +183,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
         return texts.map(lambda x: document_stats(x)[1])
 
     # The sample has at most max_rows ids, so it may be broadcast at any scale.
+    # Rows that repeat an id are folded, so what is collected has the same bound.
     rows = (docs.select("doc_id", F.col(text).alias("_text")).join(F.broadcast(chosen), "doc_id")
-            .select("quality", features("_text").alias("features")).toPandas())
+            .select("doc_id", "quality", features("_text").alias("features"))
+            .groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
+            .select("quality", "features").toPandas())
     if rows["quality"].nunique() < 2:
         return None
     # Collected rows come in no fixed order; sorted, the same sample gives the same trees.

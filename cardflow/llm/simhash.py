@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm.text import unused_name, utf8
+from cardflow.llm.text import row_key, unused_name, utf8
 from cardflow.operators.identity import label_components
 from cardflow.session import write_once
 from cardflow.sources.tables import read_table
@@ -107,18 +107,29 @@ def near_links(prints: DataFrame) -> DataFrame:
     return lists.select(F.explode(link("free", "members")).alias("l")).select("l.s", "l.d").distinct()
 
 
+def linked_groups(prints: DataFrame) -> DataFrame:
+    """(fp, first): the smallest key of all rows that a fingerprint reaches over links.
+
+    ``prints`` has fp and key, a struct that starts with whether doc_id is null.
+    """
+    distinct = write_once(prints.groupBy("fp").agg(F.min("key").alias("key")), "simhash")
+    labels = label_components(near_links(distinct.select("fp", F.col("fp").alias("id"))))
+    # Most fingerprints have no link and need no further step.
+    linked = distinct.join(labels, F.col("fp") == F.col("id"), "left").select("fp", "key", "label")
+    first = (linked.where("label is not null").groupBy("label").agg(F.min("key").alias("first")))
+    return linked.join(first, "label", "left").select("fp", F.coalesce("first", "key").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, fp, component_id): fingerprint and the smallest doc_id reachable over links.
 
-    Texts without words have fingerprint 0 and link like any other.
+    Texts without words have fingerprint 0 and link like any other.  Null ids
+    come last, so component_id is null only where no row of the group has an id.
     """
     prints = write_once(fingerprint_documents(
         docs.select("doc_id", F.col(text).alias("text"))).select("doc_id", "fp"), "simhash")
-    distinct = write_once(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "simhash")
-    labels = label_components(near_links(distinct))
-    groups = distinct.join(labels, "id", "left").select(
-        "fp", F.coalesce("label", "id").alias("component_id"))
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = linked_groups(prints.select("fp", F.struct(F.isnull("doc_id"), "doc_id").alias("key")))
+    return prints.join(groups, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +140,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, all columns kept."""
-    name = unused_name(docs, "kept_id")
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select(
-        F.col("doc_id").alias(name)).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[name], "left_semi")
+    """One row of each near-duplicate group, all columns kept.
+
+    It's the row with the smallest doc_id; rows without an id come last, and
+    texts under one id are ordered by their hash.  Repeated rows count as one.
+    """
+    prints = write_once(fingerprint_documents(docs.select("doc_id", "text")).select(
+        "fp", F.struct(F.isnull("doc_id"), row_key().alias("row")).alias("key")), "simhash")
+    name = unused_name(docs, "kept_row")
+    kept = linked_groups(prints).select(F.col("first.row").alias(name)).distinct()
+    # Repeats are folded before the shuffle that the join needs anyway.
+    return docs.withColumn(name, row_key()).dropDuplicates([name]).join(kept, name, "left_semi").drop(name)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm.suffix_array import suffix_array
-from cardflow.llm.text import utf8
+from cardflow.llm.text import row_key, utf8
 from cardflow.session import write_once
 from cardflow.sources.tables import read_table
 
@@ -84,21 +84,22 @@ def window_anchors(data: bytes, width: int = WIDTH) -> Iterator[tuple[int, int,
 
 
 def document_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(doc_id, name, bytes_hash, first, last) of every run of every document."""
+    """(doc, name, bytes_hash, first, last) of every run; doc is the document's ``row_key``."""
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
                 data = utf8(text)
-                rows += [(doc_id, name, digest(data[a:b + width]) - 2 ** 63, a, b)
+                rows += [(doc_id, text_hash, name, digest(data[a:b + width]) - 2 ** 63, a, b)
                          for name, a, b in window_anchors(data, width)]
-            yield pd.DataFrame(rows, columns=["doc_id", "name", "bytes_hash", "first", "last"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "name", "bytes_hash", "first", "last"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        runs, f"doc_id {kind}, name long, bytes_hash long, first int, last int")
+    return docs.select(row_key().alias("doc"), "text").select("doc.*", "text").mapInPandas(
+        runs, f"doc_id {kind}, text_hash long, name long, bytes_hash long, first int, last int").select(
+        F.struct("doc_id", "text_hash").alias("doc"), "name", "bytes_hash", "first", "last")
 
 
 def as_ranges(positions: list[int]) -> list[Range]:
@@ -168,33 +169,33 @@ def shared_between_blocks(runs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(doc_id, ranges): the first and last repeated windows, for documents that have any.
+    """(doc, ranges): the first and last repeated windows, for documents that have any.
 
-    ``docs`` has doc_id (identifying a row) and text.  Texts shorter than
+    ``docs`` has doc_id and text; doc is their ``row_key``.  Texts shorter than
     ``width`` bytes, null included, have no windows.
     """
     runs = write_once(document_runs(docs, width), "substrings")
     names = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
     shared = write_once(runs.join(names, "name", "left_semi"), "substrings")
     folded = write_once(shared.groupBy("name", "bytes_hash").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("at")),
+        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "last")).alias("at")),
         "substrings")
     mixed = folded.groupBy("name").agg(F.count("*").alias("different")).where("different > 1")
     wanted = (folded.join(mixed, "name")
               .select("name", "bytes_hash", "at.*", F.expr(f"(different - 1) div {BLOCK_RUNS} + 1").alias("blocks"))
-              .groupBy("doc_id").agg(F.collect_list(F.struct(
+              .groupBy("doc").agg(F.collect_list(F.struct(
                   "name", "bytes_hash", "blocks", "first", "last")).alias("runs")))
     data = F.col("text").cast("binary").substr(F.col("run.first") + 1,
                                                F.col("run.last") - F.col("run.first") + width)
     different = write_once(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
+        docs.select(row_key().alias("doc"), "text").join(wanted, "doc")
         .select("text", F.explode("runs").alias("run"))
         .select("run.name", "run.bytes_hash", "run.blocks", data.alias("data")), "substrings")
     copied = folded.where("copies > 1").select(
         "name", "bytes_hash", F.lit(0).alias("from"), (F.col("at.last") - F.col("at.first")).alias("to"))
     found = copied.unionAll(shared_in_blocks(different, width)).unionAll(
         shared_between_blocks(different, width))
-    return (shared.join(found, ["name", "bytes_hash"]).groupBy("doc_id").agg(F.collect_list(
+    return (shared.join(found, ["name", "bytes_hash"]).groupBy("doc").agg(F.collect_list(
         F.struct((F.col("first") + F.col("from")).alias("from"),
                  (F.col("first") + F.col("to")).alias("to"))).alias("ranges")))
 
@@ -214,6 +215,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """(doc_id, text, spans, kept): removed byte ranges and the remaining bytes of every document.
 
     A cut may fall inside a character, so what is kept is bytes, not text.
+    Repeated rows repeat each other's strings; a null doc_id is a value like any other.
     """
 
     @F.pandas_udf("struct<spans: array<struct<start: int, end: int>>, kept: binary>")
@@ -227,8 +229,8 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             rows.append(([{"start": a, "end": b} for a, b in spans], kept))
         return pd.DataFrame(rows, columns=["spans", "kept"])
 
-    return (docs.select("doc_id", "text").join(repeated_strings(docs, width), "doc_id", "left")
-            .select("doc_id", "text", cut("text", "ranges").alias("cut"))
+    return (docs.select(row_key().alias("doc"), "text").join(repeated_strings(docs, width), "doc", "left")
+            .select("doc.doc_id", "text", cut("text", "ranges").alias("cut"))
             .select("doc_id", "text", "cut.*"))
 
 

@@ -7,7 +7,8 @@ the operators' definitions exactly and run at C speed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # ASCII characters that are neither digits nor letters become spaces; every
 # non-ASCII character stays part of its word.
@@ -34,6 +35,15 @@ def plain_words(text: str | None) -> list[bytes]:
     return utf8(text).lower().translate(_SEPARATORS).split()
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A join key that tells rows apart by id and text.
+
+    Rows without an id, and different texts under one id, get keys of their own.
+    Being a struct, the key is never null and joins like any value.
+    """
+    return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A column name based on ``name`` that the DataFrame doesn't have yet."""
     taken = {c.lower() for c in df.columns}
