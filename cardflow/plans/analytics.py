@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators import fraud, identity, ingest, quantiles, windows
+from cardflow.operators import baskets, fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
 from cardflow.plans.stages import detail, detail_rows, enriched_rows, once, table, topic
 from cardflow.plans.transactions import TRANSACTIONS_SQL
 from cardflow.schema import AGGREGATE_MESSAGE, RECORD_KEY, TXN_KEY
-from cardflow.session import checkpoint_root, materialize, new_run_dir
+from cardflow.session import checkpoint_root, materialize, new_run_dir, write_once
 
 # Hour-batches of the rebuilt changelog count from this instant (UTC).
 DEFAULT_BATCH_ANCHOR = "2026-10-01 00:00:00"
@@ -96,6 +96,14 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str,
             .select("product_id_raw", "est_count"))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products with common buyers, for recommendations and shelf planning."""
+    flat = ingest.flat_transactions(topic(spark, tables_dir))
+    # Buying again, or a repeated delivery, adds nothing to a basket.
+    purchases = flat.select("username", "product_id").dropna().distinct()
+    return baskets.bought_together(write_once(purchases, "baskets"))
+
+
 def amount_outliers_by_country(spark: SparkSession, tables_dir: str,
                                threshold: float = 5.0) -> DataFrame:
     """Transactions whose raw amount is far from their nationality's median (MAD rule)."""
@@ -207,6 +215,18 @@ SELECT product_id_raw, est_count FROM counts
 WHERE est_count > 0.01 * (SELECT sum(est_count) FROM counts)
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = TRANSACTIONS_SQL + """
+, baskets AS (SELECT DISTINCT username, product_id_raw AS p FROM txn
+              WHERE username IS NOT NULL AND product_id_raw IS NOT NULL),
+holders AS (SELECT p, count(*) AS n FROM baskets GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, CAST(count(*) AS BIGINT) AS buyers,
+       count(*) * (SELECT count(DISTINCT username) FROM baskets)
+         / CAST(any_value(ha.n) * any_value(hb.n) AS DOUBLE) AS lift
+FROM baskets a JOIN baskets b ON a.username = b.username AND a.p < b.p
+JOIN holders ha ON ha.p = a.p JOIN holders hb ON hb.p = b.p
+GROUP BY ALL
+"""
+
 RUNNING_TOTALS_BY_HOUR_BATCH_SQL = TRANSACTIONS_SQL + """
 , per_batch AS (
   SELECT CAST(floor((epoch_us("timestamp") - epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00'))

@@ -3,8 +3,12 @@
 import glob
 import os
 
+from cardflow.operators.archive import mark_erasures
+from cardflow.operators.baskets import bought_together
 from cardflow.plans import archive, transactions
 from cardflow.schema import SECRET_COLUMNS
+from cardflow.sinks.compacted import fold_committed_files
+from cardflow.sources.tables import read_table
 
 
 def test_reduced_archive_has_no_secret_values(spark, sf001, tmp_path):
@@ -26,3 +30,46 @@ def test_reread_ignores_uncommitted_files(spark, sf001):
     files = {r["file_name"] for r in reread.select("file_name").distinct().collect()}
     assert orphans and not files & orphans
     assert reread.count() == reread.dropDuplicates(["file_name", "line_no"]).count()
+
+
+def test_folding_in_several_runs_equals_one(spark, sf001, tmp_path):
+    lines, commits = (read_table(spark, sf001, t) for t in ("archive_lines", "archive_commits"))
+    once = fold_committed_files(spark, str(tmp_path / "once"), lines, commits)
+    store = str(tmp_path / "steps")
+    fold_committed_files(spark, store, lines, commits.where("batch_id % 2 = 0"))
+    # A fold that wrote rows but failed before its file list.
+    os.makedirs(os.path.join(store, "rows", "fold=2", "tran_year=2001"))
+    steps = fold_committed_files(spark, store, lines, commits)
+    assert once.count() == steps.count() > 0 and once.exceptAll(steps).isEmpty()
+    before = set(glob.glob(store + "/**", recursive=True))
+    assert fold_committed_files(spark, store, lines, commits).count() == steps.count()
+    assert set(glob.glob(store + "/**", recursive=True)) == before
+
+
+def test_erasure_marks(spark):
+    # Made-up archive lines, some of them deliberately damaged.
+    lines = {'{"email":" Ann@X.example "}': (True, False), '{"email":"bob@x.example"}': (False, False),
+             '{"a":1}': (False, False), '{}': (False, False), '{"email":"ann@x.example"': (False, True),
+             '{"a":1}{"email":"ann@x.example"}': (False, True), '{"a":1},{"a":2}': (False, True),
+             '{"a":1} x': (False, True), '[]': (False, True), 'null': (False, True), '': (False, True),
+             '"{}"': (False, True), '{"a":{"email":"ann@x.example"}}': (False, False)}
+    df = spark.createDataFrame([(x,) for x in [*lines, None]], "line string")
+    got = {r["line"]: (r["matched"], r["unreadable"]) for r in mark_erasures(df, ["ANN@x.example"]).collect()}
+    assert got == lines | {None: (False, True)}
+
+
+def test_erased_files_keep_their_other_lines(spark, sf001, tmp_path):
+    out = str(tmp_path / "rest")
+    report = archive.erase_customer_from_archive(spark, sf001, out_dir=out).collect()
+    rest = spark.read.parquet(out)
+    assert report and rest.count() == sum(r["lines"] - r["matched"] - r["unreadable"] for r in report)
+    assert rest.exceptAll(read_table(spark, sf001, "archive_lines").select(rest.columns)).isEmpty()
+    assert mark_erasures(rest, archive.ERASED_EMAILS).where("matched or unreadable").isEmpty()
+
+
+def test_large_baskets_are_paired_in_full(spark):
+    rows = [("all", str(p)) for p in range(40)] + [("few", "1"), ("few", "2"), ("one", "1")]
+    df = spark.createDataFrame(rows, "username string, product_id string")
+    pairs = {(r["product_a"], r["product_b"]): r for r in bought_together(df, block=7).collect()}
+    assert len(pairs) == 40 * 39 // 2
+    assert (pairs["1", "2"]["buyers"], pairs["1", "2"]["lift"]) == (2, 2 * 3 / (3 * 2))
