@@ -1,14 +1,15 @@
 """HTML extraction: the contiguous page region that scores best as main text.
 
 A page becomes a row of tokens: the words of its visible text and its tags.
-Words score positive and tags score by how much more often they stand outside
-a page's article than inside.  Those weights are counted on pages whose authors
+Words score positive and tags score by how many more pages have them outside
+the article than inside.  Those weights are counted on pages whose authors
 marked the article up, and are then used for every page.  One linear scan finds
 the contiguous tokens with the largest sum, and their text is the result.
+Tags inside a marked-up article cost nothing: whatever they divide is content.
 
 Parts that are never main text (menus, headers and footers of the page,
-sidebars, forms, scripts, adverts, notices, reader comments) contribute their
-tags to the score but not their words, wherever they stand.
+sidebars, forms, scripts, adverts, notices, reader comments) count neither for
+nor against the text around them, wherever they stand.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 # the smallest hash of their id.
 TRAINING_PAGES = 2000
 WORD_SCORE = 0.1
+# Added to both shares of pages that a tag's score compares, so no score is below
+# log(0.05 / 1.05), or about 30 words, however many pages are counted.
+SHARE_OFFSET = 0.05
 
 Token = tuple[str, str]  # ("word", text), ("break", ""), or (tag name, "")
 
@@ -60,7 +64,7 @@ def _is_boilerplate(name: str, attributes: str, inside_article: bool) -> bool:
 
 
 def page_tokens(page: str | None) -> list[Token]:
-    """The page's text pieces and tags in order, without the text of boilerplate parts.
+    """The page's text pieces and tags in order, with a break for each boilerplate part.
 
     A boilerplate part ends with its own closing tag; an unclosed one ends
     where an element around it closes.
@@ -84,23 +88,28 @@ def page_tokens(page: str | None) -> list[Token]:
                 depth = len(open_tags) - 1 - open_tags[::-1].index(name)
                 del open_tags[depth:]
                 if skip_from is not None and depth <= skip_from:
-                    skip_from = None
-            tokens.append(("/" + name, ""))
+                    own_end, skip_from = depth == skip_from, None
+                    if own_end:
+                        continue
+            if skip_from is None:
+                tokens.append(("/" + name, ""))
             continue
-        tokens.append((name, ""))
-        if name in VOID or m[4].endswith("/"):
-            continue
-        if skip_from is None and _is_boilerplate(name, m[4], "article" in open_tags):
-            skip_from = len(open_tags)
-            tokens.append(("boilerplate", ""))
-        open_tags.append(name)
+        alone = name in VOID or m[4].endswith("/")
+        if skip_from is None:
+            if not alone and _is_boilerplate(name, m[4], "article" in open_tags):
+                skip_from = len(open_tags)
+                tokens.append(("break", ""))
+            else:
+                tokens.append((name, ""))
+        if not alone:
+            open_tags.append(name)
     text(page[at:])
     return tokens
 
 
 def tag_counts(page: str | None) -> tuple[Counter, Counter]:
     """Tags inside and outside the page's marked-up article; nothing without one."""
-    names = [name for name, _ in page_tokens(page) if name != "word"]
+    names = [name for name, _ in page_tokens(page) if name not in ("word", "break")]
     if "article" not in names or "/article" not in names:
         return Counter(), Counter()
     first, last = names.index("article"), len(names) - 1 - names[::-1].index("/article")
@@ -109,10 +118,11 @@ def tag_counts(page: str | None) -> tuple[Counter, Counter]:
 
 def learn_tag_scores(pages: DataFrame, page: str = "html",
                      max_pages: int = TRAINING_PAGES) -> dict[str, float]:
-    """Score of each tag: at most 0, the log-odds of standing inside an article.
+    """Score of each tag: at most 0, the log ratio of the pages with it inside and outside articles.
 
-    Rare tags are pulled towards 0.  Without marked-up pages there are no
-    scores and tags count as neutral.
+    Both are shares of the marked-up pages, so more pages of the same kind give
+    the same scores.  Rare tags are pulled towards 0.  Without marked-up pages
+    there are no scores and tags count as neutral.
     """
     marked = pages.where(F.col(page).contains("<article")).select(
         "page_id", F.col(page).alias("_page"))
@@ -124,12 +134,28 @@ def learn_tag_scores(pages: DataFrame, page: str = "html",
     @F.pandas_udf("array<struct<tag: string, inside: bigint, outside: bigint>>")
     def count(texts: pd.Series) -> pd.Series:
         return texts.map(lambda x: [
-            {"tag": tag, "inside": i[tag], "outside": o[tag]}
+            {"tag": tag, "inside": int(tag in i), "outside": int(tag in o)}
             for i, o in [tag_counts(x)] for tag in sorted({*i, *o})])
 
     rows = (chosen.select(F.explode(count("_page")).alias("t")).groupBy("t.tag")
             .agg(F.sum("t.inside").alias("inside"), F.sum("t.outside").alias("outside")).collect())
-    return {r["tag"]: min(0.0, math.log((r["inside"] + 1) / (r["outside"] + 1))) for r in rows}
+    # Every counted page has the article's own tag outside.
+    counted = max((r["outside"] for r in rows), default=0)
+    return {r["tag"]: min(0.0, math.log((r["inside"] / counted + SHARE_OFFSET)
+                                        / (r["outside"] / counted + SHARE_OFFSET))) for r in rows}
+
+
+def token_scores(tokens: list[Token], tag_scores: dict[str, float]) -> list[float]:
+    """Words by their number, tags by their score, or 0 inside an article."""
+    scores, articles = [], 0
+    for name, text in tokens:
+        if name == "/article":
+            articles = max(0, articles - 1)
+        scores.append(WORD_SCORE * len(text.split()) if name == "word"
+                      else 0.0 if articles else tag_scores.get(name, 0.0))
+        if name == "article":
+            articles += 1
+    return scores
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -148,9 +174,7 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, tag_scores: dict[str, float]) -> str:
     """The best region's text with white space collapsed; empty if the page has no words."""
     tokens = page_tokens(page)
-    scores = [WORD_SCORE * len(text.split()) if name == "word" else tag_scores.get(name, 0.0)
-              for name, text in tokens]
-    start, end = best_region(scores)
+    start, end = best_region(token_scores(tokens, tag_scores))
     pieces = [text if name == "word" else "" if name.lstrip("/") in INLINE else " "
               for name, text in tokens[start:end]]
     return " ".join("".join(pieces).split())
