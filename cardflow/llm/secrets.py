@@ -4,9 +4,10 @@ Three patterns find credentials by their shape: values assigned to a telling
 name, access key ids, and long hexadecimal strings.  Strings that no pattern
 names are found by their randomness.  A window slides over each candidate
 string while per-character counts are kept up to date, and the Shannon entropy
-of every window is compared with the limit of its character class.  Windows at
-or above the limit join into spans.  An allow-list suppresses such spans
-(never the pattern matches) where a random look has a harmless reason.
+of every window is compared with the limit of its character class.  A window at
+or above the limit marks the whole run of its class, so no end of a secret stays
+behind.  An allow-list suppresses such spans (never the pattern matches) where a
+random look has a harmless reason.
 
 Offsets count code points; ends are exclusive.
 """
@@ -38,10 +39,18 @@ KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Character classes, narrowest first, with the entropy in bits per character
-# that a window of random characters reaches and words or numbers don't.
-CLASSES = [(re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
-           (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9)]
+BOTH = re.compile(r"[A-Za-z][^A-Za-z0-9]*[0-9]|[0-9][^A-Za-z0-9]*[A-Za-z]")
+# Long words with a number before or after them are as varied as random letters,
+# but their letters and digits don't alternate.
+ALTERNATING = re.compile(r"[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]")
+# Character classes, narrowest first, with the entropy in bits per character of
+# a random window and the mix of letters and digits that a secret has.  99 % of
+# random windows reach the limits of the first three.  The last class holds paths
+# and names too, so its limit is above theirs.
+CLASSES = [(re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 2.85, BOTH),
+           (re.compile(r"[a-z0-9]{%d,}" % WINDOW), 3.35, ALTERNATING),
+           (re.compile(r"[A-Z0-9]{%d,}" % WINDOW), 3.3, ALTERNATING),
+           (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9, BOTH)]
 
 # Harmless strings that look random: UUIDs, alphabets, keys marked as examples.
 ALLOWED = re.compile(
@@ -82,6 +91,11 @@ def random_windows(string: str, limit: float, width: int = WINDOW) -> Iterator[t
         yield begin, end
 
 
+def looks_random(string: str, limit: float, mix: re.Pattern[str]) -> bool:
+    """Whether windows at or above the limit hold the mix of letters and digits."""
+    return any(mix.search(string, a, b) for a, b in random_windows(string, limit))
+
+
 def entropy_spans(text: str) -> list[tuple[int, int]]:
     """Spans of random-looking strings that mix letters with digits and aren't allowed."""
     spans = []
@@ -90,13 +104,11 @@ def entropy_spans(text: str) -> list[tuple[int, int]]:
         if string.isalpha() or string.isdigit():
             continue
         allowed = [m.span() for m in ALLOWED.finditer(string)]
-        for chars, limit in CLASSES:
-            found = [(candidate.start() + run.start() + a, candidate.start() + run.start() + b)
+        for chars, limit, mix in CLASSES:
+            found = [(candidate.start() + run.start(), candidate.start() + run.end())
                      for run in chars.finditer(string)
-                     for a, b in random_windows(run.group(), limit)
-                     if any(c.isdigit() for c in run.group()[a:b])
-                     and any(c.isalpha() for c in run.group()[a:b])
-                     and not any(x < run.start() + b and run.start() + a < y for x, y in allowed)]
+                     if looks_random(run.group(), limit, mix)
+                     and not any(x < run.end() and run.start() < y for x, y in allowed)]
             if found:
                 spans += found
                 break
