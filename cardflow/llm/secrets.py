@@ -52,10 +52,12 @@ CLASSES = [(re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 2.85, BOTH),
            (re.compile(r"[A-Z0-9]{%d,}" % WINDOW), 3.3, ALTERNATING),
            (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9, BOTH)]
 
-# Harmless strings that look random: UUIDs, alphabets, keys marked as examples.
+# Harmless strings that look random: UUIDs, alphabets, keys marked as examples
+# (whole keys, as the mark is only a part of them).
 ALLOWED = re.compile(
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-    r"|abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ|EXAMPLE")
+    r"|abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    r"|[A-Za-z0-9+/]{30}EXAMPLEKEY|(?<![A-Za-z0-9])[A-Za-z0-9]*EXAMPLE[A-Za-z0-9]*")
 
 _BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -96,22 +98,29 @@ def looks_random(string: str, limit: float, mix: re.Pattern[str]) -> bool:
     return any(mix.search(string, a, b) for a, b in random_windows(string, limit))
 
 
+def without(parts: list[tuple[int, int]], cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What ordered ``cuts``, each inside one of the ordered ``parts``, leave of them."""
+    edges = sorted([*(x for part in parts for x in part), *(x for cut in cuts for x in cut)])
+    return [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+
+
 def entropy_spans(text: str) -> list[tuple[int, int]]:
-    """Spans of random-looking strings that mix letters with digits and aren't allowed."""
+    """Spans of random-looking strings that mix letters with digits and aren't allowed.
+
+    Allowed strings and the spans of narrower classes are cut out; what is left
+    on either side is scanned on its own.
+    """
     spans = []
     for candidate in CANDIDATE.finditer(text):
-        string = candidate.group()
+        string, offset = candidate.group(), candidate.start()
         if string.isalpha() or string.isdigit():
             continue
-        allowed = [m.span() for m in ALLOWED.finditer(string)]
+        parts = without([(0, len(string))], [m.span() for m in ALLOWED.finditer(string)])
         for chars, limit, mix in CLASSES:
-            found = [(candidate.start() + run.start(), candidate.start() + run.end())
-                     for run in chars.finditer(string)
-                     if looks_random(run.group(), limit, mix)
-                     and not any(x < run.end() and run.start() < y for x, y in allowed)]
-            if found:
-                spans += found
-                break
+            found = [run.span() for a, b in parts for run in chars.finditer(string, a, b)
+                     if looks_random(run.group(), limit, mix)]
+            spans += [(offset + a, offset + b) for a, b in found]
+            parts = without(parts, found)
     return spans
 
 
