@@ -1,17 +1,20 @@
 """License scans: template text matched with a suffix automaton of words.
 
-The words of all license templates form one generalised suffix automaton.  A
+The templates are whole license texts (in the folder license_texts), headers and
+one-line notices.  Their words form one generalised suffix automaton.  A
 document streams through it once.  At each word the automaton gives the longest
 run ending there that stands in some template (the matching statistics).  Long
-runs are chained in order through one template at a time, and the share of the
-template's words that a chain covers decides whether the document carries that
-license.  Fixed phrases name a license on their own.
+runs are chained in order through one template at a time.  A chain shows the
+license if it covers most of the template, or a passage of it almost word for
+word.  Where chains overlap, the one that covers most words counts.  Fixed
+phrases name a license on their own.
 
 The automaton has at most two states per template word, so every task can hold it.
 """
 
 from __future__ import annotations
 
+import pkgutil
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -23,8 +26,13 @@ from cardflow.sources.tables import read_table
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices as projects print them, by the label they give.
-TEMPLATES = [
+# Whole texts, by the label they give.
+TEXTS = {"mit": "mit", "apache-2.0": "apache", "gpl-2.0": "gpl", "gpl-3.0": "gpl",
+         "lgpl-2.1": "lgpl", "lgpl-3.0": "lgpl", "bsd-2-clause": "bsd", "bsd-3-clause": "bsd",
+         "mpl-2.0": "mpl", "epl-2.0": "epl", "isc": "isc", "unlicense": "unlicense", "cc0-1.0": "cc0"}
+
+# Notices and headers as projects print them, by the label they give.
+NOTICES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the "
@@ -36,6 +44,12 @@ TEMPLATES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
             "terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License as published by the Free Software "
+             "Foundation"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
     ("cc-by", "Licensed under CC BY 4.0."),
@@ -46,6 +60,18 @@ TEMPLATES = [
 # A run counts from this many words; a template is found from this share of its words.
 MIN_RUN = 3
 MIN_COVERAGE = 0.8
+# A passage of a template is found from this many words, if they are at least this
+# share of the document's words from its first to its last.
+MIN_PASSAGE = 20
+MIN_DENSITY = 0.8
+# Runs further apart than this many words of the document belong to different chains.
+MAX_GAP = 20
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(label, text) of every license text that comes with the package."""
+    return [(label, pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode())
+            for name, label in TEXTS.items()]
 
 
 @dataclass
@@ -132,24 +158,48 @@ def build_automaton(templates: list[tuple[str, str]]) -> tuple[SuffixAutomaton,
     return automaton.finish(), sizes
 
 
-def chain_coverage(automaton: SuffixAutomaton, runs: list[tuple[int, int, int]],
-                   sizes: list[int]) -> dict[int, float]:
-    """Per template, the largest share of its words covered by runs in template order.
+@dataclass(frozen=True)
+class Chain:
+    """Runs of one template in its order: document words first to last, and how many it covers."""
+
+    template: int
+    first: int
+    last: int
+    place: int  # of its last word in the template
+    covered: int
+
+
+def chain_runs(automaton: SuffixAutomaton, runs: list[tuple[int, int, int]]) -> list[Chain]:
+    """For every run and template that has it, the chain ending there that covers most words.
 
-    A run that goes back in the template starts a new chain; an overlap with
-    what the chain has covered counts once.
+    An overlap with what the chain has covered counts once.
     """
-    best: dict[int, int] = {}
-    chains: dict[int, tuple[int, int]] = {}  # template: last covered place, words covered
-    for _, size, state in runs:
+    chains: list[Chain] = []
+    near: dict[int, list[Chain]] = {}  # per template, chains that a next run may continue
+    for end, size, state in runs:
         for number, place in automaton.ends[state].items():
-            reached, covered = chains.get(number, (-1, 0))
-            if place <= reached:
-                reached, covered = -1, 0
-            covered += min(size, place - reached)
-            chains[number] = (place, covered)
-            best[number] = max(best.get(number, 0), covered)
-    return {number: covered / sizes[number] for number, covered in best.items()}
+            best = Chain(number, end - size, end - 1, place, size)
+            near[number] = [c for c in near.get(number, []) if end - size - c.last <= MAX_GAP]
+            for c in near[number]:
+                covered = c.covered + min(size, place - c.place, end - 1 - c.last)
+                if place > c.place and covered > best.covered:
+                    best = Chain(number, c.first, end - 1, place, covered)
+            near[number].append(best)
+            chains.append(best)
+    return chains
+
+
+def license_spans(chains: list[Chain], sizes: list[int]) -> list[Chain]:
+    """The chains that show a license, in document order, without overlaps."""
+    shown = [c for c in chains if c.covered >= MIN_COVERAGE * sizes[c.template]
+             or c.covered >= max(MIN_PASSAGE, MIN_DENSITY * (c.last - c.first + 1))]
+    spans: list[Chain] = []
+    taken: set[int] = set()
+    for c in sorted(shown, key=lambda c: (-c.covered, sizes[c.template], c.template, c.first)):
+        if taken.isdisjoint(range(c.first, c.last + 1)):
+            spans.append(c)
+            taken.update(range(c.first, c.last + 1))
+    return sorted(spans, key=lambda c: c.first)
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -169,27 +219,34 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", out: str = "license",
-                  templates: list[tuple[str, str]] = TEMPLATES,
+                  templates: list[tuple[str, str]] | None = None,
                   phrases: dict[str, str] = PHRASES) -> DataFrame:
-    """Input rows plus column ``out``: phrase places, labels, and the best template coverage.
+    """Input rows plus column ``out``: phrase places, labels, best template coverage, and spans.
 
-    A text without words, null included, has no labels and score 0.
+    Spans are label:first:last, comma-joined, with the first and last document
+    word of each license text found.  Without ``templates``, all whole texts and
+    notices are searched for.  A text without words, null included, has no labels and score 0.
     """
+    templates = [*NOTICES, *whole_texts()] if templates is None else templates
     automaton, sizes = build_automaton(templates)
+    names = [label for label, _ in templates]
 
     def scan_text(value: str | None) -> tuple:
         words = plain_words(value)
         places = phrase_places(words, phrases)
         starts = [at for at, _ in places]
         base = {label for _, label in places}
-        coverage = chain_coverage(automaton, automaton.long_runs(words, MIN_RUN), sizes)
-        full = {templates[n][0] for n, share in coverage.items() if share >= MIN_COVERAGE}
+        chains = chain_runs(automaton, automaton.long_runs(words, MIN_RUN))
+        spans = license_spans(chains, sizes)
+        full = {names[c.template] for c in spans}
         return (len(words), len(places), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | full)),
-                max(coverage.values(), default=0.0))
+                max((c.covered / sizes[c.template] for c in chains), default=0.0),
+                ",".join(f"{names[c.template]}:{c.first}:{c.last}" for c in spans))
 
-    columns = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    kinds = ["bigint"] * 4 + ["string"] * 2 + ["double"]
+    columns = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
+               "spans"]
+    kinds = ["bigint"] * 4 + ["string"] * 2 + ["double", "string"]
 
     @F.pandas_udf(f"struct<{', '.join(map(': '.join, zip(columns, kinds)))}>")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -200,6 +257,6 @@ def scan_licenses(docs: DataFrame, text: str = "text", out: str = "license",
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License phrases, labels and score of every document."""
+    """License phrases, labels, score and spans of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return scan_licenses(docs).select("doc_id", "license.*")
