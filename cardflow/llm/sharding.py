@@ -101,11 +101,44 @@ def shard_by_curve(rows: DataFrame, columns: list[str], shards: int = SHARDS) ->
             .select(*rows.columns, "shard", "slot"))
 
 
+def number_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Input rows plus _copy: a number from 1 among the rows with the same keys, null ones too.
+
+    Each input partition numbers its own rows and adds the number of copies in
+    those before it, so no task gathers all rows of a frequent key.
+    """
+    marked = write_once(rows.withColumn("_part", F.spark_partition_id())
+                        .withColumn("_at", F.monotonically_increasing_id()), "sharding")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (marked.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy("_at"))
+    return (join_null_safe(marked.withColumn("_inside", inside), before, [*keys, "_part"], "inner")
+            .withColumn("_copy", F.col("_before") + F.col("_inside"))
+            .select(*rows.columns, "_copy"))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows joined where all keys are equal or both null; the left side's keys are kept."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"`_right_{k}`")) for k in keys]
+    return left.join(right, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write whole documents as one folder per shard, in slot order; ``placed`` has their shards."""
-    place = placed.select("doc_id", "shard", "slot")
-    (docs.join(place, "doc_id").repartitionByRange("shard", "slot")
-     .sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").parquet(path))
+    """Write whole documents as one folder per shard, in slot order; ``placed`` has their shards.
+
+    A document takes the place of a row that equals it in doc_id and all other
+    columns that both have.  Repeated rows take one place each.  A document
+    without a place is an error.
+    """
+    keys = [c for c in docs.columns if c in placed.columns and c not in ("shard", "slot")]
+    places = number_copies(placed.select(*keys, "shard", "slot"), keys)
+    found = join_null_safe(number_copies(docs.drop("shard", "slot"), keys), places, [*keys, "_copy"], "left")
+    missing = F.raise_error(F.lit("a document has no place in a shard")).cast("int")
+    (found.withColumn("shard", F.coalesce("shard", missing)).drop("_copy")
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop("slot")
+     .write.partitionBy("shard").parquet(path))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
