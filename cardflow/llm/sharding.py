@@ -52,29 +52,57 @@ def hilbert_index(cells: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
     return index
 
 
-def ordered_number(df: DataFrame, column: str) -> Column:
-    """A number in the column's order: strings by their first six bytes, null first."""
-    value = F.col(column)
-    if df.schema[column].dataType.typeName() == "string":
-        value = F.conv(F.rpad(F.substring(F.hex(value), 1, 12), 12, "0"), 16, 10)
-    return F.coalesce(value.cast("double"), F.lit(-1.0))
+def string_edges(rows: DataFrame, column: str) -> np.ndarray:
+    """The strings at which a new cell begins, so that cells hold about equally many rows.
+
+    The distinct whole strings are sorted and their rows counted up; a string's
+    cell is the share of rows before it.  Null counts as an empty string.
+    """
+    value = F.coalesce(F.col(f"`{column}`"), F.lit("")).alias("_value")
+    values = write_once(
+        rows.groupBy(value).agg(F.count("*").alias("_n")).repartitionByRange("_value")
+        .sortWithinPartitions("_value").withColumn("_at", F.monotonically_increasing_id()), "sharding"
+    ).withColumn("_part", F.shiftright("_at", 33))
+    sizes = values.groupBy("_part").agg(F.sum("_n").alias("_rows")).select(
+        "_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    through = F.sum("_n").over(Window.partitionBy("_part").orderBy("_at"))
+    firsts = (values.withColumn("_through", through).join(sizes, "_part")
+              .withColumn("_cell", F.expr(f"(_before + _through - _n) * {2 ** CELL_BITS} div _all"))
+              .where("_cell > 0").groupBy("_cell").agg(F.min("_value").alias("_value")).collect())
+    return np.array(sorted(r["_value"] for r in firsts), dtype=object)
+
+
+def number_edges(rows: DataFrame, columns: list[str]) -> list[np.ndarray]:
+    """Per column, the numbers after which a new cell begins; null counts as -1."""
+    if not columns:
+        return []
+    shares = [i / 2 ** CELL_BITS for i in range(1, 2 ** CELL_BITS)]
+    cuts = rows.agg(*[F.percentile_approx(ordered_number(c), shares).alias(f"c{i}")
+                      for i, c in enumerate(columns)]).first()
+    return [np.unique(np.array(cut or [], dtype=float)) for cut in cuts]
+
+
+def ordered_number(column: str) -> Column:
+    return F.coalesce(F.col(f"`{column}`").cast("double"), F.lit(-1.0))
 
 
 def curve_places(rows: DataFrame, columns: list[str], out: str = "curve") -> DataFrame:
     """Input rows plus their place on the curve over ``columns`` (all rows shape its cells)."""
-    numbers = [ordered_number(rows, c) for c in columns]
-    shares = [i / 2 ** CELL_BITS for i in range(1, 2 ** CELL_BITS)]
-    cuts = rows.agg(*[F.percentile_approx(n, shares).alias(f"c{i}")
-                      for i, n in enumerate(numbers)]).first()
-    edges = [np.unique(np.array(cut or [], dtype=float)) for cut in cuts]
+    strings = {c for c in columns if rows.schema[c].dataType.typeName() == "string"}
+    numbers = [c for c in columns if c not in strings]
+    found = dict(zip(numbers, number_edges(rows, numbers))) | {c: string_edges(rows, c) for c in strings}
+    edges = [(found[c], "right" if c in strings else "left") for c in columns]
 
     @F.pandas_udf("bigint")
     def place(values: pd.DataFrame) -> pd.Series:
-        cells = np.column_stack([np.searchsorted(e, values.iloc[:, i])
-                                 for i, e in enumerate(edges)])
+        cells = np.column_stack([np.searchsorted(e, values.iloc[:, i].to_numpy(e.dtype), side)
+                                 for i, (e, side) in enumerate(edges)])
         return pd.Series(hilbert_index(cells))
 
-    return rows.withColumn(out, place(F.struct(*[n.alias(f"v{i}") for i, n in enumerate(numbers)])))
+    return rows.withColumn(out, place(F.struct(*[
+        (F.coalesce(F.col(f"`{c}`"), F.lit("")) if c in strings else ordered_number(c)).alias(f"v{i}")
+        for i, c in enumerate(columns)])))
 
 
 def shard_by_curve(rows: DataFrame, columns: list[str], shards: int = SHARDS) -> DataFrame:
