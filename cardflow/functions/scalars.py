@@ -59,3 +59,8 @@ def tran_year(epoch_seconds: Column) -> Column:
 def year_of_date_text(tran_date: Column) -> Column:
     """The year of a stored 'yyyy-MM-dd HH:mm:ss' text: its first four characters."""
     return F.substring(tran_date, 1, 4).try_cast("int")
+
+
+def email_key(email: Column | str) -> Column:
+    """An address as it is compared: without outer white space of any kind, in lower case."""
+    return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.scalars import email_key
 from cardflow.operators import baskets, fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
 from cardflow.plans.stages import detail, detail_rows, enriched_rows, once, table, topic
@@ -125,10 +126,8 @@ def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
         *TXN_KEY, "username", "email", "phone", "cell", "PPS")).where(
         F.col("username").isNotNull()))
     details = {
-        "email": F.lower(F.trim(F.col("email"))),
-        "phone": F.trim(F.col("phone")),
-        "cell": F.trim(F.col("cell")),
-        "PPS": F.trim(F.col("PPS")),
+        "email": email_key("email"),
+        **{name: F.regexp_replace(name, r"^\s+|\s+$", "") for name in ("phone", "cell", "PPS")},
     }
     nodes = flat.select(F.col("username").alias("node")).distinct()
     edges = identity.detail_links(flat, "username", details)
@@ -136,7 +135,7 @@ def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_groups(labels, "username")
 
 
-def _reviewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reviewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's reviewed records, picked out before any payload is parsed."""
     reviews = table(spark, tables_dir, "txn_reviews").select(*RECORD_KEY)
     return topic(spark, tables_dir).join(reviews, RECORD_KEY, "left_semi")
@@ -145,7 +144,7 @@ def _reviewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current fraud label per reviewed, existing transaction."""
     labels = fraud.current_labels(table(spark, tables_dir, "txn_reviews"))
-    parsed = ingest.parse_messages(_reviewed_messages(spark, tables_dir), schema=AGGREGATE_MESSAGE)
+    parsed = ingest.parse_messages(reviewed_messages(spark, tables_dir), schema=AGGREGATE_MESSAGE)
     txns = ingest.explode_users(parsed).select(*TXN_KEY)
     return labels.where(F.col("is_fraud").isNotNull()).join(txns, TXN_KEY, "left_semi")
 
@@ -182,7 +181,7 @@ def fraud_model_train(spark: SparkSession, tables_dir: str,
     checkpoint_root(spark)
     labels = (fraud.current_labels(table(spark, tables_dir, "txn_reviews"))
               .where(F.col("is_fraud").isNotNull()).select(*TXN_KEY, "is_fraud"))
-    data = materialize(transaction_features(_reviewed_messages(spark, tables_dir))
+    data = materialize(transaction_features(reviewed_messages(spark, tables_dir))
                        .join(labels, TXN_KEY).withColumn("label", F.col("is_fraud").cast("double")))
     held_out = F.col("offset") % 5 == 0
     model = fraud.train(data.where(~held_out))

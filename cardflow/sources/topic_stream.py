@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.schema import RECORD_KEY, TOPIC_SCHEMA
@@ -63,28 +64,40 @@ def offset_slices(records: DataFrame, at_least: int = 4,
     return [reduce(Column.__or__, [part(b, k) for b in bounds], F.lit(False)) for k in range(slices)]
 
 
+def time_slices(rows: DataFrame, time: str, count: int = 4) -> list[Column]:
+    """Conditions that cut any table into ``count`` equal spans of a timestamp column, oldest first."""
+    low, high = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    if low is None:
+        return [F.lit(True)]
+    part = F.floor((F.unix_micros(time) - low) * count / (high - low + 1))
+    return [part == k for k in range(count)]
+
+
 def publish_slices(records: DataFrame, slices: list[Column], landing_dir: str,
-                   first: int = 0) -> int:
+                   first: int = 0, keys: list[str] | None = None) -> int:
     """Write slices into the landing folder in order; returns the most files in a slice.
 
     A slice is written after the one before it, so its files are newer and a
     file stream takes it later.  Copies of a record in an export are written
     once, as a broker would hold them.  The offset conditions reach the Parquet
     scan: of files exported in offset order, a slice reads only its own part.
+    ``keys`` tell rows apart; they are the record's identity unless given.
     """
+    keys = list(RECORD_KEY) if keys is None else keys
     most = 1
     for k, condition in enumerate(slices, first):
         target = f"{landing_dir.rstrip('/')}/slice-{k:05d}"
-        (records.where(condition).dropDuplicates(RECORD_KEY)
+        (records.where(condition).dropDuplicates(keys)
          .write.mode("errorifexists").parquet(target))
         files = [n for n in list_children(records.sparkSession, target) if n.endswith(".parquet")]
         most = max(most, len(files))
     return most
 
 
-def replay_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landed topic as a file stream, oldest files first."""
-    return (spark.readStream.schema(TOPIC_SCHEMA)
+def replay_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+                  schema: T.StructType = TOPIC_SCHEMA) -> DataFrame:
+    """The landed topic, or another landed table, as a file stream, oldest files first."""
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
