@@ -38,11 +38,15 @@ INLINE = set("a abbr b bdi bdo big cite code data dfn em font i ins kbd label ma
              "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = set("nav aside footer form menu dialog button select head".split())
-# Words in an element's class, id or role that mark it as one of those parts.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s\"'=_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|"
-    r"footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s\"'_-])", re.IGNORECASE)
+HEADINGS = {f"h{i}" for i in range(1, 7)}
+# Names that mark an element as one of those parts, when its class, id or role
+# consists of them and of words that only say where it stands.
+_PARTS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+          r"footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|"
+          r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+_PLACES = (r"(?:\d+|area|bar|block|bottom|box|buttons?|container|form|global|inner|left|links?|list|main|page|"
+           r"posts?|primary|right|secondary|section|site|top|wrapper)")
+BOILERPLATE_NAME = re.compile(rf"(?:{_PLACES}[-_]+)*{_PARTS}(?:[-_]+(?:{_PARTS}|{_PLACES}))*", re.IGNORECASE)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 # Pages whose markup the weights are counted on: at most this many, those with
@@ -52,6 +56,8 @@ WORD_SCORE = 0.1
 # Added to both shares of pages that a tag's score compares, so no score is below
 # log(0.05 / 1.05), or about 30 words, however many pages are counted.
 SHARE_OFFSET = 0.05
+# An article with less of a page's words than this may be a teaser beside the main text.
+ARTICLE_SHARE = 0.25
 
 Token = tuple[str, str]  # ("word", text), ("break", ""), or (tag name, "")
 
@@ -59,25 +65,63 @@ Token = tuple[str, str]  # ("word", text), ("break", ""), or (tag name, "")
 def _is_boilerplate(name: str, attributes: str, inside_article: bool) -> bool:
     if name in BOILERPLATE or name == "header" and not inside_article:
         return True
-    return (name not in ("html", "body", "main", "article") and bool(attributes)
-            and any(BOILERPLATE_NAMES.search(m[1]) for m in NAMING.finditer(attributes)))
+    if name in HEADINGS or name in ("html", "body", "main", "article"):
+        return False
+    names = [n for m in NAMING.finditer(attributes) for n in m[1].strip("\"'").split()]
+    # An article's own header holds its title.
+    return any(BOILERPLATE_NAME.fullmatch(n) and not (inside_article and "header" in n.lower()) for n in names)
+
+
+def content_holders(page: str, marks: list[re.Match[str]]) -> set[int]:
+    """Which of the page's tags open an element around its largest article or, without one, most of its text."""
+    text_before, total, at = [], 0, 0
+    for m in marks:
+        total += len(page[at:m.start()].strip())
+        text_before.append(total)
+        at = m.end()
+    total += len(page[at:].strip())
+    open_tags: list[tuple[str, int]] = []
+    spans: list[tuple[int, int, str]] = []  # opening tag, closing tag, name
+
+    def close(depth: int, end: int) -> None:
+        spans.extend((i, end, name) for name, i in open_tags[depth:])
+        del open_tags[depth:]
+
+    for i, m in enumerate(marks):
+        name = (m[3] or "").lower()
+        if m[2]:
+            depth = next((d for d in range(len(open_tags) - 1, -1, -1) if open_tags[d][0] == name), None)
+            if depth is not None:
+                close(depth, i)
+        elif name and name not in VOID and not m[4].endswith("/"):
+            open_tags.append((name, i))
+    text_before.append(total)
+    close(0, len(marks))
+    articles = [(text_before[b] - text_before[a], -a, b) for a, b, name in spans if name == "article"]
+    if articles:
+        _, first, last = max(articles)
+        return {a for a, b, _ in spans if a <= -first and b >= last}
+    return {a for a, b, _ in spans if 2 * (text_before[b] - text_before[a]) > total}
 
 
 def page_tokens(page: str | None) -> list[Token]:
     """The page's text pieces and tags in order, with a break for each boilerplate part.
 
     A boilerplate part ends with its own closing tag; an unclosed one ends
-    where an element around it closes.
+    where an element around it closes.  Whatever its name, an element around the
+    article is none.
     """
     tokens: list[Token] = []
     page = page or ""
+    marks = list(MARKUP.finditer(page))
+    holders = content_holders(page, marks)
     at, open_tags, skip_from = 0, [], None
 
     def text(piece: str) -> None:
         if piece and skip_from is None:
             tokens.append(("word", html.unescape(piece)))
 
-    for m in MARKUP.finditer(page):
+    for i, m in enumerate(marks):
         text(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
@@ -96,7 +140,7 @@ def page_tokens(page: str | None) -> list[Token]:
             continue
         alone = name in VOID or m[4].endswith("/")
         if skip_from is None:
-            if not alone and _is_boilerplate(name, m[4], "article" in open_tags):
+            if not alone and i not in holders and _is_boilerplate(name, m[4], "article" in open_tags):
                 skip_from = len(open_tags)
                 tokens.append(("break", ""))
             else:
@@ -146,15 +190,29 @@ def learn_tag_scores(pages: DataFrame, page: str = "html",
 
 
 def token_scores(tokens: list[Token], tag_scores: dict[str, float]) -> list[float]:
-    """Words by their number, tags by their score, or 0 inside an article."""
-    scores, articles = [], 0
+    """Words by their number, tags by their score, or 0 inside an article.
+
+    Where a marked-up article holds a good part of the page's words, those outside
+    count against the region, so that no notice before it gets in, however long.
+    """
+    scores, articles, words = [], 0, [0, 0]
+    outside = []
     for name, text in tokens:
         if name == "/article":
             articles = max(0, articles - 1)
-        scores.append(WORD_SCORE * len(text.split()) if name == "word"
-                      else 0.0 if articles else tag_scores.get(name, 0.0))
+        if name == "word":
+            n = len(text.split())
+            words[articles > 0] += n
+            scores.append(WORD_SCORE * n)
+            if not articles:
+                outside.append(len(scores) - 1)
+        else:
+            scores.append(0.0 if articles else tag_scores.get(name, 0.0))
         if name == "article":
             articles += 1
+    if ARTICLE_SHARE * sum(words) <= words[1]:
+        for i in outside:
+            scores[i] = -scores[i]
     return scores
 
 

@@ -6,7 +6,8 @@ names are found by their randomness.  A window slides over each candidate
 string while per-character counts are kept up to date, and the Shannon entropy
 of every window is compared with the limit of its character class.  A window at
 or above the limit marks the whole run of its class, so no end of a secret stays
-behind.  An allow-list suppresses such spans (never the pattern matches) where a
+behind.  Strings with separators are judged by segment first, since paths and
+addresses are as varied as keys.  An allow-list suppresses such spans (never the pattern matches) where a
 random look has a harmless reason.
 
 Offsets count code points; ends are exclusive.
@@ -59,6 +60,12 @@ ALLOWED = re.compile(
     r"|abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     r"|[A-Za-z0-9+/]{30}EXAMPLEKEY|(?<![A-Za-z0-9])[A-Za-z0-9]*EXAMPLE[A-Za-z0-9]*")
 
+# Paths, addresses and names consist of segments like these: words, also joined
+# ones as in ProjectUsersController, with or without a number behind them.
+SEGMENT = re.compile(r"[A-Za-z0-9]+")
+PLAIN_SEGMENT = re.compile(r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)?[0-9]{0,4}|[0-9]+")
+WORD = re.compile(r"[a-z]{3}")
+
 _BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -98,6 +105,22 @@ def looks_random(string: str, limit: float, mix: re.Pattern[str]) -> bool:
     return any(mix.search(string, a, b) for a, b in random_windows(string, limit))
 
 
+def random_part(string: str) -> tuple[int, int]:
+    """The string without the plain steps of a path around its random segments; empty if most of it is plain."""
+    segments = [(m.start(), m.end(), not PLAIN_SEGMENT.fullmatch(m.group())) for m in SEGMENT.finditer(string)]
+    odd = [s for s in segments if s[2]]
+    if not odd:
+        return 0, 0
+    start, end = string.rfind("/", 0, odd[0][0]) + 1, string.find("/", odd[-1][1])
+    # A few letters beside a slash may as well be the secret's own.
+    start = start if WORD.search(string, 0, start) else 0
+    end = end if end >= 0 and WORD.search(string, end) else len(string)
+    inside = [s for s in segments if start <= s[0] < end]
+    if 2 * sum(b - a for a, b, is_odd in inside if is_odd) < sum(b - a for a, b, _ in inside):
+        return 0, 0
+    return start, end
+
+
 def without(parts: list[tuple[int, int]], cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """What ordered ``cuts``, each inside one of the ordered ``parts``, leave of them."""
     edges = sorted([*(x for part in parts for x in part), *(x for cut in cuts for x in cut)])
@@ -117,8 +140,11 @@ def entropy_spans(text: str) -> list[tuple[int, int]]:
             continue
         parts = without([(0, len(string))], [m.span() for m in ALLOWED.finditer(string)])
         for chars, limit, mix in CLASSES:
-            found = [run.span() for a, b in parts for run in chars.finditer(string, a, b)
-                     if looks_random(run.group(), limit, mix)]
+            runs = [run.span() for a, b in parts for run in chars.finditer(string, a, b)]
+            if chars is CLASSES[-1][0]:
+                # Only this class holds separators.
+                runs = [(a + x, a + y) for a, b in runs for x, y in [random_part(string[a:b])] if y - x >= WINDOW]
+            found = [(a, b) for a, b in runs if looks_random(string[a:b], limit, mix)]
             spans += [(offset + a, offset + b) for a, b in found]
             parts = without(parts, found)
     return spans
