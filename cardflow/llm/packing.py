@@ -7,9 +7,9 @@ same three dimensions.  A sequence takes the piece with the largest dot product
 of demand and remaining room among those that fit in every dimension, until
 none fits.
 
-Pieces are numbered and dealt by number into groups of some thousand, so no
-group depends on ids or sources, or grows with the corpus.  Only piece sizes and checksums
-are shuffled; ids stay where they are made.
+Pieces are numbered and dealt by number into groups of some thousand, more only
+where they are very short.  No group depends on ids or sources, or grows with the
+corpus.  Only piece sizes and checksums are shuffled; ids stay where they are made.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ from cardflow.session import write_once
 from cardflow.sources.tables import read_table
 
 MAX_TOKENS = 4096
-MAX_SEGMENTS = 64
+MAX_SEGMENTS = 1024
 END_ID = 2
+# Pieces of a group, or as many more as it takes to fill the sequences below it,
+# so that a group's last sequence, which may stay half empty, hardly counts.
 GROUP_PIECES = 2000
+GROUP_SEQUENCES = 64
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -154,7 +157,8 @@ def pack_pieces(pieces: DataFrame, limits: tuple[int, int, int] = (MAX_TOKENS, M
     loss_tokens; it's read twice, so it must be stored.  ``limits`` holds the tokens, pieces and loss-bearing
     tokens of a sequence; a piece beyond them is an error.
     """
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
+    count, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, min(-(-count // GROUP_PIECES), tokens // (GROUP_SEQUENCES * limits[0])))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
