@@ -113,7 +113,15 @@ def with_class_weights(labelled: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the pipeline on rows with FEATURES and a 0/1 ``label``."""
+    """Fit the pipeline on rows with FEATURES and a 0/1 ``label``.
+
+    Without rows of both labels there is nothing to learn, and every transaction
+    gets the same score of 0.5.
+    """
+    labels = labelled.agg(F.count_distinct("label")).first()[0]
+    if labels < 2:
+        labelled = labelled.sparkSession.createDataFrame(
+            [(label, *[0.0] * len(FEATURES)) for label in (0.0, 1.0)], ["label", *FEATURES])
     return fraud_pipeline().fit(with_class_weights(labelled))
 
 

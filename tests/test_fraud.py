@@ -36,3 +36,10 @@ def test_held_out_auc(spark, data_root):
     assert all(0.0 <= r["score"] <= 1.0 for r in scored)
     assert all(r["offset"] % 5 == 0 for r in scored)
     assert pairwise_auc([(r["is_fraud"], r["score"]) for r in scored]) >= 0.70
+
+
+def test_scores_without_both_labels_to_learn_from(spark):
+    rows = spark.range(4).selectExpr("cast(0 as double) AS label", *[f"cast(id as double) AS {f}" for f in fraud.FEATURES])
+    for known in (rows.limit(0), rows):
+        scored = fraud.score(fraud.train(known), rows).collect()
+        assert len(scored) == 4 and all(abs(r["score"] - 0.5) < 1e-6 for r in scored)
