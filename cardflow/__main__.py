@@ -11,10 +11,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from cardflow.plans import analytics, archive, records, serving, streams, transactions
+from cardflow.plans import analytics, archive, customers, live, records, serving, streams, transactions
 from cardflow.session import CLUSTER_SETTINGS, build_session
 
-MODULES = [transactions, serving, archive, records, analytics, streams]
+MODULES = [transactions, serving, archive, records, analytics, customers, streams, live]
 
 
 def jobs() -> dict:

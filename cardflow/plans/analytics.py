@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardflow.functions.scalars import email_key
 from cardflow.operators import baskets, fraud, identity, ingest, quantiles, windows
 from cardflow.operators import changelog as changelog_ops
-from cardflow.plans.stages import detail, detail_rows, enriched_rows, once, table, topic
+from cardflow.plans.stages import (
+    detail, detail_rows, enriched_rows, once, reviewed_messages, table, topic)
 from cardflow.plans.transactions import TRANSACTIONS_SQL
 from cardflow.schema import AGGREGATE_MESSAGE, RECORD_KEY, TXN_KEY
 from cardflow.session import checkpoint_root, materialize, new_run_dir, write_once
@@ -135,12 +136,6 @@ def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_groups(labels, "username")
 
 
-def reviewed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's reviewed records, picked out before any payload is parsed."""
-    reviews = table(spark, tables_dir, "txn_reviews").select(*RECORD_KEY)
-    return topic(spark, tables_dir).join(reviews, RECORD_KEY, "left_semi")
-
-
 def fraud_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current fraud label per reviewed, existing transaction."""
     labels = fraud.current_labels(table(spark, tables_dir, "txn_reviews"))
