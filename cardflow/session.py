@@ -100,7 +100,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def _delete_folder(spark: SparkSession, path: str) -> None:
+def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder; a session that has already stopped leaves it in place."""
     with contextlib.suppress(Exception):
         jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -117,7 +117,7 @@ def write_once(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, job)
     df.write.parquet(path)
-    atexit.register(_delete_folder, spark, path)
+    atexit.register(delete_folder, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

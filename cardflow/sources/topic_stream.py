@@ -9,18 +9,21 @@ files oldest first.
 
 from __future__ import annotations
 
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.schema import RECORD_KEY, TOPIC_SCHEMA
+from cardflow.session import delete_folder, new_run_dir
 from cardflow.sources.fs import list_children
 
 # A micro-batch of a replay holds about this many records at most.
 RECORDS_PER_SLICE = 50_000_000
+# A slice is written as one file per this many records.
+RECORDS_PER_FILE = 1_000_000
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -42,9 +45,21 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
+class Slice(NamedTuple):
+    """One of the parts that a table is cut into: the rows whose ``part`` is ``number``."""
+
+    part: Column
+    number: int
+    files: int
+
+
+def _slices(part: Column, count: int, rows: int) -> list[Slice]:
+    return [Slice(part, k, max(1, -(-rows // (count * RECORDS_PER_FILE)))) for k in range(count)]
+
+
 def offset_slices(records: DataFrame, at_least: int = 4,
-                  records_per_slice: int = RECORDS_PER_SLICE) -> list[Column]:
-    """Conditions that cut a landed topic into slices, oldest first.
+                  records_per_slice: int = RECORDS_PER_SLICE) -> list[Slice]:
+    """Cut a landed topic into slices, oldest first.
 
     Each partition's offset range is cut into equal parts, so every slice holds
     each partition's next records.  Their number grows with the topic, so a
@@ -53,44 +68,50 @@ def offset_slices(records: DataFrame, at_least: int = 4,
     # One row per topic partition.
     bounds = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
-    slices = max(at_least, -(-sum(b["n"] for b in bounds) // records_per_slice))
-
-    def part(b: Row, k: int) -> Column:
-        size = b["hi"] - b["lo"] + 1
-        start, end = (b["lo"] - (-i * size // slices) for i in (k, k + 1))
-        return ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
-                & (F.col("offset") >= start) & (F.col("offset") < end))
-
-    return [reduce(Column.__or__, [part(b, k) for b in bounds], F.lit(False)) for k in range(slices)]
+    rows = sum(b["n"] for b in bounds)
+    count = max(at_least, -(-rows // records_per_slice))
+    parts = [F.when((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]),
+                    F.floor((F.col("offset") - b["lo"]) * count / (b["hi"] - b["lo"] + 1)))
+             for b in bounds if b["lo"] is not None]
+    return _slices(F.coalesce(F.lit(None).cast("bigint"), *parts), count, rows)
 
 
-def time_slices(rows: DataFrame, time: str, count: int = 4) -> list[Column]:
-    """Conditions that cut any table into ``count`` equal spans of a timestamp column, oldest first."""
-    low, high = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+def time_slices(rows: DataFrame, time: str, count: int = 4) -> list[Slice]:
+    """Cut any table into ``count`` equal spans of a timestamp column, oldest first."""
+    low, high, n = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)), F.count("*")).first()
     if low is None:
-        return [F.lit(True)]
-    part = F.floor((F.unix_micros(time) - low) * count / (high - low + 1))
-    return [part == k for k in range(count)]
+        return _slices(F.lit(0), 1, n)
+    return _slices(F.floor((F.unix_micros(time) - low) * count / (high - low + 1)), count, n)
 
 
-def publish_slices(records: DataFrame, slices: list[Column], landing_dir: str,
+def publish_slices(records: DataFrame, slices: list[Slice], landing_dir: str,
                    first: int = 0, keys: list[str] | None = None) -> int:
     """Write slices into the landing folder in order; returns the most files in a slice.
 
-    A slice is written after the one before it, so its files are newer and a
-    file stream takes it later.  Copies of a record in an export are written
-    once, as a broker would hold them.  The offset conditions reach the Parquet
-    scan: of files exported in offset order, a slice reads only its own part.
-    ``keys`` tell rows apart; they are the record's identity unless given.
+    One pass over the records sorts them into a folder per slice, with one
+    shuffle that also brings copies of a record together; they are written once,
+    as a broker would hold them.  Each folder is then copied to the landing
+    folder after the one before it.  A file stream takes older files first, so it
+    reads the slices in order on any store.  ``slices`` are neighbours from one
+    cut.  ``keys`` tell rows apart; they are the record's identity unless given.
     """
+    spark = records.sparkSession
     keys = list(RECORD_KEY) if keys is None else keys
+    sorted_dir = new_run_dir(spark, "slices")
+    (records.withColumn("_slice", slices[0].part.cast("int"))
+     .where(F.col("_slice").between(slices[0].number, slices[-1].number))
+     .withColumn("_file", F.pmod(F.xxhash64(*keys), F.lit(slices[0].files)))
+     .repartition("_slice", "_file").dropDuplicates(["_slice", "_file", *keys]).drop("_file")
+     .write.partitionBy("_slice").parquet(sorted_dir))
+    in_slices = spark.read.schema(T.StructType([*records.schema, T.StructField("_slice", T.IntegerType())])
+                                  ).parquet(sorted_dir)
     most = 1
-    for k, condition in enumerate(slices, first):
+    for k, part in enumerate(slices, first):
         target = f"{landing_dir.rstrip('/')}/slice-{k:05d}"
-        (records.where(condition).dropDuplicates(keys)
-         .write.mode("errorifexists").parquet(target))
-        files = [n for n in list_children(records.sparkSession, target) if n.endswith(".parquet")]
+        in_slices.where(F.col("_slice") == part.number).drop("_slice").write.mode("errorifexists").parquet(target)
+        files = [n for n in list_children(spark, target) if n.endswith(".parquet")]
         most = max(most, len(files))
+    delete_folder(spark, sorted_dir)
     return most
 
 
