@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cardflow.session import write_once
+
 # Blocks per doubling of magnitude; about 64 * 2 * 64 blocks cover all doubles.
 BLOCKS_PER_OCTAVE = 64
 
@@ -23,14 +25,13 @@ def value_block(value: Column) -> Column:
     return (F.signum(value) * mag).cast("bigint")
 
 
-def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
+def exact_median(counts: DataFrame, group: str, value: str) -> DataFrame:
     """(group, median) with the median of an even count the mean of the two middle values.
 
-    Null values are ignored; groups with no value are absent.
+    ``counts`` has one row per group and value, without null values, and its
+    number of rows ``c``.
     """
-    counts = (values.where(F.col(value).isNotNull())
-              .groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-              .withColumn("blk", value_block(F.col(value))))
+    counts = counts.withColumn("blk", value_block(F.col(value)))
     blocks = counts.groupBy(group, "blk").agg(F.sum("c").alias("bc"))
     by_group = Window.partitionBy(group).orderBy("blk")
     blocks = blocks.select(
@@ -70,12 +71,14 @@ def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
 def median_and_mad(values: DataFrame, group: str, value: str) -> DataFrame:
     """(group, med, mad): the median and the median absolute deviation from it.
 
-    The median table has one row per group; the null group joins null-safely.
+    Null values are ignored; groups with no value are absent.  The rows are
+    counted once; the deviations come from the counted values.  The null group
+    joins null-safely.
     """
-    med = exact_median(values, group, value).withColumnRenamed("median", "med")
-    rows = values.where(F.col(value).isNotNull())
-    dev = rows.join(med, rows[group].eqNullSafe(med[group])).select(
-        rows[group].alias(group), F.abs(rows[value] - med["med"]).alias("dev"))
+    counts = write_once(values.where(F.col(value).isNotNull())
+                        .groupBy(group, value).agg(F.count(F.lit(1)).alias("c")), "quantiles")
+    med = exact_median(counts, group, value).select(F.col(group).alias("_mg"), F.col("median").alias("med"))
+    dev = (counts.join(med, F.col(group).eqNullSafe(F.col("_mg")))
+           .groupBy(group, F.abs(F.col(value) - F.col("med")).alias("dev")).agg(F.sum("c").alias("c")))
     mad = exact_median(dev, group, "dev").withColumnRenamed("median", "mad")
-    return med.join(mad, med[group].eqNullSafe(mad[group])).select(
-        med[group].alias(group), "med", "mad")
+    return med.join(mad, F.col("_mg").eqNullSafe(F.col(group))).select(group, "med", "mad")
