@@ -123,15 +123,16 @@ def amount_outliers_by_country(spark: SparkSession, tables_dir: str,
 
 def linked_user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User names linked through a shared email, phone, cell or service number."""
-    flat = materialize(once(ingest.flat_transactions(topic(spark, tables_dir)).select(
-        *TXN_KEY, "username", "email", "phone", "cell", "PPS")).where(
-        F.col("username").isNotNull()))
     details = {
         "email": email_key("email"),
         **{name: F.regexp_replace(name, r"^\s+|\s+$", "") for name in ("phone", "cell", "PPS")},
     }
-    nodes = flat.select(F.col("username").alias("node")).distinct()
-    edges = identity.detail_links(flat, "username", details)
+    # Further purchases and copies of a record add no link, so each contact is kept once.
+    contacts = write_once(ingest.flat_transactions(topic(spark, tables_dir)).where(F.col("username").isNotNull())
+                          .select("username", *[value.alias(name) for name, value in details.items()]).distinct(),
+                          "contacts")
+    nodes = contacts.select(F.col("username").alias("node")).distinct()
+    edges = identity.detail_links(contacts, "username", {name: F.col(name) for name in details})
     labels = identity.connected_components(nodes, edges)
     return identity.identity_groups(labels, "username")
 
