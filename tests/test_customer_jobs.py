@@ -12,10 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.operators import asof, audience, ingest, release, shifts, store_sync
+from cardflow.operators import asof, audience, ingest, misspelt, release, shifts, store_sync
 from cardflow.plans import customers, live, streams, transactions
 from cardflow.plans.stages import topic
-from cardflow.schema import RECORD_KEY, REVIEW_SCHEMA, TXN_KEY
+from cardflow.schema import RECORD_KEY, REVIEW_SCHEMA, TOPIC_SCHEMA, TXN_KEY
 from cardflow.session import new_run_dir
 from cardflow.sources.tables import read_table
 from cardflow.sources.topic_stream import offset_slices, publish_slices, replay_stream, time_slices
@@ -378,3 +378,52 @@ def test_store_differences_and_repair(spark, rows_per_range):
     mended = store_sync.repaired(left, right.select(left.columns), found, keys)
     assert store_sync.store_differences(left, mended, keys, rows_per_range).isEmpty()
     assert rows_of(mended) == rows_of(left)
+
+
+def edits_between(a, b):
+    """The textbook table of edit distances."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2])
+def test_misspelt_labels_against_all_pairs(spark, limit):
+    """Made-up owners: short and long labels, accents and emoji, each with errors at any place."""
+    rng = np.random.default_rng(limit)
+    letters = list("abcé🙂 ")
+    roots = ["", "a", "ab", "mary ann cork", "maría 🙂 cork", "x" * 39 + "yz", "long " * 30 + "end"]
+    rows = {("same", "mary ann cork"), ("other", "mary ann cork"), ("both", "a"), ("both", "mary ann cork")}
+    for n in range(120):
+        text = list(roots[n % len(roots)])
+        for _ in range(rng.integers(0, 4)):
+            at, letter = rng.integers(0, len(text) + 1), letters[rng.integers(len(letters))]
+            text[at:at + rng.integers(0, 2)] = [letter] * rng.integers(0, 2)
+        rows.add((f"u{rng.integers(90)}", "".join(text)))
+    expected = {}
+    for (a, x), (b, y) in combinations(sorted(rows), 2):
+        edits = edits_between(x, y)
+        if a != b and edits <= limit:
+            expected[a, b] = min(edits, expected.get((a, b), edits))
+    owners = spark.createDataFrame(sorted(rows), "owner string, label string")
+    got = misspelt.similar_owners(owners, "owner", limit)
+    assert rows_of(got) == sorted(((*k, n) for k, n in expected.items()), key=repr)
+    assert len(expected) > 10 and misspelt.similar_owners(owners.limit(0), "owner", limit).isEmpty()
+
+
+def test_possible_duplicate_customers(spark, tmp_path):
+    """Made-up customers; case, white space and repeated messages make no difference."""
+    people = [("ann1", "Ann", "Byrne", "Cork"), ("ann2", "ANN ", "Byrn", "  cork"), ("ann3", "Ann", "O  Byrne", "Cork"),
+              ("bo", "Bo", "Li", "Cork"), ("bo", "Bo", "Li", "Cork"), ("bo2", "Bo", None, "Cork"), (None, "Bo", "Li", "Cork"),
+              ("Bo", "bo", "li", "cork")]
+    records = [("t", 0, n, json.dumps({"results": [{"user": {
+        "username": u, "name": {"first": f, "last": s}, "location": {"city": c}}}]}).encode())
+        for n, (u, f, s, c) in enumerate(people)]
+    rows = spark.createDataFrame(records + records[:2], "topic string, partition int, offset bigint, value binary")
+    rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in TOPIC_SCHEMA]).write.parquet(str(tmp_path / "txn_messages.parquet"))
+    got = rows_of(customers.possible_duplicate_customers(spark, str(tmp_path)))
+    assert got == [("Bo", "bo", 0), ("ann1", "ann2", 1), ("ann1", "ann3", 2)]
