@@ -196,7 +196,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
 
 
 def judge_quality(docs: DataFrame, model: BoostedTrees | None, text: str = "text",
-                  min_score: float = MIN_SCORE, out: str = "quality") -> DataFrame:
+                  min_score: float = MIN_SCORE, out: str = "quality",
+                  min_words: int = MIN_WORDS) -> DataFrame:
     """Input rows plus column ``out``: a struct of the counts, base_failed, score and kept.
 
     A null or empty text has no words and fails.  Without a model the fixed
@@ -214,7 +215,7 @@ def judge_quality(docs: DataFrame, model: BoostedTrees | None, text: str = "text
 
     measured = docs.withColumn(out, stats(text))
     n, repeat = F.col(f"{out}.n_words"), F.col(f"{out}.n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * repeat > MAX_REPEATED_PERCENT * n)
+    failed = (n < min_words) | (100 * repeat > MAX_REPEATED_PERCENT * n)
     score = F.nanvl(f"{out}.score", F.lit(None).cast("double"))
     return measured.withColumn(out, F.struct(
         *[F.col(f"{out}.{c}").alias(c) for c in COUNTS], failed.alias("base_failed"),
@@ -229,8 +230,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[f"quality.{c}" for c in [*COUNTS, "base_failed", "kept", "score"]])
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
+def keep_good_documents(docs: DataFrame, labels: DataFrame,
+                        min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents that pass, with their own columns.
+
+    With ``min_words=1`` only texts without words fail for their length, and
+    the trees tell short good texts from short junk.
+    """
     verdict = unused_name(docs, "quality")
-    judged = judge_quality(docs, fit_quality_model(docs, labels), out=verdict)
+    judged = judge_quality(docs, fit_quality_model(docs, labels), out=verdict, min_words=min_words)
     return judged.where(f"{verdict}.kept").select(*docs.columns)
