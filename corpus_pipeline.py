@@ -22,8 +22,8 @@ from cardflow.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return keep_good_documents(docs, read_table(spark, tables_dir, "labels"))
+    """Drop documents that the quality rules reject; short ones are judged like all others."""
+    return keep_good_documents(docs, read_table(spark, tables_dir, "labels"), min_words=1)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
