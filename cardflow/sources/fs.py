@@ -36,3 +36,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+
+
+def move_file(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file to a new place, making the folders above it."""
+    fs, source = _fs_and_path(spark, path)
+    _, place = _fs_and_path(spark, target)
+    fs.mkdirs(place.getParent())
+    if not fs.rename(source, place):
+        raise OSError(f"could not move {path} to {target}")

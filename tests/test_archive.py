@@ -2,6 +2,7 @@
 
 import glob
 import os
+import random
 
 from cardflow.operators.archive import mark_erasures
 from cardflow.operators.baskets import bought_together
@@ -67,6 +68,28 @@ def test_erased_files_keep_their_other_lines(spark, sf001, tmp_path):
     assert mark_erasures(rest, archive.ERASED_EMAILS).where("matched or unreadable").isEmpty()
 
 
+def test_changed_files_are_written_back_in_order(spark, tmp_path):
+    # Made-up archive lines; the third file loses all of them.
+    ann, bob = '{"email":"Ann@x.example"}', '{"email":"bob@x.example","n":%d}'
+    texts = {"archive/run 1/part-0.json": [ann if i % 7 == 0 else bob % i for i in range(3000)],
+             "archive/run 1/part-1.json": [bob % i for i in range(5)],
+             "archive/run2/part-0.json": [ann, ann, '{"email":"ann@x.ex']}
+    rows = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+    pick = random.Random(5)
+    pick.shuffle(rows)
+    (spark.createDataFrame(rows, "file_name string, line_no int, line string").repartition(5)
+     .write.parquet(str(tmp_path / "archive_lines.parquet")))
+    (spark.createDataFrame([], "run_id string, batch_id long, file_name string, committed_at timestamp")
+     .write.parquet(str(tmp_path / "archive_commits.parquet")))
+    out = tmp_path / "files"
+    report = archive.erase_customer_from_archive(spark, str(tmp_path), ["ann@x.example"], files_dir=str(out))
+    changed = ["archive/run 1/part-0.json", "archive/run2/part-0.json"]
+    assert sorted(r["file_name"] for r in report.collect()) == changed
+    assert sorted(str(f.relative_to(out)) for f in out.rglob("*.json")) == changed
+    for name in changed:
+        assert (out / name).read_text().splitlines() == [x for x in texts[name] if "bob" in x]
+
+
 def test_large_baskets_are_paired_in_full(spark):
     rows = [("all", str(p)) for p in range(40)] + [("few", "1"), ("few", "2"), ("one", "1")]
     df = spark.createDataFrame(rows, "username string, product_id string")
