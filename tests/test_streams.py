@@ -159,6 +159,30 @@ def test_slices_grow_with_the_topic_and_hold_each_record_once(spark, sf001):
     assert expected.exceptAll(landed).isEmpty()
 
 
+def test_every_file_of_a_slice_is_sorted_by_its_own_task(spark, sf001, monkeypatch):
+    from cardflow.plans.stages import topic
+    from cardflow.schema import RECORD_KEY
+    from cardflow.session import new_run_dir
+    from cardflow.sources import topic_stream
+    monkeypatch.setattr(topic_stream, "RECORDS_PER_FILE", 40)
+    records = topic(spark, sf001)
+    slices = topic_stream.offset_slices(records, 4)
+    landing = new_run_dir(spark, "files")
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "128m")  # Small files are read, and copied, one by one.
+    try:
+        most = topic_stream.publish_slices(records, slices, landing)
+    finally:
+        spark.conf.set(key, before)
+    # More files than the session has shuffle partitions, and none with a multiple of its share.
+    assert most == slices[0].files == -(-records.count() // (4 * 40)) > 8
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(landing)
+    sizes = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 2 * 40
+    assert sum(sizes) == records.select(*RECORD_KEY).distinct().count()
+
+
 def test_application_stores_agree(spark, sf001):
     got = {r["sink"]: (r["keys"], r["total"])
            for r in streams.live_topic_to_stores(spark, sf001).collect()}
