@@ -33,6 +33,7 @@ MIN_COUNT = 10
 MAX_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 MARK_BITS = 26  # the bitmap of frequent pairs takes 8 MB
+RUNS_AT_ONCE = 1 << 17  # keys are made for so many runs at a time, to bound a task's memory
 
 # Characters that end a piece become a full stop, a tab becomes a space.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -109,22 +110,41 @@ def word_ids(texts: list[bytes], seed: int) -> tuple[np.ndarray, np.ndarray, lis
     return numbers, numbers != end, words, ids
 
 
-def runs_of(ids: np.ndarray, inside: np.ndarray, size: int) -> np.ndarray:
-    """Permuted keys of all runs of ``size`` words that no piece's end interrupts."""
-    n = len(ids) - size + 1
-    whole = np.logical_and.reduce([inside[i:n + i] for i in range(size)])
-    return permute(np.column_stack([ids[i:n + i][whole] for i in range(size)]))
+def run_starts(inside: np.ndarray, size: int) -> np.ndarray:
+    """Where the runs of ``size`` words begin that no piece's end interrupts."""
+    n = max(len(inside) - size + 1, 0)
+    return np.flatnonzero(np.logical_and.reduce([inside[i:n + i] for i in range(size)]))
+
+
+def runs_at(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Permuted keys of the runs of ``size`` words that begin at ``starts``."""
+    keys = np.empty((len(starts), size), np.uint64)
+    for at in range(0, len(starts), RUNS_AT_ONCE):
+        part = starts[at:at + RUNS_AT_ONCE]
+        keys[at:at + RUNS_AT_ONCE] = permute(np.column_stack([ids[part + i] for i in range(size)]))
+    return keys
+
+
+def marked_starts(ids: np.ndarray, inside: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where the runs of three words begin whose pairs are both marked."""
+    # A pair keeps the place of its first word.
+    marked = np.zeros(len(ids) + 1, bool)
+    pairs = run_starts(inside, 2)
+    for at in range(0, len(pairs), RUNS_AT_ONCE):
+        part = pairs[at:at + RUNS_AT_ONCE]
+        marked[part] = is_marked(marks, runs_at(ids, part, 2))
+    return np.flatnonzero(marked[:-1] & marked[1:])
 
 
 def block_filters(keys: np.ndarray, lang: str, shard_bits: int) -> Iterator[dict]:
-    """The block's runs as one filter per shard."""
-    keys, counts = count_keys(keys)
-    shards = (keys[:, 0] >> np.uint64(64 - shard_bits)).astype(np.int64)
-    cuts = np.searchsorted(shards, np.arange((1 << shard_bits) + 1))
-    for shard in np.unique(shards).tolist():
-        part = slice(cuts[shard], cuts[shard + 1])
-        yield {"lang": lang, "size": keys.shape[1], "shard": shard,
-               **pack_filter(keys[part], counts[part], shard, shard_bits)}
+    """The block's runs as one filter per shard; each shard's keys are sorted on their own."""
+    shards = (keys[:, 0] >> np.uint64(64 - shard_bits)).astype(np.uint16 if shard_bits <= 16 else np.uint32)
+    ends = np.cumsum(np.bincount(shards, minlength=1 << shard_bits))
+    order = np.argsort(shards, kind="stable")
+    for shard, places in enumerate(np.split(order, ends[:-1])):
+        if len(places):
+            yield {"lang": lang, "size": keys.shape[1], "shard": shard,
+                   **pack_filter(*count_keys(keys[places]), shard, shard_bits)}
 
 
 def count_runs(docs: DataFrame, shard_bits: int, seed: int, marks=None) -> DataFrame:
@@ -145,7 +165,6 @@ def count_runs(docs: DataFrame, shard_bits: int, seed: int, marks=None) -> DataF
                 numbers, inside, words, ids = word_ids(
                     [t for t, x in zip(texts, langs) if x == lang], seed)
                 in_order = ids[numbers]
-                pairs = runs_of(in_order, inside, 2)
                 if marks is None:
                     n = np.bincount(numbers[inside], minlength=len(words))
                     seen = np.flatnonzero(n)
@@ -154,16 +173,13 @@ def count_runs(docs: DataFrame, shard_bits: int, seed: int, marks=None) -> DataF
                     table = pa.table({f.name: table[f.name].cast(f.type) if f.name in table.column_names
                                       else pa.nulls(len(seen), f.type) for f in schema}, schema)
                     yield from table.to_batches(100_000)
+                    runs = runs_at(in_order, run_starts(inside, 2), 2)
                 else:
-                    # A pair keeps the place of its first word; both pairs of a run must be marked.
-                    marked = np.zeros(len(numbers), bool)
-                    places = np.flatnonzero(inside[:-1] & inside[1:])
-                    marked[places] = is_marked(marks.value, pairs)
-                    starts = np.flatnonzero(marked[:-2] & marked[1:-1]) if len(marked) > 2 else places[:0]
-                    pairs = permute(np.column_stack([in_order[starts + i] for i in range(3)]))
-                if len(pairs):
+                    runs = runs_at(in_order, marked_starts(in_order, inside, marks.value), 3)
+                del numbers, inside, words, ids, in_order
+                if len(runs):
                     yield from pa.Table.from_pylist(
-                        list(block_filters(pairs, lang, shard_bits)), schema).to_batches()
+                        list(block_filters(runs, lang, shard_bits)), schema).to_batches()
 
     return docs.select("lang", "text").mapInArrow(count, BLOCK_SCHEMA)
 
@@ -178,14 +194,14 @@ def frequent_runs(filters: DataFrame, shard_bits: int, min_count: int) -> DataFr
 
     def merge(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        size, shard = rows[0]["size"], rows[0]["shard"]
-        parts = [unpack_filter(r, size, shard, shard_bits) for r in rows]
-        keys, counts = count_keys(np.concatenate([k for k, _ in parts]),
-                                  np.concatenate([c for _, c in parts]))
+        lang, size, shard = rows[0]["lang"], rows[0]["size"], rows[0]["shard"]
+        keys, counts = map(np.concatenate, zip(*[unpack_filter(r, size, shard, shard_bits) for r in rows]))
+        del rows
+        keys, counts = count_keys(keys, counts)
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         ids = permute(keys).view(np.int64)
         return pa.table({
-            "lang": pa.array([rows[0]["lang"]] * len(ids), pa.string()),
+            "lang": pa.array([lang] * len(ids), pa.string()),
             "ids": pa.array(list(ids), pa.list_(pa.int64())), "a": pa.array(counts, pa.int64()),
             "slot": pa.array((keys[:, 0] >> np.uint64(64 - MARK_BITS)).astype(np.int64))})
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text is processed in blocks of about this many bytes, to bound a task's memory.
 BLOCK_BYTES = 16 << 20
@@ -23,14 +24,16 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
     Null counts as empty.  A single text is never cut.
     """
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        texts = [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
-        sizes = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        place = batch.schema.get_field_index(text)
+        lengths = pc.fill_null(pc.binary_length(batch.column(place)), 0)
+        sizes = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
-        while start < len(texts):
+        while start < len(sizes):
             before = sizes[start - 1] if start else 0
             end = max(int(np.searchsorted(sizes, before + limit, side="right")), start + 1)
-            yield batch.slice(start, end - start), texts[start:end]
+            rows = batch.slice(start, end - start)
+            # Only the block's own texts are copied, not those of the whole batch.
+            yield rows, [t or b"" for t in rows.column(place).cast(pa.large_binary()).to_pylist()]
             start = end
 
 

@@ -72,3 +72,20 @@ def test_filter_gives_back_all_keys_and_counts():
         back, numbers = phrases.unpack_filter(row, size, shard, shard_bits)
         assert (back == keys).all() and (numbers == counts).all()
         assert (phrases.permute(phrases.permute(keys)) == keys).all()
+
+
+def test_counting_a_block_takes_few_times_the_memory_of_its_runs():
+    import tracemalloc
+    rng = np.random.default_rng(7)
+    ids = rng.integers(0, 2**63, 20_000).astype(np.uint64)[rng.zipf(1.3, 1_000_000) % 20_000]
+    inside = rng.random(len(ids)) < 0.9
+    runs = phrases.run_starts(inside, 2)
+    tracemalloc.start()
+    try:
+        keys = phrases.runs_at(ids, runs, 2)
+        total = sum(len(f["counts"]) for f in phrases.block_filters(keys, "en", 5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == len(np.unique(np.column_stack([ids[runs], ids[runs + 1]]), axis=0))
+    assert peak < 2.5 * keys.nbytes
