@@ -17,6 +17,7 @@ run in a fraction of the space.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,11 @@ MIN_COUNT = 10
 MAX_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 MARK_BITS = 26  # the bitmap of frequent pairs takes 8 MB
-RUNS_AT_ONCE = 1 << 17  # keys are made for so many runs at a time, to bound a task's memory
+# To bound a task's memory, words are numbered in so many bytes of text at a time, keys
+# are made for so many runs, and so many filters are unpacked.
+PART_BYTES = 2 << 20
+RUNS_AT_ONCE = 1 << 17
+FILTERS_AT_ONCE = 8
 
 # Characters that end a piece become a full stop, a tab becomes a space.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -158,28 +163,52 @@ def count_runs(docs: DataFrame, shard_bits: int, seed: int, marks=None) -> DataF
                             "occupied", "run_ends", "remainders", "counts", "large_counts", "word")],
                         ("id", pa.int64()), ("n", pa.int64())])
 
+    def counted(lang: str, words: list[pa.Table], runs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if words:
+            # A word may stand in several parts of the block.
+            table = pa.concat_tables(words).group_by(["word", "id"], use_threads=False).aggregate([("n", "sum")])
+            table = table.rename_columns(["word", "id", "n"]).append_column(
+                "lang", pa.array([lang] * len(table), pa.string()))
+            yield from pa.table({f.name: table[f.name] if f.name in table.column_names
+                                 else pa.nulls(len(table), f.type) for f in schema}, schema).to_batches(100_000)
+            del table
+            words.clear()
+        keys, end = np.empty((sum(map(len, runs)), runs[0].shape[1]), np.uint64), 0
+        while runs:  # each part is let go as soon as it's copied
+            part = runs.pop()
+            keys[end:end + len(part)] = part
+            end += len(part)
+        if len(keys):
+            filters = pa.Table.from_pylist(list(block_filters(keys, lang, shard_bits)), schema)
+            del keys
+            yield from filters.to_batches()
+            del filters
+        # Otherwise Arrow keeps what it no longer needs, and a worker grows with every block.
+        pa.default_memory_pool().release_unused()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(batches):
+        held, words, runs = 0, defaultdict(list), defaultdict(list)
+        for rows, texts in blocks(batches, limit=PART_BYTES):
             langs = rows.column(0).to_pylist()
             for lang in set(langs):
-                numbers, inside, words, ids = word_ids(
+                numbers, inside, found, ids = word_ids(
                     [t for t, x in zip(texts, langs) if x == lang], seed)
                 in_order = ids[numbers]
                 if marks is None:
-                    n = np.bincount(numbers[inside], minlength=len(words))
+                    n = np.bincount(numbers[inside], minlength=len(found))
                     seen = np.flatnonzero(n)
-                    table = pa.table({"lang": [lang] * len(seen), "word": [words[i] for i in seen],
-                                      "id": ids[seen].view(np.int64), "n": n[seen]})
-                    table = pa.table({f.name: table[f.name].cast(f.type) if f.name in table.column_names
-                                      else pa.nulls(len(seen), f.type) for f in schema}, schema)
-                    yield from table.to_batches(100_000)
-                    runs = runs_at(in_order, run_starts(inside, 2), 2)
+                    words[lang].append(pa.table({"word": pa.array([found[i] for i in seen], pa.binary()),
+                                                 "id": ids[seen].view(np.int64), "n": n[seen]}))
+                    runs[lang].append(runs_at(in_order, run_starts(inside, 2), 2))
                 else:
-                    runs = runs_at(in_order, marked_starts(in_order, inside, marks.value), 3)
-                del numbers, inside, words, ids, in_order
-                if len(runs):
-                    yield from pa.Table.from_pylist(
-                        list(block_filters(runs, lang, shard_bits)), schema).to_batches()
+                    runs[lang].append(runs_at(in_order, marked_starts(in_order, inside, marks.value), 3))
+            held += sum(map(len, texts))
+            if held >= BLOCK_BYTES:
+                for lang in list(runs):
+                    yield from counted(lang, words.pop(lang, []), runs.pop(lang))
+                held = 0
+        for lang in list(runs):
+            yield from counted(lang, words.pop(lang, []), runs.pop(lang))
 
     return docs.select("lang", "text").mapInArrow(count, BLOCK_SCHEMA)
 
@@ -193,13 +222,14 @@ def frequent_runs(filters: DataFrame, shard_bits: int, min_count: int) -> DataFr
     """Merge the filters of each shard: (lang, ids, a, slot) of runs with enough occurrences."""
 
     def merge(group: pa.Table) -> pa.Table:
-        rows = group.to_pylist()
-        lang, size, shard = rows[0]["lang"], rows[0]["size"], rows[0]["shard"]
-        keys, counts = map(np.concatenate, zip(*[unpack_filter(r, size, shard, shard_bits) for r in rows]))
-        del rows
+        lang, size, shard = (group[c][0].as_py() for c in ("lang", "size", "shard"))
+        keys, counts = map(np.concatenate, zip(*[
+            unpack_filter(row, size, shard, shard_bits)
+            for batch in group.to_batches(FILTERS_AT_ONCE) for row in batch.to_pylist()]))
         keys, counts = count_keys(keys, counts)
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         ids = permute(keys).view(np.int64)
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "lang": pa.array([lang] * len(ids), pa.string()),
             "ids": pa.array(list(ids), pa.list_(pa.int64())), "a": pa.array(counts, pa.int64()),

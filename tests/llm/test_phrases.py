@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from cardflow.llm import phrases
 from cardflow.sources.tables import read_table
@@ -89,3 +90,52 @@ def test_counting_a_block_takes_few_times_the_memory_of_its_runs():
         tracemalloc.stop()
     assert total == len(np.unique(np.column_stack([ids[runs], ids[runs + 1]]), axis=0))
     assert peak < 2.5 * keys.nbytes
+
+
+class Rows:
+    """Hands the function that a job maps over its rows back to the test."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+def made_up_batches(texts, rows_per_batch):
+    for at in range(0, len(texts), rows_per_batch):
+        part = texts[at:at + rows_per_batch]
+        yield pa.RecordBatch.from_pydict({"lang": ["en"] * len(part), "text": part})
+
+
+def test_a_block_of_text_is_counted_in_small_parts():
+    import tracemalloc
+    rng = np.random.default_rng(3)
+    words = np.array([f"word{i}" for i in range(20_000)])
+    texts = [" ".join(words[rng.zipf(1.3, 300) % len(words)]) for _ in range(7000)]
+    size = sum(map(len, texts))
+    assert size < phrases.BLOCK_BYTES
+    count = phrases.count_runs(Rows(), 2, 0)
+    list(count(made_up_batches(texts[:9], 9)))  # modules that load at first use don't count
+    tracemalloc.start()
+    try:
+        rows = n = 0
+        for batch in count(made_up_batches(texts, 7000)):
+            rows += sum(s is not None for s in batch["shard"].to_pylist())
+            n += sum(x or 0 for x in batch["n"].to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (rows, n) == (4, 7000 * 300)  # one filter per shard, and every word counted
+    assert peak < 7.3 * size
+
+
+def test_parts_and_batches_of_a_block_add_up(monkeypatch):
+    texts = ["red car, red car", "a red car", "car red"] * 5
+    monkeypatch.setattr(phrases, "PART_BYTES", 20)
+    rows = [r for b in phrases.count_runs(Rows(), 1, 0)(made_up_batches(texts, 4)) for r in b.to_pylist()]
+    assert {r["word"]: r["n"] for r in rows if r["word"]} == {b"red": 20, b"car": 20, b"a": 5}
+    filters = [r for r in rows if r["shard"] is not None]
+    assert len({r["shard"] for r in filters}) == len(filters)
+    counts = [n for r in filters for n in phrases.unpack_filter(r, 2, r["shard"], 1)[1]]
+    assert sorted(counts) == [5, 5, 15]
